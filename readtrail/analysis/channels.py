@@ -209,7 +209,7 @@ def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views, sessions and users that each other host sends; null for unreadable referrers."""
     views = only(read_events(spark, data_dir), PAGE_VIEW)
     return (
-        flatten(views, *VISIT, "event_name", "page_referrer", "page_location")
+        flatten(views, *VISIT, "event_name", "page_location", having=["page_referrer"])
         .where("page_referrer != ''")
         .withColumns(
             {"referrer_host": url_host("page_referrer"), "own_host": url_host("page_location")}

@@ -62,24 +62,24 @@ _DERIVED_FIELDS: dict[str, Callable[[], Column]] = {
 
 
 def field(name: str) -> Column:
-    """A derived field of an event, or else the column of that name."""
-    return _DERIVED_FIELDS[name]() if name in _DERIVED_FIELDS else F.expr(name)
+    """The expression behind a derived field."""
+    return _DERIVED_FIELDS[name]()
 
 
 def flatten(events: DataFrame, *optional: str, having: Sequence[str] = ()) -> DataFrame:
     """The fields in ``having`` and ``optional``, for the events that have all those in ``having``.
 
-    This is one projection, and the scan reads only the leaves that the fields need.
+    This needs no shuffle, and the scan reads only the leaves that the fields need.
     """
-    for name in having:
-        # An event has a page exactly if it has a URL, and testing that spares cleaning it twice.
-        events = events.where(F.isnotnull(field("page_location" if name == "page_path" else name)))
-    return events.select(
-        *(
-            field(name).alias(name) if name in _DERIVED_FIELDS else name
-            for name in (*having, *optional)
-        )
-    )
+    names = (*having, *optional)
+    flat = events.select(*(field(n).alias(n) if n in _DERIVED_FIELDS else n for n in names))
+    if tested := ", ".join(name for name in having if name in _DERIVED_FIELDS):
+        # Spark would push the filter below the projection, and search the parameters several
+        # times over. It cannot push it below a generator, even one that yields a single row.
+        flat = flat.selectExpr(f"* EXCEPT ({tested})", f"stack(1, {tested}) AS ({tested})")
+    if not having:
+        return flat
+    return flat.where(" AND ".join(f"{name} IS NOT NULL" for name in having)).selectExpr(*names)
 
 
 def only(events: DataFrame, *event_names: str) -> DataFrame:

@@ -36,5 +36,6 @@ def audience_segments(
     if users.isEmpty():
         labelled = users.withColumn("prediction", F.lit(0))
     else:
-        labelled = KMeans(k=segments, seed=seed, tol=1e-3).fit(users).transform(users)
+        # The default solver fails when there are fewer distinct mixes than segments.
+        labelled = KMeans(k=segments, seed=seed, tol=1e-3, solver="row").fit(users).transform(users)
     return labelled.selectExpr("user_pseudo_id", "page_views", "bigint(prediction) AS segment")

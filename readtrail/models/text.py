@@ -24,25 +24,31 @@ def page_titles(events: DataFrame) -> DataFrame:
 
 def words(column: str) -> Column:
     """All runs of letters and digits in a text, in any script, with case folded away."""
-    return F.expr(rf"regexp_extract_all(lower(upper({column})), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)")
+    # Going through upper case unites spellings such as ß and ss. Without the concatenation in
+    # between, Spark would drop that step as redundant.
+    folded = F.lower(F.concat(F.upper(column), F.lit(" ")))
+    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def classify(examples: DataFrame, label: str, texts: DataFrame) -> DataFrame:
     """Add to ``texts`` the ``predicted`` value of the examples' column ``label``, by naive Bayes.
 
     Both need a column ``words``. The examples are read several times, so pass stored ones. The
-    prediction is null only if there is no example.
+    prediction is null only if there is no example. ``informed`` is false where it is a mere guess,
+    because the text has no word that an example has.
     """
-    labels, has_words, commonest = examples.selectExpr(
-        f"count(DISTINCT {label})", "any(array_size(words) > 0)", f"mode({label}, true)"
+    has_words, commonest = examples.selectExpr(
+        "any(array_size(words) > 0)", f"mode({label}, true)"
     ).first()
-    if labels < 2 or not has_words:
-        return texts.withColumn("predicted", F.lit(commonest).cast("string"))
+    if not has_words:
+        guess = F.lit(commonest).cast("string")
+        return texts.select("*", *named(predicted=guess, informed="false"))
     numbering = StringIndexer(inputCol=label, outputCol="label").fit(examples)
     stages = [
         CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.5),
+        NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=numbering.labels),
     ]
     model = Pipeline(stages=stages).fit(numbering.transform(examples))
-    return model.transform(texts).select(*texts.columns, "predicted")
+    informed = F.array_contains(F.unwrap_udt("features")["values"], 1.0)
+    return model.transform(texts).select(*texts.columns, "predicted", informed.alias("informed"))

@@ -15,41 +15,44 @@ from readtrail.sources.tables import read_events
 from readtrail.sources.workspace import materialise
 from readtrail.vocabulary import SITE_SEARCH
 
-# The theme of texts that share no telling word with any title.
-NO_CONTENT = "(no matching content)"
+# Where texts go that share no telling word with any theme.
+NO_THEME = "(no theme)"
 
-_FIGURES = ("pages", "page_views", "searches")
+_FIGURES = ("titles", "page_views", "searches")
 _EXAMPLES_SHOWN = 5
 
 
 def _texts(events: DataFrame) -> DataFrame:
-    """Each distinct list of ``words``, with the pages titled so and the searches for it."""
+    """Each distinct list of ``words``, as a title (1 or 0), with its views and the searches for it.
+
+    Supply is counted in titles because one article has many addresses.
+    """
     titles = page_titles(events).select(
-        *named(words=words("page_title"), pages="1L", page_views="views", searches="0L")
+        *named(words=words("page_title"), titles="1L", page_views="views", searches="0L")
     )
     searches = flatten(only(events, SITE_SEARCH), having=["search_term"]).select(
-        *named(words=words("search_term"), pages="0L", page_views="0L", searches="1L")
+        *named(words=words("search_term"), titles="0L", page_views="0L", searches="1L")
     )
-    texts = titles.union(searches).groupBy("words").agg(*sums(*_FIGURES))
-    return texts.where("array_size(words) > 0")
+    texts = titles.union(searches).where("array_size(words) > 0")
+    return texts.groupBy("words").agg(*named(titles="max(titles)"), *sums("page_views", "searches"))
 
 
 def _with_leading_word(texts: DataFrame, max_titles: float) -> DataFrame:
     """Add the word of each text that most titles use, but not more than ``max_titles`` of them."""
     uses = texts.selectExpr("*", "explode(array_distinct(words)) AS word")
-    spread = uses.where("pages > 0").groupBy("word").agg(*named(titles="count(*)"))
+    spread = uses.where("titles > 0").groupBy("word").agg(*named(spread="count(*)"))
     return (
-        uses.join(materialise(spread.where(f"titles <= {max_titles}")), "word", "left")
+        uses.join(materialise(spread.where(f"spread <= {max_titles}")), "word", "left")
         .groupBy(*texts.columns)
-        .agg(*named(leading="min(IF(titles IS NULL, NULL, struct(-titles, word))).word"))
+        .agg(*named(leading="min(IF(spread IS NULL, NULL, struct(-spread, word))).word"))
     )
 
 
 def _examples(placed: DataFrame) -> DataFrame:
-    """The words that most of each theme's pages use, and its most frequent searches."""
-    title_words = placed.selectExpr("theme", "true", "explode(array_distinct(words))", "pages")
+    """Each theme's most frequent searches, and the words most frequent in and special to it."""
+    title_words = placed.selectExpr("theme", "true", "explode(array_distinct(words))", "titles")
     searches = placed.selectExpr("theme", "false", "array_join(words, ' ')", "searches")
-    by_use = Window.partitionBy("theme", "in_title").orderBy(F.desc("uses"), "text")
+    by_use = Window.partitionBy("theme", "in_title").orderBy(F.desc("weight"), "text")
     listed = "array_join(sort_array(collect_list(IF({}, struct(place, text), NULL))).text, ', ')"
     return (
         title_words.union(searches)
@@ -57,6 +60,7 @@ def _examples(placed: DataFrame) -> DataFrame:
         .where("uses > 0")
         .groupBy("theme", "in_title", "text")
         .agg(*sums("uses"))
+        .selectExpr("*", "pow(uses, 2) / sum(uses) OVER (PARTITION BY in_title, text) AS weight")
         .withColumn("place", F.row_number().over(by_use))
         .where(f"place <= {_EXAMPLES_SHOWN}")
         .groupBy("theme")
@@ -71,23 +75,23 @@ def discover_content_topics(
 
     A theme gathers at least ``min_share`` of the titles, which bounds their number, and a word in
     more than ``max_share`` of them is too common to name one. ``demand_ratio`` is a theme's share
-    of searches over its share of pages; ``unmet_searches`` are those beyond what its pages suggest.
+    of searches over its share of titles; ``unmet_searches`` are those above an even ratio.
     """
     texts = materialise(_texts(read_events(spark, data_dir)))
-    titles = texts.where("pages > 0").count()
+    titles = texts.where("titles > 0").count()
     led = materialise(_with_leading_word(texts, max(1, max_share * titles)))
-    led_titles = led.where("pages > 0 AND leading IS NOT NULL")
+    led_titles = led.where("titles > 0 AND leading IS NOT NULL")
     themes = led_titles.groupBy("leading").count().where(f"count >= {min_share * titles}")
     examples = led_titles.where(F.col("leading").isin([row.leading for row in themes.collect()]))
 
-    theme = f"coalesce(IF(leading IS NULL, NULL, predicted), {quote(NO_CONTENT)}) AS theme"
+    theme = f"IF(informed AND leading IS NOT NULL, predicted, {quote(NO_THEME)}) AS theme"
     placed = materialise(classify(examples, "leading", led).selectExpr(theme, *texts.columns))
     shares = (
         placed.groupBy("theme")
         .agg(*sums(*_FIGURES))
         .selectExpr(
             "*",
-            "try_divide(pages, sum(pages) OVER ()) AS page_share",
+            "try_divide(titles, sum(titles) OVER ()) AS supply",
             "sum(searches) OVER () AS all_searches",
         )
     )
@@ -98,8 +102,8 @@ def discover_content_topics(
             "top_words",
             "top_searches",
             *_FIGURES,
-            "try_divide(searches, all_searches * page_share) AS demand_ratio",
-            "greatest(searches - all_searches * coalesce(page_share, 0), 0) AS unmet_searches",
+            "try_divide(searches, all_searches * supply) AS demand_ratio",
+            "greatest(searches - all_searches * coalesce(supply, 0), 0) AS unmet_searches",
         )
         .orderBy(F.desc("unmet_searches"), "theme")
     )

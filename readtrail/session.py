@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site per column expression more than doubles plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default of 100 is less than the four reports generate, so each run would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
