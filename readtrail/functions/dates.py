@@ -1,5 +1,8 @@
 """Days written as YYYYMMDD, and durations in the log's unit of microseconds."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +30,10 @@ def format_day(column: str) -> Column:
 def week_start(column: str) -> Column:
     """The Monday on or before a date column."""
     return F.expr(f"date_sub({column}, weekday({column}))")
+
+
+def is_among(column: str, dates: Collection[date | None]) -> Column:
+    """Whether a date column is one of these, where ``None`` is the null date. Never null."""
+    day = F.col(column)
+    listed = day.isNotNull() & day.isin([known for known in dates if known is not None])
+    return listed | day.isNull() if None in dates else listed

@@ -17,11 +17,12 @@ from readtrail.sources.tables import read_events
 from readtrail.sources.workspace import materialise
 from readtrail.vocabulary import IS_COMPLETION, IS_MODULE_START, IS_PAGE_VIEW, IS_SCROLL, VISIT
 
-# What is known about a visit so far: how events combine, and what each contributes.
+# What is known about a visit so far: how events combine, and what each contributes. Texts enter as
+# hashes, which the model needs anyway and which Spark can aggregate without sorting.
 _SIGNALS = {
-    "device": ("max", "device_category"),
-    "platform": ("max", "platform"),
-    "channel": ("min", "IF(medium IS NULL, NULL, channel_group)"),
+    "device": ("max", "nvl2(device_category, hash(device_category), NULL)"),
+    "platform": ("max", "nvl2(platform, hash(platform), NULL)"),
+    "channel": ("max", "nvl2(medium, hash(channel_group), NULL)"),
     "logged_in": ("max", "user_id IS NOT NULL"),
     "visit_number": ("min", "session_number"),
     "active_ms": ("sum", "engagement_time_msec"),

@@ -1,39 +1,30 @@
-"""Correcting the stored daily report after re-exports, without recomputing all of it."""
+"""Correcting the stored daily report after re-exports, without reading the log again."""
 
 from collections.abc import Collection
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readtrail.events.fields import field, flatten
-from readtrail.reports.sessions import summarise_days, total_session_days
+from readtrail.functions.dates import is_among
+from readtrail.reports.sessions import add_up_session_days, summarise_days, total_session_days
 from readtrail.sources.shards import latest_deliveries
 from readtrail.sources.stored import StoredTable, distinct_values
-from readtrail.sources.tables import (
-    REPORTING_PERIOD,
-    ShardRange,
-    read_events,
-    read_table,
-    shard_name,
-)
-from readtrail.sources.workspace import output_folder
+from readtrail.sources.tables import REPORTING_PERIOD, ShardRange, read_events, read_table
+from readtrail.sources.workspace import materialise, output_folder
 
+_TOTALS_SCHEMA = """
+    date date, session_id bigint, user_pseudo_id string, engagement_ms bigint,
+    pdf_downloads bigint, cme_completions bigint, cme_starts bigint, shard_date string
+"""
+_REPORT_SCHEMA = """
+    date date, sessions bigint, engaged_sessions bigint, engagement_rate_pct double,
+    avg_engagement_seconds double, pdf_downloads bigint, cme_completions bigint, cme_starts bigint,
+    cme_completion_rate_pct double, row_state string
+"""
 
-def is_among(dates: Collection[date | None]) -> Column:
-    """Whether the column ``date`` is one of these. ``None`` stands for the null date."""
-    known = [day for day in dates if day is not None]
-    return F.nvl2("date", F.col("date").isin(known), F.lit(None in dates))
 
-
-def _happened_on(events: DataFrame, dates: Collection[date | None]) -> DataFrame:
-    """Compares the raw text, which lets Parquet skip row groups unless the null date is wanted."""
-    wanted = F.col("event_date").isin([shard_name(day) for day in dates if day is not None])
-    return events.where(wanted | field("date").isNull() if None in dates else wanted)
-
-
-def _report(events: DataFrame) -> DataFrame:
-    return summarise_days(total_session_days(events))
+def _summarised(totals: DataFrame) -> DataFrame:
+    return summarise_days(add_up_session_days(totals))
 
 
 def _with_revisions(stored: DataFrame, fresh: DataFrame, dates: Collection) -> DataFrame:
@@ -46,29 +37,43 @@ def _with_revisions(stored: DataFrame, fresh: DataFrame, dates: Collection) -> D
     """
     revised = fresh.join(earlier, F.expr("date <=> earlier.date"), "left")
     return revised.selectExpr(*fresh.columns, f"{row_state} AS row_state").union(
-        stored.where(~is_among(dates)).selectExpr(*fresh.columns, "'unchanged'")
+        stored.where(~is_among("date", dates)).selectExpr(*fresh.columns, "'unchanged'")
     )
 
 
-def store_report(events: DataFrame, path: str) -> StoredTable:
-    """Compute the daily report in full and store it, replacing any earlier version."""
-    report = _report(events).selectExpr("*", "'inserted' AS row_state")
-    table = StoredTable(events.sparkSession, path, report.schema)
-    table.rewrite(lambda _: report)
-    return table
+class StoredDailyReport:
+    """The table ``sessions_daily``, and in ``session_days`` what each shard contributes to it."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.report = StoredTable(spark, f"{folder}/sessions_daily", _REPORT_SCHEMA)
+        self.totals = StoredTable(
+            spark, f"{folder}/session_days", _TOTALS_SCHEMA, ["shard_date"], ["date"]
+        )
 
-def refresh_report(table: StoredTable, events: DataFrame, new_shards: DataFrame) -> None:
-    """Bring a report of ``events`` up to date with whole shards that replace or add to theirs.
+    def build(self, events: DataFrame) -> None:
+        """Compute the report in full, replacing any earlier version."""
+        self.totals.overwrite(total_session_days(events, "shard_date"))
+        report = _summarised(self.totals.read()).selectExpr("*", "'inserted' AS row_state")
+        self.report.rewrite(lambda _: report)
 
-    Late rows let one shard touch several dates. So the dates to recompute are those in the old or
-    the new version of a shard, and each is recomputed from all the shards that hold part of it.
-    """
-    replaced = F.col("shard_date").isin(distinct_values(new_shards, "shard_date"))
-    arrived = new_shards.select(*events.columns)
-    dates = distinct_values(flatten(events.where(replaced).union(arrived), "date"), "date")
-    fresh = _report(_happened_on(events.where(~replaced).union(arrived), dates))
-    table.rewrite(lambda stored: _with_revisions(stored, fresh, dates))
+    def refresh(self, new_shards: DataFrame) -> None:
+        """Bring the report up to date with whole shards that replace or add to those in it.
+
+        Late rows let one shard touch several dates. So the dates to recompute are those in the old
+        or the new version of a shard, each from all the shards that hold part of it. The old totals
+        are replaced last, so that a refresh which is stopped and repeated finds the same dates.
+        """
+        shards = distinct_values(new_shards, "shard_date")
+        arrived = materialise(total_session_days(new_shards, "shard_date"))
+        stored, replaced = self.totals.read(), F.col("shard_date").isin(shards)
+        dates = distinct_values(stored.where(replaced).unionByName(arrived), "date")
+        corrected = stored.where(~replaced).unionByName(arrived)
+        fresh = _summarised(corrected.where(is_among("date", dates)))
+        self.report.rewrite(lambda report: _with_revisions(report, fresh, dates))
+        self.totals.replace_partitions(arrived, covering=shards)
+
+    def read(self) -> DataFrame:
+        return self.report.read()
 
 
 def refresh_sessions_daily(
@@ -80,10 +85,10 @@ def refresh_sessions_daily(
     """Store the daily report, then upsert only the dates that re-exported shards touch.
 
     ``row_state`` tells whether the refresh inserted or updated a date or left it unchanged. A date
-    that lost all its sessions is deleted. The table is ``sessions_daily`` under ``output_dir``.
+    that lost all its sessions is deleted.
     """
-    events = read_events(spark, data_dir, shards)
+    report = StoredDailyReport(spark, output_folder(spark, output_dir, "refresh"))
+    report.build(read_events(spark, data_dir, shards))
     reexports = shards.select(read_table(spark, data_dir, "reexported_events"))
-    table = store_report(events, f"{output_folder(spark, output_dir, 'refresh')}/sessions_daily")
-    refresh_report(table, events, latest_deliveries(reexports))
-    return table.read()
+    report.refresh(latest_deliveries(reexports))
+    return report.read()

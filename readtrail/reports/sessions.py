@@ -16,24 +16,25 @@ CONVERSIONS = {
 }
 
 
-def session_day_parts(events: DataFrame) -> DataFrame:
-    """What each event adds to the totals of its date, session id and user."""
-    fields = ("date", "user_pseudo_id", "event_name", "engagement_time_msec")
+def session_day_parts(events: DataFrame, *by: str) -> DataFrame:
+    """What each event adds to the totals of its date, session id, user and any further fields."""
+    fields = ("date", "user_pseudo_id", "event_name", "engagement_time_msec", *by)
     return flatten(events, *fields, having=["session_id"]).selectExpr(
         *SESSION_DAY,
+        *by,
         "engagement_time_msec AS engagement_ms",
         *(f"bigint({event}) AS {name}" for name, event in CONVERSIONS.items()),
     )
 
 
-def add_up_session_days(parts: DataFrame) -> DataFrame:
-    """Totals per date, session id and user, from single events' parts or from partial totals."""
-    return parts.groupBy(*SESSION_DAY).agg(*sums("engagement_ms", *CONVERSIONS))
+def add_up_session_days(parts: DataFrame, *by: str) -> DataFrame:
+    """Those totals, from single events' parts or from partial totals."""
+    return parts.groupBy(*SESSION_DAY, *by).agg(*sums("engagement_ms", *CONVERSIONS))
 
 
-def total_session_days(events: DataFrame) -> DataFrame:
-    """Active time and conversions per date, session id and user."""
-    return add_up_session_days(session_day_parts(events))
+def total_session_days(events: DataFrame, *by: str) -> DataFrame:
+    """Active time and conversions per date, session id, user and any further fields."""
+    return add_up_session_days(session_day_parts(events, *by), *by)
 
 
 def summarise_days(session_days: DataFrame, engaged_ms: int = ENGAGED_MS) -> DataFrame:

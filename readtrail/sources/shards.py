@@ -24,6 +24,12 @@ def latest_deliveries(reexports: DataFrame) -> DataFrame:
     return _rows_of(reexports, _newest_exports(reexports))
 
 
+def _mixes_days(events: DataFrame) -> bool:
+    """Whether the average task would see more than two days. Reads only the shard column."""
+    pieces = events.selectExpr("spark_partition_id() AS task", "shard_date").distinct()
+    return pieces.selectExpr("count(*) > 2 * count(DISTINCT task)").first()[0]
+
+
 class EventStore:
     """Events divided by ``shard_date``, where landing a day again replaces that day only.
 
@@ -36,8 +42,11 @@ class EventStore:
         )
 
     def land(self, events: DataFrame) -> None:
-        """Replace or add the shard of each day in ``events``, which must hold those days whole."""
-        self.table.replace_partitions(events)
+        """Replace or add the shard of each day in ``events``, which must hold those days whole.
+
+        Exports usually come in day order. They are then copied task by task, with no shuffle.
+        """
+        self.table.replace_partitions(events, regroup=_mixes_days(events))
 
     def apply_reexports(self, reexports: DataFrame) -> None:
         """Land each day's latest re-export, unless the store holds an even later one.

@@ -13,6 +13,14 @@ from readtrail.sources import files
 # Changing it requires rebuilding them.
 USER_BUCKET = "pmod(xxhash64(user_pseudo_id), 16)"
 
+# Writing less than this takes no time beside creating the files.
+_TINY_WRITE_BYTES = 4 * 1024 * 1024
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """The planner's size of some rows: that of their files, or a huge number if it cannot tell."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a column that the calendar or a bucket count keeps few, as a list."""
@@ -49,14 +57,17 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` must not be read from it."""
-        self._write(rows, "static")
+        self._write(self._regrouped(rows), "static")
 
-    def replace_partitions(self, rows: DataFrame, covering: Collection = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, covering: Collection = (), regroup: bool = True
+    ) -> None:
         """Replace the partitions that occur in ``rows``, and leave the others unwritten.
 
-        Partitions named in ``covering`` are emptied if ``rows`` has nothing for them.
+        Partitions named in ``covering`` are emptied if ``rows`` has nothing for them. Rows that
+        already lie together by partition can do without the shuffle to ``regroup`` them.
         """
-        self._write(rows, "dynamic")
+        self._write(self._regrouped(rows) if regroup else rows, "dynamic")
         if covering:
             (column,) = self.partition_by
             nothing = self._empty().drop(column)
@@ -119,10 +130,19 @@ class StoredTable:
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that not every task writes a file for each.
+
+        Rebalancing cuts a huge partition into well-sized files, but would leave a tiny write to a
+        single task that creates one file after the other.
+        """
+        if not self.partition_by:
+            return rows
+        if size_in_bytes(rows) <= _TINY_WRITE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        if self.partition_by:
-            # Unlike repartition, rebalance cuts a huge partition into many well-sized files.
-            rows = rows.hint("rebalance", self.partition_by[0])
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
@@ -145,7 +165,8 @@ class BatchLog:
         self._table = StoredTable(spark, path, numbered, folders, sort_by)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        self._table.replace_partitions(rows.selectExpr("*", f"{batch_id}L AS batch"))
+        numbered = rows.selectExpr("*", f"{batch_id}L AS batch")
+        self._table.replace_partitions(numbered, regroup=len(self._table.partition_by) > 1)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those in some partitions, each with the number of its ``batch``."""

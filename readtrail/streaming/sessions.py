@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from readtrail.events.fields import flatten
 from readtrail.events.measures import MEASURES, measures
-from readtrail.functions.dates import MINUTE_US
+from readtrail.functions.dates import MINUTE_US, is_among
 from readtrail.functions.expressions import named
 from readtrail.operators.lanes import LANE, time_lane, with_lane
 from readtrail.operators.sequences import merge_intervals
-from readtrail.plans.refresh import is_among
 from readtrail.reports.sessions import add_up_session_days, session_day_parts, summarise_days
 from readtrail.sources.stored import BatchLog, StoredTable, distinct_values
 from readtrail.sources.tables import REPORTING_PERIOD, ShardRange
@@ -43,7 +42,7 @@ class DailySessions(StreamJob):
         with cached(self._totals(batch)) as totals:
             self.session_days.append(batch_id, totals)
             week_of_date = dict(totals.select("date", "week").distinct().collect())
-        touched = is_among(week_of_date.keys())
+        touched = is_among("date", week_of_date.keys())
         parts = self.session_days.read(week_of_date.values()).where(touched)
         fresh = summarise_days(add_up_session_days(parts), self._engaged_ms)
         self.report.merge(batch_id, lambda stored: stored.where(~touched).union(fresh))

@@ -1,7 +1,6 @@
 """Jobs that keep tables current must survive being stopped and being run again."""
 
 import logging
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,7 +8,7 @@ import pytest
 from readtrail.plans.daily_run import Journal, daily_reporting_run
 from readtrail.plans.profiles import ProfileStore, merge_user_profiles
 from readtrail.plans.publishing import Publication, publish_reports
-from readtrail.plans.refresh import refresh_report, store_report
+from readtrail.plans.refresh import StoredDailyReport
 from readtrail.reports.content import content_performance
 from readtrail.sources.tables import read_events
 from tests.support.compare import assert_same_rows, defined_result, rows_of
@@ -69,23 +68,38 @@ def test_a_failed_report_leaves_all_published_ones_in_place(spark, tmp_path):
     assert [rows.count() for rows in publication.read().values()] == [1, 1]
 
 
-def test_refresh_touches_only_the_dates_in_replaced_shards(spark, site, tmp_path):
-    def session(number: int, day: int, shard: int) -> dict:
-        return event(session=number, day=f"2021010{day}", shard_date=f"2021010{shard}")
+def session(number: int | None, day: int, shard: int) -> dict:
+    return event(session=number, day=f"2021010{day}", shard_date=f"2021010{shard}")
 
-    log = [session(1, 2, 2), session(2, 2, 4), session(3, 3, 4), session(4, 4, 4)]
-    new_shard = read_events(spark, site([session(4, 4, 4), session(5, 5, 4)]))
-    # The first day is in the stored report only, so recomputing it would make it vanish.
-    reported = read_events(spark, site([session(0, 1, 1), *log]))
-    table = store_report(reported, str(tmp_path / "daily"))
 
-    def refreshed() -> list[tuple]:
-        refresh_report(table, read_events(spark, site(log)), new_shard)
-        return sorted(rows_of(table.read().select("date", "sessions", "row_state")))
+def sessions_by_day(report: StoredDailyReport) -> dict[int, tuple]:
+    return {row.date.day: (row.sessions, row.row_state) for row in report.read().collect()}
+
+
+def test_refresh_recomputes_only_the_dates_in_replaced_shards(spark, site, tmp_path):
+    log = [session(0, 1, 1), session(1, 2, 2), session(2, 2, 4), session(3, 3, 4), session(4, 4, 4)]
+    new_shard = read_events(spark, site([session(4, 4, 4), session(5, 5, 4)]))
+    report = StoredDailyReport(spark, str(tmp_path))
+    report.build(read_events(spark, site(log)))
+    # Without its totals, the first day would vanish from the report if it were recomputed.
+    report.totals.replace_partitions(report.totals.read([]), covering=["20210101"])
 
     states = {1: "unchanged", 2: "updated", 4: "unchanged", 5: "inserted"}
-    assert refreshed() == [(date(2021, 1, day), 1, state) for day, state in states.items()]
-    assert refreshed() == [(date(2021, 1, day), 1, "unchanged") for day in states]
+    report.refresh(new_shard)
+    assert sessions_by_day(report) == {day: (1, state) for day, state in states.items()}
+    report.refresh(new_shard)
+    assert sessions_by_day(report) == dict.fromkeys(states, (1, "unchanged"))
+
+
+def test_refreshes_build_on_each_other_even_after_a_stop(spark, site, tmp_path):
+    report = StoredDailyReport(spark, str(tmp_path))
+    report.build(read_events(spark, site([session(1, 1, 1), session(2, 1, 2)])))
+    emptied_shard = read_events(spark, site([session(None, 2, 2)]))
+    with stopped_before_marking("done/1"):
+        report.refresh(emptied_shard)
+    report.refresh(emptied_shard)
+    report.refresh(read_events(spark, site([session(3, 1, 3)])))
+    assert sessions_by_day(report) == {1: (2, "updated")}
 
 
 def test_profiles_resume_without_counting_a_batch_twice(spark, messy_site, tmp_path):
