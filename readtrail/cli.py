@@ -12,6 +12,7 @@ from readtrail.catalog import Job, jobs
 from readtrail.session import build_session
 from readtrail.sources.tables import ShardRange
 
+_FORMATS = ("parquet", "orc", "json", "csv")
 _FROM_TEXT = {date: date.fromisoformat, ShardRange: ShardRange.parse}
 
 
@@ -35,7 +36,8 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     command.add_argument("data_dir", help="the folder that holds the input tables")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         _add_option(command, parameter)
-    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+    command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
+    command.add_argument("--format", choices=_FORMATS, default="parquet", help="how to save it")
     command.add_argument("--show", type=int, default=50, help="otherwise print this many rows")
 
 
@@ -49,11 +51,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, save, show = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+    name, save, file_format, show = map(options.pop, ("job", "save", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("readtrail").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = jobs()[name](build_session(), **options)
     if save:
-        result.write.parquet(save)
+        result.write.save(save, file_format, header=True)
     else:
         result.show(show, truncate=False)

@@ -3,9 +3,8 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from readtrail.sources.workspace import materialise
 from readtrail.vocabulary import IS_COMPLETION, IS_MODULE_START, IS_PAGE_VIEW, IS_SCROLL, VISIT
 
 # What is known about a visit so far: how events combine, and what each contributes. Texts enter as
-# hashes, which the model needs anyway and which Spark can aggregate without sorting.
+# hashes, which serve the model equally well and which Spark can aggregate without sorting.
 _SIGNALS = {
     "device": ("max", "nvl2(device_category, hash(device_category), NULL)"),
     "platform": ("max", "nvl2(platform, hash(platform), NULL)"),
@@ -82,15 +81,14 @@ def score_starts(training: DataFrame, unseen: DataFrame) -> DataFrame:
     starts, completions = training.selectExpr("count(*)", "count_if(completed)").first()
     if completions in (0, starts):
         return unseen.withColumn("probability", F.lit((completions + 1) / (starts + 2)))
-    signals = list(_SIGNALS)
-    stages = [
-        FeatureHasher(
-            inputCols=signals, categoricalCols=signals, outputCol="features", numFeatures=4096
-        ),
-        LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(training.selectExpr("*", "double(completed) AS label"))
-    return model.transform(unseen).withColumn("probability", vector_to_array("probability")[1])
+    facts = F.array(*(F.expr(f"concat_ws('=', '{name}', string({name}))") for name in _SIGNALS))
+    # This solver needs a handful of passes where gradient methods need dozens.
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=0.005, tol=1e-4, predictionCol="probability"
+    )
+    stages = [CountVectorizer(inputCol="facts", outputCol="features", vocabSize=1024), regression]
+    examples = training.select(*named(facts=facts, label="double(completed)"))
+    return Pipeline(stages=stages).fit(examples).transform(unseen.withColumn("facts", facts))
 
 
 def completion_propensity(

@@ -71,6 +71,6 @@ def daily_reporting_run(
     recent = ShardRange.ending(date.fromisoformat(shards[-1]), days) if shards else None
     reports = all_reports(zone.store.read(recent))
     create_views(reports)
-    publication = Publication(spark, folder, reports)
+    publication = Publication(spark, f"{folder}/reports", reports)
     journal.run("publish_reports", str(recent), publication.publish)
     return as_figures(publication.read())

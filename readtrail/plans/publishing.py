@@ -1,11 +1,14 @@
-"""Storing the reports as the dashboard's data sources, in ``reports`` under ``output_dir``."""
+"""Storing what the dashboard reads, in ``reports`` and ``charts`` under ``output_dir``."""
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from readtrail.reports.dashboard import all_charts
 from readtrail.reports.suite import all_reports, as_figures
 from readtrail.sources.stored import StoredTable
 from readtrail.sources.tables import REPORTING_PERIOD, ShardRange, read_events
@@ -13,13 +16,13 @@ from readtrail.sources.workspace import materialise, output_folder
 
 
 class Publication:
-    """A set of reports, and the table that each is published as."""
+    """A set of reports, each published as a table of its name in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]) -> None:
         self._spark = spark
         self._reports = reports
         self._tables = {
-            name: StoredTable(spark, f"{folder}/reports/{name}", rows.schema)
+            name: StoredTable(spark, f"{folder}/{name}", rows.schema)
             for name, rows in reports.items()
         }
 
@@ -37,6 +40,14 @@ class Publication:
         return {name: table.read() for name, table in self._tables.items()}
 
 
+def _published(
+    spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    publication = Publication(spark, folder, reports)
+    publication.publish()
+    return publication.read()
+
+
 def publish_reports(
     spark: SparkSession,
     data_dir: str,
@@ -44,7 +55,27 @@ def publish_reports(
     shards: ShardRange = REPORTING_PERIOD,
 ) -> DataFrame:
     """Publish each of the four reports as its own table, and list the figures that they hold."""
+    folder = output_folder(spark, output_dir, "reports")
     reports = all_reports(read_events(spark, data_dir, shards))
-    publication = Publication(spark, output_folder(spark, output_dir, "reports"), reports)
-    publication.publish()
-    return as_figures(publication.read())
+    return as_figures(_published(spark, f"{folder}/reports", reports))
+
+
+def publish_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    shards: ShardRange = REPORTING_PERIOD,
+) -> DataFrame:
+    """Publish the reports and, from those alone, the table behind every chart; count their rows.
+
+    Run one by one, the charts' jobs would each read the log again.
+    """
+    folder = output_folder(spark, output_dir, "dashboard")
+    events = read_events(spark, data_dir, shards)
+    reports = _published(spark, f"{folder}/reports", all_reports(events))
+    charts = all_charts(reports, as_of=date.fromisoformat(shards.last))
+    sizes = (
+        rows.selectExpr(f"'{name}' AS chart", "count(*) AS row_count")
+        for name, rows in _published(spark, f"{folder}/charts", charts).items()
+    )
+    return reduce(DataFrame.union, sizes)

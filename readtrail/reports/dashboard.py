@@ -5,7 +5,7 @@ Charts add up report rows, so a session on two dates, pages or origins counts tw
 report cuts off is missing. ``category_performance`` and ``audience_cube`` give true totals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +27,15 @@ from readtrail.vocabulary import MODULE_COMPLETION, MODULE_START
 TIME_SERIES_DAYS = 90
 TABLE_PAGE_SIZE = 20
 
-# The columns that the content page's and the traffic page's tables show.
+# The columns that each table or chart shows of its report.
+FUNNEL_CHART = ("stage_order", "funnel_stage", "sessions")
+FUNNEL_TABLE = (
+    "funnel_stage",
+    "sessions",
+    "users",
+    "drop_off_from_prev_pct",
+    "cumulative_conversion_pct",
+)
 CONTENT_TABLE = (
     "content_category",
     "page_path",
@@ -156,6 +164,24 @@ def with_heat(traffic: DataFrame) -> DataFrame:
     )
 
 
+def all_charts(reports: Mapping[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
+    """Every chart, under the name of its job, drawn from the four stored reports."""
+    daily, content = reports["sessions_daily"], reports["content_performance"]
+    funnel, traffic = reports["event_funnel"].orderBy("stage_order"), reports["traffic_source"]
+    return {
+        "overview_scorecards": scorecards(daily),
+        "sessions_time_series": recent_days(daily, as_of),
+        "content_table_pages": paged_rows(content),
+        "engagement_by_category": category_bars(content),
+        "time_vs_scroll": page_bubbles(content),
+        "funnel_steps": funnel.select(*FUNNEL_CHART),
+        "overall_completion_rate": completion_rate(daily),
+        "funnel_detail": funnel.select(*FUNNEL_TABLE),
+        "channel_share": channel_slices(traffic),
+        "traffic_heat_table": with_heat(traffic),
+    }
+
+
 def overview_scorecards(
     spark: SparkSession, data_dir: str, shards: ShardRange = REPORTING_PERIOD
 ) -> DataFrame:
@@ -215,16 +241,14 @@ def funnel_steps(
     spark: SparkSession, data_dir: str, shards: ShardRange = REPORTING_PERIOD
 ) -> DataFrame:
     """The funnel chart: sessions per stage, in stage order."""
-    return event_funnel(spark, data_dir, shards).select("stage_order", "funnel_stage", "sessions")
+    return event_funnel(spark, data_dir, shards).select(*FUNNEL_CHART)
 
 
 def funnel_detail(
     spark: SparkSession, data_dir: str, shards: ShardRange = REPORTING_PERIOD
 ) -> DataFrame:
     """The funnel page's table: reach, drop-off and conversion, in stage order."""
-    return event_funnel(spark, data_dir, shards).select(
-        "funnel_stage", "sessions", "users", "drop_off_from_prev_pct", "cumulative_conversion_pct"
-    )
+    return event_funnel(spark, data_dir, shards).select(*FUNNEL_TABLE)
 
 
 def overall_completion_rate(

@@ -69,12 +69,8 @@ class StoredTable:
         """
         self._write(self._regrouped(rows) if regroup else rows, "dynamic")
         if covering:
-            (column,) = self.partition_by
-            nothing = self._empty().drop(column)
-            for value in set(covering) - set(distinct_values(rows, column)):
-                folder = f"{self.path}/{column}={value}"
-                if files.exists(self.spark, folder):
-                    nothing.write.mode("overwrite").parquet(folder)
+            for value in set(covering).difference(distinct_values(rows, self.partition_by[0])):
+                self._write_empty_partition(str(value))
 
     def has_merged(self, batch_id: int) -> bool:
         """Whether ``merge`` has finished this batch."""
@@ -130,6 +126,12 @@ class StoredTable:
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
+    def _write_empty_partition(self, value: str) -> None:
+        (column,) = self.partition_by
+        if value in self.partitions():
+            folder = f"{self.path}/{column}={value}"
+            self._empty().drop(column).write.parquet(folder, mode="overwrite")
+
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that not every task writes a file for each.
 

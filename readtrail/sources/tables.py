@@ -1,12 +1,18 @@
 """The input tables of a data folder, and ranges of daily shards."""
 
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readtrail.sources.schema import TABLE_SCHEMAS
+from readtrail.sources import files
+from readtrail.sources.schema import EVENT_SCHEMA, PAYLOAD_SCHEMA, TABLE_SCHEMAS
+
+# A file or folder that holds one day as the collector exports it: its shard, and its format.
+_DAILY_EXPORT = r"events_([0-9]{8})(?:\.(parquet|orc|json)(?:\.gz)?)?"
 
 
 def shard_name(day: date) -> str:
@@ -28,6 +34,9 @@ class ShardRange:
         if self.first > self.last:
             raise ValueError(f"the range {self.first} to {self.last} holds no day")
 
+    def __contains__(self, shard: str) -> bool:
+        return self.first <= shard <= self.last
+
     def __str__(self) -> str:
         return f"{self.first}:{self.last}"
 
@@ -64,12 +73,42 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def table_version(spark: SparkSession, data_dir: str, table: str) -> str:
     """A token that changes when a table's files do. It comes from their listing alone."""
-    listing = spark.read.load(table_path(data_dir, table), "binaryFile", recursiveFileLookup=True)
+    path = table_path(data_dir, table)
+    if table == "web_events" and not files.exists(spark, path):
+        path = f"{data_dir}/events_*"
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     return str(listing.selectExpr("bit_xor(xxhash64(path, modificationTime, length))").first()[0])
 
 
+def read_daily_exports(
+    spark: SparkSession, folder: str, shards: ShardRange | None = None
+) -> DataFrame:
+    """A folder of ``events_YYYYMMDD`` tables as one log. Days out of range are not even listed.
+
+    Each is Parquet unless its name ends in ``.orc``, ``.json`` or ``.json.gz``. Unreadable JSON
+    fails the read; deliver such days as export lines instead, to have their bad lines quarantined.
+    """
+    matches = (re.fullmatch(_DAILY_EXPORT, name) for name in files.names_in(spark, folder))
+    exports = [match for match in matches if match]
+    if not exports:
+        raise FileNotFoundError(f"{folder} holds neither web_events.parquet nor events_YYYYMMDD")
+    paths = defaultdict(list)
+    for name, shard, file_format in (export.group(0, 1, 2) for export in exports):
+        if shards is None or shard in shards:
+            paths[file_format or "parquet"].append(f"{folder}/{name}")
+
+    shard_date = f"regexp_extract(_metadata.file_path, r'.*/{_DAILY_EXPORT}(/|$)') AS shard_date"
+    events = spark.createDataFrame([], EVENT_SCHEMA).limit(0)
+    for file_format, chosen in paths.items():
+        days = spark.read.load(chosen, file_format, PAYLOAD_SCHEMA, mode="FAILFAST")
+        events = events.union(days.selectExpr("*", shard_date))
+    return events
+
+
 def read_events(spark: SparkSession, data_dir: str, shards: ShardRange | None = None) -> DataFrame:
-    """The event log: all shards, or those in a range."""
+    """The event log, or a range of its shards: from ``web_events``, or else from daily exports."""
+    if not files.exists(spark, table_path(data_dir, "web_events")):
+        return read_daily_exports(spark, data_dir, shards)
     events = read_table(spark, data_dir, "web_events")
     return shards.select(events) if shards else events
 

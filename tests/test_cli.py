@@ -18,6 +18,15 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, site, tmp_path):
     assert [row[:3] for row in rows_of(spark.read.parquet(saved))] == [(date(2024, 1, 1), 1, 1)]
 
 
+def test_result_can_be_saved_as_csv(spark, empty_site, tmp_path):
+    main(["funnel_steps", empty_site, "--save", str(tmp_path / "steps"), "--format", "csv"])
+    (file,) = tmp_path.glob("steps/*.csv")
+    assert file.read_text().splitlines()[:2] == [
+        "stage_order,funnel_stage,sessions",
+        "1,Stage 1: Content view,0",
+    ]
+
+
 def test_result_is_printed_by_default(spark, empty_site, capsys):
     main(["event_funnel", empty_site])
     assert "Stage 3: CME module complete" in capsys.readouterr().out

@@ -3,11 +3,12 @@
 import logging
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from readtrail.plans.daily_run import Journal, daily_reporting_run
 from readtrail.plans.profiles import ProfileStore, merge_user_profiles
-from readtrail.plans.publishing import Publication, publish_reports
+from readtrail.plans.publishing import Publication, publish_dashboard, publish_reports
 from readtrail.plans.refresh import StoredDailyReport
 from readtrail.reports.content import content_performance
 from readtrail.sources.tables import read_events
@@ -59,6 +60,12 @@ def test_publishing_replaces_reports_and_keeps_the_schema_of_empty_ones(
     assert published.dtypes == content_performance(spark, messy_site).dtypes
 
 
+def test_published_charts_equal_those_computed_from_the_log(spark, messy_site, tmp_path):
+    for chart, _ in publish_dashboard(spark, messy_site, str(tmp_path)).collect():
+        stored = pq.read_table(tmp_path / "charts" / chart)
+        assert_same_rows(stored, defined_result(messy_site, chart))
+
+
 def test_a_failed_report_leaves_all_published_ones_in_place(spark, tmp_path):
     Publication(spark, str(tmp_path), {"a": spark.range(1), "b": spark.range(1)}).publish()
     broken = spark.range(1).selectExpr("bigint(raise_error('unreadable')) AS id")

@@ -1,5 +1,6 @@
 """Stored tables, the event store and the shared workspace."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -52,6 +53,28 @@ def test_a_range_opens_no_other_shard(spark, site, tmp_path):
     assert len(store.read(ShardRange.parse("20210102")).collect()) == 1
 
 
+def test_daily_exports_of_any_format_are_read_as_one_log(spark, site, tmp_path):
+    day = read_events(spark, site([event(ms=5)])).drop("shard_date").selectExpr("*", "1 AS unknown")
+    day.write.parquet(str(tmp_path / "events_20210101"))
+    day.write.orc(str(tmp_path / "events_20210102.orc"))
+    day.write.parquet(str(tmp_path / "events_intraday_20210103"))
+    (tmp_path / "events_20210103.json.gz").write_bytes(gzip.compress(as_json(event(ms=5)).encode()))
+    # Made up for the test: a day that cannot be read.
+    (tmp_path / "events_20210104.json").write_text("{")
+
+    log = read_events(spark, str(tmp_path), ShardRange("20210101", "20210103"))
+    expected = site([event(ms=5, shard_date=f"2021010{number}") for number in (1, 2, 3)])
+    assert_same_rows(log, read_events(spark, expected))
+    assert read_events(spark, str(tmp_path), ShardRange.parse("20200101")).isEmpty()
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_events(spark, str(tmp_path)).collect()
+
+
+def test_a_folder_without_a_log_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_events(spark, str(tmp_path))
+
+
 def test_an_older_reexport_that_arrives_late_is_ignored(spark, site, tmp_path):
     store = EventStore(spark, str(tmp_path))
     for user, hour in (("first", 1), ("newest", 3), ("delayed", 2)):
