@@ -5,7 +5,8 @@ WITH origins AS (
     WHERE event_name = 'session_start'
     QUALIFY row_number() OVER (
         PARTITION BY user_pseudo_id, session_id
-        ORDER BY event_timestamp NULLS LAST, source NULLS LAST, medium NULLS LAST, campaign NULLS LAST
+        ORDER BY event_timestamp NULLS LAST, source NULLS LAST, medium NULLS LAST,
+            campaign NULLS LAST
     ) = 1
 ), totals AS (
     SELECT user_pseudo_id, session_id, sum(active_ms) AS ms,

@@ -5,6 +5,7 @@ WITH viewed AS (
     WHERE event_name = 'page_view' AND page_path IS NOT NULL
     GROUP BY ALL
 )
-SELECT page_path, rule_id, coalesce(content_category, 'Other') AS content_category, page_views, sessions
+SELECT page_path, rule_id, coalesce(content_category, 'Other') AS content_category, page_views,
+    sessions
 FROM viewed LEFT JOIN category_rules ON contains(page_path, path_fragment)
 QUALIFY row_number() OVER (PARTITION BY page_path ORDER BY rule_id) = 1

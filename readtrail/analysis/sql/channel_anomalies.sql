@@ -6,7 +6,8 @@ WITH counted AS (
     GROUP BY ALL
 ), grid AS (
     SELECT * FROM (SELECT DISTINCT channel_group FROM counted),
-        (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM counted)
+        (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+        FROM counted)
 ), daily AS (
     SELECT channel_group, date, coalesce(ids, 0) AS sessions FROM grid NATURAL LEFT JOIN counted
 )
@@ -16,4 +17,6 @@ SELECT *,
     (sessions - baseline_mean) / nullif(baseline_sd, 0) AS z_score,
     (abs(z_score) > 3) IS TRUE AS anomalous
 FROM daily
-WINDOW earlier AS (PARTITION BY channel_group ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (
+    PARTITION BY channel_group ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
+)

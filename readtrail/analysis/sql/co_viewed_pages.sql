@@ -12,7 +12,8 @@ WITH seen AS (
     GROUP BY ALL
 )
 SELECT *,
-    visits_both * (SELECT count(DISTINCT (user_pseudo_id, session_id)) FROM seen) / (visits_a * visits_b)
+    visits_both * (SELECT count(DISTINCT (user_pseudo_id, session_id)) FROM seen)
+        / (visits_a * visits_b)
         AS lift
 FROM shared
 WHERE visits_both >= 3

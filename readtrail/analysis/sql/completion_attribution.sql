@@ -9,7 +9,8 @@ WITH completions AS (
     WHERE event_name = 'session_start'
 ), credits AS (
     SELECT coalesce(channel, 'Unattributed') AS channel_group,
-        row_number() OVER (PARTITION BY learner, done_us ORDER BY event_timestamp, channel) AS place,
+        row_number() OVER (PARTITION BY learner, done_us ORDER BY event_timestamp, channel)
+            AS place,
         count(*) OVER (PARTITION BY learner, done_us) AS places
     FROM completions
     LEFT JOIN touches ON user_pseudo_id = learner

@@ -7,7 +7,8 @@ WITH begun AS (
     GROUP BY ALL
 ), attempts AS (
     SELECT user_pseudo_id, page_path,
-        min(event_timestamp - start_us) FILTER (event_name = 'purchase' AND event_timestamp >= start_us)
+        min(event_timestamp - start_us)
+            FILTER (event_name = 'purchase' AND event_timestamp >= start_us)
             AS duration
     FROM begun NATURAL JOIN event_rows
     GROUP BY ALL

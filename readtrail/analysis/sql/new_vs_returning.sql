@@ -1,7 +1,9 @@
 -- uses: visit_rows
 WITH visits AS (
-    SELECT min(date) AS date, sum(active_ms) AS ms, count(*) FILTER (event_name = 'purchase') AS done,
-        CASE sign(min(session_number) - 1) WHEN 0 THEN 'new' WHEN 1 THEN 'returning' ELSE 'unknown' END
+    SELECT min(date) AS date, sum(active_ms) AS ms,
+        count(*) FILTER (event_name = 'purchase') AS done,
+        CASE sign(min(session_number) - 1)
+            WHEN 0 THEN 'new' WHEN 1 THEN 'returning' ELSE 'unknown' END
             AS visitor_type
     FROM visit_rows
     GROUP BY user_pseudo_id, session_id

@@ -22,7 +22,8 @@ WITH viewed AS (
     UNION ALL SELECT 3, count(*), count(DISTINCT user_pseudo_id), avg(wait) FROM done
 )
 SELECT stage_order, visits, users,
-    100 - 100 * visits / nullif(lag(visits) OVER (ORDER BY stage_order), 0) AS drop_off_from_prev_pct,
+    100 - 100 * visits / nullif(lag(visits) OVER (ORDER BY stage_order), 0)
+        AS drop_off_from_prev_pct,
     wait / 1e6 AS avg_seconds_from_prev
 FROM stages
 ORDER BY stage_order

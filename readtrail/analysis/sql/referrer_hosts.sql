@@ -1,7 +1,8 @@
 -- uses: event_rows
 WITH hosts AS (
     SELECT *,
-        nullif(regexp_extract(lower(page_referrer), '^https?://([^/?#:]*)', 1), '') AS referrer_host,
+        nullif(regexp_extract(lower(page_referrer), '^https?://([^/?#:]*)', 1), '')
+            AS referrer_host,
         nullif(regexp_extract(lower(page_location), '^https?://([^/?#:]*)', 1), '') AS own_host
     FROM event_rows
     WHERE event_name = 'page_view' AND page_referrer != ''

@@ -1,6 +1,7 @@
 -- uses: active_days
 WITH calendar AS (
-    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day FROM active_days
+    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
+    FROM active_days
 )
 SELECT day AS date,
     count(DISTINCT user_pseudo_id) FILTER (active_days.date = day) AS users_1d,

@@ -13,5 +13,6 @@ SELECT this.week_start, this.path_category AS content_category,
     ) AS page_position,
     this.page_path, this.sessions, coalesce(earlier.sessions, 0) AS previous_sessions
 FROM weekly AS this
-LEFT JOIN weekly AS earlier ON earlier.page_path = this.page_path AND earlier.week_start = this.week_start - 7
+LEFT JOIN weekly AS earlier
+    ON earlier.page_path = this.page_path AND earlier.week_start = this.week_start - 7
 QUALIFY page_position <= 5

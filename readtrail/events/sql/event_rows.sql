@@ -2,11 +2,14 @@
 WITH looked_up AS (
     SELECT *,
         [p.value.int_value FOR p IN event_params IF p.key = 'ga_session_id'][1] AS session_id,
-        [p.value.int_value FOR p IN event_params IF p.key = 'ga_session_number'][1] AS session_number,
+        [p.value.int_value FOR p IN event_params IF p.key = 'ga_session_number'][1]
+            AS session_number,
         [p.value.int_value FOR p IN event_params IF p.key = 'engagement_time_msec'][1] AS active_ms,
-        [p.value.int_value FOR p IN event_params IF p.key = 'session_engaged'][1] AS session_engaged,
+        [p.value.int_value FOR p IN event_params IF p.key = 'session_engaged'][1]
+            AS session_engaged,
         [p.value.int_value FOR p IN event_params IF p.key = 'entrances'][1] AS entrances,
-        [p.value.int_value FOR p IN event_params IF p.key = 'percent_scrolled'][1] AS percent_scrolled,
+        [p.value.int_value FOR p IN event_params IF p.key = 'percent_scrolled'][1]
+            AS percent_scrolled,
         [p.value.string_value FOR p IN event_params IF p.key = 'page_location'][1] AS page_location,
         [p.value.string_value FOR p IN event_params IF p.key = 'page_referrer'][1] AS page_referrer,
         [p.value.string_value FOR p IN event_params IF p.key = 'page_title'][1] AS page_title

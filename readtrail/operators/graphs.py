@@ -47,6 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(leaders)
         edges = materialise(
             edges.join(leaders.toDF("source", "one"), "source")
+            .select("one", "target")
+            .distinct()
             .join(leaders.toDF("target", "other"), "target")
             .where("one != other")
             .selectExpr("least(one, other) AS source", "greatest(one, other) AS target")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readtrail.operators.lanes import LANE, with_lane
-from readtrail.sources.stored import size_in_bytes
 
 # Stored size up to which a table is sent to every executor.
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
@@ -15,6 +14,11 @@ BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 TABLE_COPIES = 64
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """The planner's size of a table: that of its files, or a huge number if it cannot tell."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def join_lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -6,14 +6,13 @@ from datetime import date
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from readtrail.plans.landing import LandingZone
 from readtrail.plans.publishing import Publication
 from readtrail.reports.suite import DEFAULT_DAYS, all_reports, as_figures, create_views
 from readtrail.sources import files
 from readtrail.sources.stored import distinct_values
-from readtrail.sources.tables import ShardRange, read_events, read_table, table_version
+from readtrail.sources.tables import ShardRange, in_shards, read_events, read_table, table_version
 from readtrail.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -56,7 +55,7 @@ def daily_reporting_run(
     reexports = read_table(spark, data_dir, "reexported_events")
 
     def land_history() -> None:
-        superseded = F.col("shard_date").isin(distinct_values(reexports, "shard_date"))
+        superseded = in_shards(distinct_values(reexports, "shard_date"))
         zone.store.land(read_events(spark, data_dir).where(~superseded))
 
     landings = {

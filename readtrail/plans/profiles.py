@@ -4,7 +4,6 @@ from collections.abc import Collection
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from readtrail.events.fields import flatten
@@ -12,7 +11,7 @@ from readtrail.events.measures import measures
 from readtrail.functions.expressions import named, sums
 from readtrail.sources import files
 from readtrail.sources.stored import USER_BUCKET, BatchLog, StoredTable, distinct_values
-from readtrail.sources.tables import read_events
+from readtrail.sources.tables import in_shards, read_events
 from readtrail.sources.workspace import output_folder
 from readtrail.vocabulary import VISIT
 
@@ -93,8 +92,7 @@ class ProfileStore:
         )
 
     def _merge(self, batch_id: int, log: DataFrame, shards: list[str]) -> None:
-        events = log.where(F.col("shard_date").isin(shards))
-        self._sessions.append(batch_id, _session_totals(events))
+        self._sessions.append(batch_id, _session_totals(log.where(in_shards(shards))))
         sessions = self._sessions.read()
         arrived = sessions.where(f"batch = {batch_id}")
         first_seen = (

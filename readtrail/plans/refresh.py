@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from readtrail.functions.dates import is_among
 from readtrail.reports.sessions import add_up_session_days, summarise_days, total_session_days
-from readtrail.sources.shards import latest_deliveries
+from readtrail.sources.shards import delivered_rows, newest_exports
 from readtrail.sources.stored import StoredTable, distinct_values
-from readtrail.sources.tables import REPORTING_PERIOD, ShardRange, read_events, read_table
+from readtrail.sources.tables import (
+    REPORTING_PERIOD,
+    ShardRange,
+    in_shards,
+    read_events,
+    read_table,
+)
 from readtrail.sources.workspace import materialise, output_folder
 
 _TOTALS_SCHEMA = """
@@ -65,7 +71,7 @@ class StoredDailyReport:
         """
         shards = distinct_values(new_shards, "shard_date")
         arrived = materialise(total_session_days(new_shards, "shard_date"))
-        stored, replaced = self.totals.read(), F.col("shard_date").isin(shards)
+        stored, replaced = self.totals.read(), in_shards(shards)
         dates = distinct_values(stored.where(replaced).unionByName(arrived), "date")
         corrected = stored.where(~replaced).unionByName(arrived)
         fresh = _summarised(corrected.where(is_among("date", dates)))
@@ -90,5 +96,5 @@ def refresh_sessions_daily(
     report = StoredDailyReport(spark, output_folder(spark, output_dir, "refresh"))
     report.build(read_events(spark, data_dir, shards))
     reexports = shards.select(read_table(spark, data_dir, "reexported_events"))
-    report.refresh(latest_deliveries(reexports))
+    report.refresh(delivered_rows(reexports, newest_exports(reexports)))
     return report.read()

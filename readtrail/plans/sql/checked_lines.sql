@@ -4,7 +4,8 @@ WITH objects AS (
 ), parsed AS (
     SELECT line_id, shard_date,
         json_type(line) IS DISTINCT FROM 'OBJECT' OR list_contains(
-            json_type(line, ['$.event_timestamp', '$.traffic_source', '$.geo', '$.device', '$.event_params'])
+            json_type(line,
+                ['$.event_timestamp', '$.traffic_source', '$.geo', '$.device', '$.event_params'])
                 || json_type(line, '$.event_params[*]')
                 || json_type(line, '$.event_params[*].value')
                 || json_type(line, '$.event_params[*].value.int_value')
@@ -25,7 +26,7 @@ WITH objects AS (
 )
 SELECT *,
     CASE WHEN malformed THEN 'malformed'
-         WHEN NOT coalesce(regexp_full_match(event_date, '[0-9]{8}') AND event_date >= '0001', false)
+         WHEN (regexp_full_match(event_date, '[0-9]{8}') AND event_date >= '0001') IS NOT TRUE
              OR try_strptime(event_date, '%Y%m%d') IS NULL THEN 'bad_date'
          WHEN len([p FOR p IN event_params IF p.key = 'ga_session_id']) > 1
              OR len([p FOR p IN event_params IF p.key = 'engagement_time_msec']) > 1

@@ -1,7 +1,6 @@
 """Audits of deliveries, session ids and visitors. They change nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from readtrail.events.fields import flatten, only
 from readtrail.events.measures import measures
@@ -9,9 +8,14 @@ from readtrail.functions.dates import SECOND_US, format_day, parse_day
 from readtrail.functions.expressions import named
 from readtrail.operators.days import fill_days
 from readtrail.operators.sequences import with_trailing_count
-from readtrail.sources.shards import latest_deliveries
-from readtrail.sources.stored import distinct_values
-from readtrail.sources.tables import REPORTING_PERIOD, ShardRange, read_events, read_table
+from readtrail.sources.shards import delivered_rows, newest_exports
+from readtrail.sources.tables import (
+    REPORTING_PERIOD,
+    ShardRange,
+    in_shards,
+    read_events,
+    read_table,
+)
 from readtrail.vocabulary import IS_SESSION_START, PAGE_VIEW
 
 
@@ -104,9 +108,9 @@ def compare_shards(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each re-exported day would add to and remove from its shard, before it is applied."""
     reexports = read_table(spark, data_dir, "reexported_events")
-    days = distinct_values(reexports, "shard_date")
-    stored = read_events(spark, data_dir).where(F.col("shard_date").isin(days))
-    return compare_shards(stored, latest_deliveries(reexports))
+    latest = newest_exports(reexports)
+    stored = read_events(spark, data_dir).where(in_shards(latest))
+    return compare_shards(stored, delivered_rows(reexports, latest))
 
 
 def suspected_robots(

@@ -7,6 +7,7 @@ WITH timed AS (
 SELECT orphan.user_pseudo_id, orphan.event_timestamp, orphan.event_name, donor.session_id,
     orphan.event_timestamp - donor.event_timestamp AS gap_us
 FROM orphans AS orphan
-LEFT JOIN timed AS donor ON donor.user_pseudo_id = orphan.user_pseudo_id AND donor.session_id IS NOT NULL
+LEFT JOIN timed AS donor ON donor.user_pseudo_id = orphan.user_pseudo_id
+    AND donor.session_id IS NOT NULL
     AND donor.event_timestamp BETWEEN orphan.event_timestamp - 1800000000 AND orphan.event_timestamp
 QUALIFY row_number() OVER (PARTITION BY number ORDER BY gap_us, donor.session_id DESC) = 1

@@ -1,27 +1,26 @@
 """The event store: the log as one folder per delivery day."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readtrail.functions.expressions import named
 from readtrail.sources.schema import EVENT_SCHEMA, STORED_EVENT_SCHEMA
-from readtrail.sources.stored import StoredTable, distinct_values
-from readtrail.sources.tables import ShardRange
-from readtrail.sources.workspace import materialise
-
-
-def _newest_exports(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("shard_date").agg(*named(exported_at="max(exported_at)"))
+from readtrail.sources.stored import StoredTable
+from readtrail.sources.tables import ShardRange, in_shards
 
 
-def _rows_of(reexports: DataFrame, deliveries: DataFrame) -> DataFrame:
-    # One short row per calendar day, whatever the traffic, so the broadcast is bounded.
-    return reexports.join(F.broadcast(deliveries), ["shard_date", "exported_at"], "left_semi")
+def newest_exports(rows: DataFrame) -> dict[str, int]:
+    """The time, in microseconds, of each re-exported day's latest delivery: one entry per day."""
+    days = rows.where("exported_at IS NOT NULL").groupBy("shard_date")
+    return dict(days.agg(F.unix_micros(F.max("exported_at"))).collect())
 
 
-def latest_deliveries(reexports: DataFrame) -> DataFrame:
-    """The rows of each day's most recent re-export; earlier ones are superseded."""
-    return _rows_of(reexports, _newest_exports(reexports))
+def delivered_rows(reexports: DataFrame, deliveries: Mapping[str, int]) -> DataFrame:
+    """The rows of some deliveries, each given by its day and time."""
+    delivery = F.expr("concat(shard_date, ' ', unix_micros(exported_at))")
+    chosen = delivery.isin([f"{day} {time}" for day, time in deliveries.items()])
+    return reexports.where(in_shards(deliveries) & chosen)
 
 
 def _mixes_days(events: DataFrame) -> bool:
@@ -53,10 +52,10 @@ class EventStore:
 
         A re-export that is already stored is landed again, which repairs an interrupted attempt.
         """
-        offered = materialise(_newest_exports(reexports))
-        stored = self.table.read(distinct_values(offered, "shard_date")).select(*offered.columns)
-        winners = materialise(_newest_exports(offered.union(stored)))
-        self.land(_rows_of(reexports, winners))
+        offered = newest_exports(reexports)
+        stored = newest_exports(self.table.read(offered))
+        current = {day: time for day, time in offered.items() if time >= stored.get(day, time)}
+        self.land(delivered_rows(reexports, current))
 
     def shards(self) -> list[str]:
         """The stored days in ascending order, found without reading any event."""
@@ -64,5 +63,5 @@ class EventStore:
 
     def read(self, shards: ShardRange | None = None) -> DataFrame:
         """All shards as one relation with the event schema, or those in a range."""
-        events = self.table.read().select(*EVENT_SCHEMA.names)
-        return shards.select(events) if shards else events
+        days = [day for day in self.shards() if day in shards] if shards else None
+        return self.table.read(days).select(*EVENT_SCHEMA.names)

@@ -4,7 +4,6 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from readtrail.sources import files
@@ -13,14 +12,6 @@ from readtrail.sources import files
 # Changing it requires rebuilding them.
 USER_BUCKET = "pmod(xxhash64(user_pseudo_id), 16)"
 
-# Writing less than this takes no time beside creating the files.
-_TINY_WRITE_BYTES = 4 * 1024 * 1024
-
-
-def size_in_bytes(rows: DataFrame) -> int:
-    """The planner's size of some rows: that of their files, or a huge number if it cannot tell."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a column that the calendar or a bucket count keeps few, as a list."""
@@ -41,13 +32,15 @@ class StoredTable:
     sort_by: Sequence[str] = ()
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The table, or those partitions of it; empty if it was never written."""
-        if not files.exists(self.spark, self.path):
-            return self._empty()
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        """The table, or some partitions of it without listing the rest; empty if never written."""
         if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_by[0]).isin(list(partitions)))
+            paths = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            wanted = set(map(str, partitions))
+            paths = [self._folder(value) for value in self.partitions() if value in wanted]
+        if not paths:
+            return self._empty()
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
 
     def partitions(self) -> list[str]:
         """The sorted values of the first partition column, taken from the folder names."""
@@ -126,23 +119,20 @@ class StoredTable:
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self.partition_by[0]}={value}"
+
     def _write_empty_partition(self, value: str) -> None:
-        (column,) = self.partition_by
         if value in self.partitions():
-            folder = f"{self.path}/{column}={value}"
-            self._empty().drop(column).write.parquet(folder, mode="overwrite")
+            nothing = self._empty().drop(*self.partition_by)
+            nothing.write.parquet(self._folder(value), mode="overwrite")
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that not every task writes a file for each.
 
-        Rebalancing cuts a huge partition into well-sized files, but would leave a tiny write to a
-        single task that creates one file after the other.
+        Unlike repartitioning, rebalancing cuts a huge partition into many well-sized files.
         """
-        if not self.partition_by:
-            return rows
-        if size_in_bytes(rows) <= _TINY_WRITE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         if self.sort_by:

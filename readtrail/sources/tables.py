@@ -2,11 +2,13 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from readtrail.sources import files
 from readtrail.sources.schema import EVENT_SCHEMA, PAYLOAD_SCHEMA, TABLE_SCHEMAS
@@ -20,6 +22,11 @@ def shard_name(day: date) -> str:
     return day.isoformat().replace("-", "")
 
 
+def in_shards(shards: Iterable[str]) -> Column:
+    """Whether a row was delivered in one of these shards."""
+    return F.col("shard_date").isin(list(shards))
+
+
 @dataclass(frozen=True)
 class ShardRange:
     """The daily shards from ``first`` to ``last``, both included and written as YYYYMMDD."""

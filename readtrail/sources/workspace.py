@@ -1,5 +1,6 @@
 """Working space in the folder that all executors share."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readtrail.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -29,7 +32,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job stores its tables: ``output_dir``, or else a new folder in the shared space."""
-    return output_dir or f"{shared_root(spark)}/readtrail-{job}-{uuid4().hex}"
+    folder = output_dir or f"{shared_root(spark)}/readtrail-{job}-{uuid4().hex}"
+    log.info("storing tables in %s", folder)
+    return folder
 
 
 @cache

@@ -88,12 +88,9 @@ class InactivitySessions(StreamJob):
         if not weeks:
             return set()
         spanned = F.expr(f"sequence({week_number('start_us')}, week)")
-        passing = (
-            self.sessions.read()
-            .where(f"week > {min(weeks)}")
-            .where(F.arrays_overlap(spanned, F.lit(weeks)))
-        )
-        return {*weeks, *distinct_values(passing, "week")}
+        later = [week for week in self.sessions.partitions() if int(week) > min(weeks)]
+        crossing = self.sessions.read(later).where(F.arrays_overlap(spanned, F.lit(weeks)))
+        return {*weeks, *distinct_values(crossing, "week")}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._bursts(batch)) as bursts:

@@ -8,16 +8,23 @@ from pyspark.sql import SparkSession
 from readtrail.session import build_session
 from tests.support.messy_site import messy_tables
 from tests.support.tables import write_tables
+from tests.support.task_sizes import event_log_settings
 
 pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def event_log_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return tmp_path_factory.mktemp("event_log")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory, event_log_dir: Path) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        **event_log_settings(event_log_dir),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
