@@ -1,9 +1,9 @@
 """The nightly run, from whatever was delivered to the dashboard's data sources."""
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,35 +11,65 @@ from readtrail.plans.landing import LandingZone
 from readtrail.plans.publishing import Publication
 from readtrail.reports.suite import DEFAULT_DAYS, all_reports, as_figures, create_views
 from readtrail.sources import files
-from readtrail.sources.stored import distinct_values
-from readtrail.sources.tables import ShardRange, in_shards, read_events, read_table, table_version
+from readtrail.sources.shards import newest_exports
+from readtrail.sources.tables import ShardRange, in_shards, read_events, read_table, shard_versions
 from readtrail.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
 
 class Journal:
-    """Remembers which steps of a run have finished, and on which inputs."""
+    """Remembers which version of each item, such as a shard, every step has finished with."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._previous_entry = ""
 
-    def run(self, step: str, inputs: str, action: Callable[[], object]) -> None:
-        """Run a repeatable step, unless it finished on these inputs after all earlier steps."""
+    def run(
+        self, step: str, versions: Mapping[str, str], action: Callable[[list[str]], object]
+    ) -> None:
+        """Run a repeatable step on the items that are new, changed or were left unfinished."""
         folder = f"{self._folder}/{step}"
         entries = files.names_in(self._spark, folder)
-        finished = "finished-" + sha256(f"{self._previous_entry} {inputs}".encode()).hexdigest()
-        if entries and entries[-1].endswith(finished):
-            log.info("%s is up to date", step)
-            self._previous_entry = entries[-1]
-            return
-        log.info("running %s", step)
-        files.mark(self._spark, f"{folder}/{len(entries):08}-started")
-        action()
-        self._previous_entry = f"{len(entries) + 1:08}-{finished}"
-        files.mark(self._spark, f"{folder}/{self._previous_entry}")
+        latest = files.read_text(self._spark, f"{folder}/{entries[-1]}") if entries else "{}"
+        done = json.loads(latest)
+        due = sorted(item for item, version in versions.items() if done.get(item) != version)
+        log.info("%s: %d of %d due", step, len(due), len(versions))
+        if due:
+            self._record(folder, len(entries), done | dict.fromkeys(due))
+            action(due)
+            self._record(folder, len(entries) + 1, done | dict(versions))
+
+    def _record(self, folder: str, number: int, done: Mapping[str, str | None]) -> None:
+        files.create_text(self._spark, f"{folder}/{number:08}.json", json.dumps(done, indent=1))
+
+
+def _land_deliveries(
+    spark: SparkSession, data_dir: str, zone: LandingZone, journal: Journal
+) -> dict[str, str]:
+    """Land the shards whose deliveries changed, and return the version of each delivered shard."""
+    tables = ("web_events", "reexported_events", "export_lines")
+    delivered = {table: shard_versions(spark, data_dir, table) for table in tables}
+
+    def land_history(shards: list[str]) -> None:
+        corrected = delivered["reexported_events"] | newest_exports(zone.store.table.read(shards))
+        history = read_events(spark, data_dir, ShardRange(shards[0], shards[-1]))
+        zone.store.land(history.where(in_shards(shards - corrected.keys())))
+
+    def land_reexports(shards: list[str]) -> None:
+        reexports = read_table(spark, data_dir, "reexported_events")
+        zone.store.apply_reexports(reexports.where(in_shards(shards)))
+
+    def land_lines(shards: list[str]) -> None:
+        zone.ingest(read_table(spark, data_dir, "export_lines").where(in_shards(shards)))
+
+    # Later deliveries go on top of earlier ones, so their versions include those beneath them.
+    versions: dict[str, str] = {}
+    for table, land in zip(tables, (land_history, land_reexports, land_lines)):
+        layer = {day: f"{versions.get(day, '')}/{own}" for day, own in delivered[table].items()}
+        journal.run(land.__name__, layer, land)
+        versions |= layer
+    return versions
 
 
 def daily_reporting_run(
@@ -47,29 +77,18 @@ def daily_reporting_run(
 ) -> DataFrame:
     """Land history, re-exports and new lines, then define and publish the last days' reports.
 
-    Returns every published figure. Run again on the same ``output_dir``, it resumes at the first
-    step that did not finish or whose input has changed, so new lines do not cost a copy of history.
+    Returns every published figure. Run again on the same ``output_dir``, it lands only the shards
+    that were left unfinished or whose files have changed, so a new day costs one day of copying.
     """
     folder = output_folder(spark, output_dir, "daily")
     zone, journal = LandingZone(spark, folder), Journal(spark, f"{folder}/journal")
-    reexports = read_table(spark, data_dir, "reexported_events")
-
-    def land_history() -> None:
-        superseded = in_shards(distinct_values(reexports, "shard_date"))
-        zone.store.land(read_events(spark, data_dir).where(~superseded))
-
-    landings = {
-        "web_events": land_history,
-        "reexported_events": lambda: zone.store.apply_reexports(reexports),
-        "export_lines": lambda: zone.ingest(read_table(spark, data_dir, "export_lines")),
-    }
-    for table, land in landings.items():
-        journal.run(f"land_{table}", table_version(spark, data_dir, table), land)
+    versions = _land_deliveries(spark, data_dir, zone, journal)
 
     shards = zone.store.shards()
     recent = ShardRange.ending(date.fromisoformat(shards[-1]), days) if shards else None
     reports = all_reports(zone.store.read(recent))
     create_views(reports)
     publication = Publication(spark, f"{folder}/reports", reports)
-    journal.run("publish_reports", str(recent), publication.publish)
+    contents = " ".join(f"{day}{versions.get(day)}" for day in shards if day in recent)
+    journal.run("publish", {"reports": contents}, lambda _: publication.publish())
     return as_figures(publication.read())

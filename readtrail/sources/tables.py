@@ -78,13 +78,24 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def table_version(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A token that changes when a table's files do. It comes from their listing alone."""
-    path = table_path(data_dir, table)
-    if table == "web_events" and not files.exists(spark, path):
-        path = f"{data_dir}/events_*"
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return str(listing.selectExpr("bit_xor(xxhash64(path, modificationTime, length))").first()[0])
+def _has_daily_exports(spark: SparkSession, data_dir: str) -> bool:
+    return not files.exists(spark, table_path(data_dir, "web_events"))
+
+
+def _shard_in(path_column: str) -> str:
+    return f"regexp_extract({path_column}, r'.*/{_DAILY_EXPORT}(/|$)') AS shard_date"
+
+
+def shard_versions(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
+    """For each shard of a table, a token that changes when any file with rows of it does."""
+    if table == "web_events" and _has_daily_exports(spark, data_dir):
+        listing = spark.read.load(f"{data_dir}/events_*", "binaryFile", recursiveFileLookup=True)
+        shard_date = _shard_in("path")
+    else:
+        listing, shard_date = read_table(spark, data_dir, table), "shard_date"
+    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    holders = listing.selectExpr(shard_date, f"{file} AS file").where("shard_date != ''").distinct()
+    return dict(holders.groupBy("shard_date").agg(F.hex(F.bit_xor("file"))).collect())
 
 
 def read_daily_exports(
@@ -104,17 +115,16 @@ def read_daily_exports(
         if shards is None or shard in shards:
             paths[file_format or "parquet"].append(f"{folder}/{name}")
 
-    shard_date = f"regexp_extract(_metadata.file_path, r'.*/{_DAILY_EXPORT}(/|$)') AS shard_date"
     events = spark.createDataFrame([], EVENT_SCHEMA).limit(0)
     for file_format, chosen in paths.items():
         days = spark.read.load(chosen, file_format, PAYLOAD_SCHEMA, mode="FAILFAST")
-        events = events.union(days.selectExpr("*", shard_date))
+        events = events.union(days.selectExpr("*", _shard_in("_metadata.file_path")))
     return events
 
 
 def read_events(spark: SparkSession, data_dir: str, shards: ShardRange | None = None) -> DataFrame:
     """The event log, or a range of its shards: from ``web_events``, or else from daily exports."""
-    if not files.exists(spark, table_path(data_dir, "web_events")):
+    if _has_daily_exports(spark, data_dir):
         return read_daily_exports(spark, data_dir, shards)
     events = read_table(spark, data_dir, "web_events")
     return shards.select(events) if shards else events

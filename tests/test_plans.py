@@ -1,53 +1,77 @@
 """Jobs that keep tables current must survive being stopped and being run again."""
 
-import logging
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 from readtrail.plans.daily_run import Journal, daily_reporting_run
+from readtrail.plans.landing import LandingZone
 from readtrail.plans.profiles import ProfileStore, merge_user_profiles
 from readtrail.plans.publishing import Publication, publish_dashboard, publish_reports
 from readtrail.plans.refresh import StoredDailyReport
 from readtrail.reports.content import content_performance
+from readtrail.sources.shards import EventStore
 from readtrail.sources.tables import read_events
 from tests.support.compare import assert_same_rows, defined_result, rows_of
-from tests.support.failures import stopped_before_marking
-from tests.support.tables import as_json, event, export_lines, write_rows
+from tests.support.failures import stopped_after, stopped_before_marking
+from tests.support.tables import as_json, event, export_lines, reexport, write_rows
 
 
 def test_daily_run_resumes_after_a_stop_in_every_step(spark, messy_site, tmp_path):
-    for step in ("web_events", "reexported_events", "export_lines", "publish_reports"):
-        with stopped_before_marking(f"{step}/00000001-finished"):
+    steps = [
+        (EventStore, "land"),
+        (EventStore, "apply_reexports"),
+        (LandingZone, "ingest"),
+        (Publication, "publish"),
+    ]
+    for step in steps:
+        with stopped_after(*step):
             daily_reporting_run(spark, messy_site, str(tmp_path))
     figures = daily_reporting_run(spark, messy_site, str(tmp_path))
     assert_same_rows(figures, defined_result(messy_site, "daily_reporting_run"))
 
 
-def test_daily_run_lands_new_lines_without_copying_history(spark, site, tmp_path, caplog):
-    data_dir = site([event(day="20210101"), event(day="20210102")])
-    daily_reporting_run(spark, data_dir, str(tmp_path), days=2)
-    lines = export_lines([as_json(event(day="20210103"))], "20210103")
-    write_rows(Path(data_dir) / "export_lines.parquet", "export_lines", lines)
-
-    with caplog.at_level(logging.INFO, "readtrail"):
-        daily_reporting_run(spark, data_dir, str(tmp_path), days=2)
-    assert "land_web_events is up to date" in caplog.messages
-    assert [row.date.day for row in spark.table("v_sessions_daily").collect()] == [2, 3]
+def test_daily_run_lands_only_the_days_that_changed(spark, tmp_path):
+    data_dir, output_dir = tmp_path / "data", tmp_path / "output"
 
+    def export(day: str, sessions: int) -> None:
+        events = [event(session=number, day=day) for number in range(sessions)]
+        write_rows(data_dir / f"events_{day}" / "part.parquet", "web_events", events)
 
-def test_journal_reruns_a_step_whose_input_changed_and_all_after_it(spark, tmp_path):
-    def steps_run(**inputs: str) -> str:
-        journal, ran = Journal(spark, str(tmp_path)), []
-        for step, version in inputs.items():
-            journal.run(step, version, lambda step=step: ran.append(step))
-        return "".join(ran)
+    def run(reexports: list[dict]) -> list[int]:
+        write_rows(data_dir / "reexported_events.parquet", "reexported_events", reexports)
+        figures = daily_reporting_run(spark, str(data_dir), str(output_dir), days=3)
+        daily = figures.where("report = 'sessions_daily' AND metric = 'sessions'").orderBy("item")
+        return [row.metric_value for row in daily.collect()]
 
-    assert steps_run(a="1", b="1", c="1") == "abc"
-    assert steps_run(a="1", b="1", c="1") == ""
-    assert steps_run(a="1", b="2", c="1") == "bc"
-    assert steps_run(a="1", b="1", c="1") == "bc"
+    lines = export_lines([as_json(event(day="20210103"))], "20210103")
+    write_rows(data_dir / "export_lines.parquet", "export_lines", lines)
+    export("20210101", 5)
+    export("20210102", 5)
+    assert run(reexport([event(day="20210102")])) == [5, 1, 1]
+    first_day = set(output_dir.glob("*/shard_date=20210101/*"))
+
+    # Neither the re-export, though no longer on offer, nor the lines give way to plain exports.
+    for day in ("20210102", "20210103", "20210104"):
+        export(day, 7)
+    assert run([]) == [1, 1, 7]
+    assert first_day and first_day == set(output_dir.glob("*/shard_date=20210101/*"))
+    assert spark.table("v_sessions_daily").count() == 3
+
+
+def test_journal_offers_what_is_new_changed_or_unfinished(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+
+    def due(**versions: str) -> str:
+        offered = []
+        journal.run("step", versions, offered.extend)
+        return "".join(offered)
+
+    assert due(a="1", b="1") == "ab"
+    assert due(a="1", b="1") == ""
+    assert due(a="1", b="2", c="1") == "bc"
+    with pytest.raises(ZeroDivisionError):
+        journal.run("step", {"a": "2"}, lambda _: 1 / 0)
+    assert due(a="1", b="2", c="1") == "a"
 
 
 def test_publishing_replaces_reports_and_keeps_the_schema_of_empty_ones(
