@@ -3,6 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +35,15 @@ def classify(examples: DataFrame, label: str, texts: DataFrame) -> DataFrame:
     """Add to ``texts`` the ``predicted`` value of the examples' column ``label``, by naive Bayes.
 
     Both need a column ``words``. The examples are read several times, so pass stored ones. The
-    prediction is null only if there is no example. ``informed`` is false where it is a mere guess,
-    because the text has no word that an example has.
+    prediction is null only if there is no example. Its ``confidence`` is its probability, or 0 for
+    a text that has no word in common with any example.
     """
     has_words, commonest = examples.selectExpr(
         "any(array_size(words) > 0)", f"mode({label}, true)"
     ).first()
     if not has_words:
         guess = F.lit(commonest).cast("string")
-        return texts.select("*", *named(predicted=guess, informed="false"))
+        return texts.select("*", *named(predicted=guess, confidence="0D"))
     numbering = StringIndexer(inputCol=label, outputCol="label").fit(examples)
     stages = [
         CountVectorizer(inputCol="words", outputCol="features", binary=True),
@@ -51,4 +52,5 @@ def classify(examples: DataFrame, label: str, texts: DataFrame) -> DataFrame:
     ]
     model = Pipeline(stages=stages).fit(numbering.transform(examples))
     informed = F.array_contains(F.unwrap_udt("features")["values"], 1.0)
-    return model.transform(texts).select(*texts.columns, "predicted", informed.alias("informed"))
+    confidence = F.when(informed, F.array_max(vector_to_array("probability"))).otherwise(0)
+    return model.transform(texts).select(*texts.columns, "predicted", *named(confidence=confidence))

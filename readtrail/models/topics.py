@@ -2,23 +2,23 @@
 
 No list of themes is given. Every title is filed under its most widespread word, and the words that
 gather enough titles become themes. A classifier learns each theme's wider vocabulary from those
-titles, and then places every page and every site search, even one that never names its theme.
+titles, and then places other titles and site searches, even ones that never name their theme.
+Searches that it cannot place with confidence form themes of their own, under their most sought
+word: these are subjects that readers ask for and the site has no section on.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readtrail.events.fields import flatten, only
-from readtrail.functions.expressions import named, quote, sums
+from readtrail.functions.expressions import first_match, named, sums
 from readtrail.models.text import classify, page_titles, words
 from readtrail.sources.tables import read_events
 from readtrail.sources.workspace import materialise
 from readtrail.vocabulary import SITE_SEARCH
 
-# Where texts go that share no telling word with any theme.
 NO_THEME = "(no theme)"
 
-_FIGURES = ("titles", "page_views", "searches")
 _EXAMPLES_SHOWN = 5
 
 
@@ -37,73 +37,106 @@ def _texts(events: DataFrame) -> DataFrame:
     return texts.groupBy("words").agg(*named(titles="max(titles)"), *sums("page_views", "searches"))
 
 
-def _with_leading_word(texts: DataFrame, max_titles: float) -> DataFrame:
-    """Add the word of each text that most titles use, but not more than ``max_titles`` of them."""
-    uses = texts.selectExpr("*", "explode(array_distinct(words)) AS word")
-    spread = uses.where("titles > 0").groupBy("word").agg(*named(spread="count(*)"))
+def _by_word(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("*", "explode(array_distinct(words)) AS word")
+
+
+def _with_key_words(texts: DataFrame, max_titles: float, min_searches: float) -> DataFrame:
+    """Add each text's ``leading`` word by titles, its most ``sought`` one, and its ``rarest``.
+
+    Words in more than ``max_titles`` titles are neither of the first two. The rarest is null if the
+    text has a word that no title has.
+    """
+    usage = named(spread="sum(titles)", demand="sum(searches)")
+
+    def word_with_most(count: str, at_least: float) -> str:
+        eligible = f"spread <= {max_titles} AND {count} >= {at_least}"
+        return f"min(IF({eligible}, struct(-{count}, word), NULL)).word"
+
     return (
-        uses.join(materialise(spread.where(f"spread <= {max_titles}")), "word", "left")
+        _by_word(texts)
+        .join(materialise(_by_word(texts).groupBy("word").agg(*usage)), "word")
         .groupBy(*texts.columns)
-        .agg(*named(leading="min(IF(spread IS NULL, NULL, struct(-spread, word))).word"))
+        .agg(
+            *named(
+                leading=word_with_most("spread", 1),
+                sought=word_with_most("demand", min_searches),
+                rarest="IF(min(spread) > 0, min(struct(spread, word)).word, NULL)",
+            )
+        )
+    )
+
+
+def _with_theme(texts: DataFrame, min_titles: float) -> DataFrame:
+    led_titles = texts.where("titles > 0 AND leading IS NOT NULL")
+    gathering = led_titles.groupBy("leading").count().where(f"count >= {min_titles}")
+    names_theme = F.col("leading").isin([row.leading for row in gathering.collect()])
+    places = [
+        (names_theme, F.col("leading")),
+        (F.col("confidence") > 0.5, F.col("predicted")),
+        (F.col("searches") > 0, F.col("sought")),
+    ]
+    classified = classify(led_titles.where(names_theme), "leading", texts)
+    return classified.select(*texts.columns, first_match(places, NO_THEME).alias("theme"))
+
+
+def _with_unanswered(texts: DataFrame) -> DataFrame:
+    """Add the searches for each text if no title has all its words.
+
+    Any such title has the text's rarest word, so only those that do are compared with it.
+    """
+    phrases = texts.where("searches > 0 AND array_size(words) > 1")
+    postings = _by_word(texts.where("titles > 0")).selectExpr("word", "words AS title")
+    answers = F.expr("word = rarest AND array_size(array_except(words, title)) = 0")
+    answered = phrases.join(postings, answers, "left_semi").selectExpr("words", "true AS found")
+    is_answered = "found OR (array_size(words) = 1 AND rarest IS NOT NULL)"
+    return texts.join(answered, "words", "left").selectExpr(
+        *texts.columns, f"IF({is_answered}, 0, searches) AS unanswered_searches"
     )
 
 
-def _examples(placed: DataFrame) -> DataFrame:
-    """Each theme's most frequent searches, and the words most frequent in and special to it."""
-    title_words = placed.selectExpr("theme", "true", "explode(array_distinct(words))", "titles")
-    searches = placed.selectExpr("theme", "false", "array_join(words, ' ')", "searches")
-    by_use = Window.partitionBy("theme", "in_title").orderBy(F.desc("weight"), "text")
-    listed = "array_join(sort_array(collect_list(IF({}, struct(place, text), NULL))).text, ', ')"
+def _examples(uses: DataFrame, name: str) -> DataFrame:
+    """List the texts that are most frequent in a theme and most special to it.
+
+    The input has a theme, a text and a count in each row.
+    """
+    by_weight = Window.partitionBy("theme").orderBy(F.desc("weight"), "text")
+    listed = "array_join(sort_array(collect_list(struct(place, text))).text, ', ')"
     return (
-        title_words.union(searches)
-        .toDF("theme", "in_title", "text", "uses")
+        uses.toDF("theme", "text", "uses")
         .where("uses > 0")
-        .groupBy("theme", "in_title", "text")
+        .groupBy("theme", "text")
         .agg(*sums("uses"))
-        .selectExpr("*", "pow(uses, 2) / sum(uses) OVER (PARTITION BY in_title, text) AS weight")
-        .withColumn("place", F.row_number().over(by_use))
+        .selectExpr("*", "pow(uses, 2) / sum(uses) OVER (PARTITION BY text) AS weight")
+        .withColumn("place", F.row_number().over(by_weight))
         .where(f"place <= {_EXAMPLES_SHOWN}")
         .groupBy("theme")
-        .agg(*named(top_words=listed.format("in_title"), top_searches=listed.format("!in_title")))
+        .agg(F.expr(listed).alias(name))
     )
 
 
 def discover_content_topics(
     spark: SparkSession, data_dir: str, min_share: float = 0.01, max_share: float = 0.25
 ) -> DataFrame:
-    """The subject themes in titles and site searches, those with most unmet demand first.
+    """The subject themes in titles and site searches, and where their demand lacks content.
 
-    A theme gathers at least ``min_share`` of the titles, which bounds their number, and a word in
-    more than ``max_share`` of them is too common to name one. ``demand_ratio`` is a theme's share
-    of searches over its share of titles; ``unmet_searches`` are those above an even ratio.
+    A search is unanswered if no title has all its words. Many of those, or many views per title,
+    show a gap. A theme's word is in at least ``min_share`` of the titles or of the searches, which
+    keeps themes few. A word in more than ``max_share`` of the titles is too common to name one.
     """
     texts = materialise(_texts(read_events(spark, data_dir)))
-    titles = texts.where("titles > 0").count()
-    led = materialise(_with_leading_word(texts, max(1, max_share * titles)))
-    led_titles = led.where("titles > 0 AND leading IS NOT NULL")
-    themes = led_titles.groupBy("leading").count().where(f"count >= {min_share * titles}")
-    examples = led_titles.where(F.col("leading").isin([row.leading for row in themes.collect()]))
-
-    theme = f"IF(informed AND leading IS NOT NULL, predicted, {quote(NO_THEME)}) AS theme"
-    placed = materialise(classify(examples, "leading", led).selectExpr(theme, *texts.columns))
-    shares = (
-        placed.groupBy("theme")
-        .agg(*sums(*_FIGURES))
-        .selectExpr(
-            "*",
-            "try_divide(titles, sum(titles) OVER ()) AS supply",
-            "sum(searches) OVER () AS all_searches",
-        )
-    )
+    titles, searches = texts.agg(*sums("titles", "searches")).fillna(0).first()
+    keyed = materialise(_with_key_words(texts, max(1, max_share * titles), min_share * searches))
+    placed = _with_theme(materialise(_with_unanswered(keyed)), min_titles=min_share * titles)
+
+    figures = ("titles", "page_views", "searches", "unanswered_searches")
+    title_words = _by_word(placed).select("theme", "word", "titles")
+    unanswered = placed.selectExpr("theme", "array_join(words, ' ')", "unanswered_searches")
     return (
-        shares.join(_examples(placed), "theme")
-        .selectExpr(
-            "theme",
-            "top_words",
-            "top_searches",
-            *_FIGURES,
-            "try_divide(searches, all_searches * supply) AS demand_ratio",
-            "greatest(searches - all_searches * coalesce(supply, 0), 0) AS unmet_searches",
-        )
-        .orderBy(F.desc("unmet_searches"), "theme")
+        placed.groupBy("theme")
+        .agg(*sums(*figures))
+        .selectExpr("*", "try_divide(page_views, titles) AS views_per_title")
+        .join(_examples(title_words, "top_words"), "theme", "left")
+        .join(_examples(unanswered, "top_unanswered"), "theme", "left")
+        .orderBy(F.desc("unanswered_searches"), F.desc("views_per_title"), "theme")
     )

@@ -195,23 +195,34 @@ def test_classifier_copes_with_fewer_than_two_categories(spark, site, category):
     assert ("/b", "y", None, category) in rows_of(page_category_classifier(spark, data_dir))
 
 
-def test_topics_show_the_theme_that_is_sought_but_scarce(spark, site):
-    random = Random(6)
-    themes = {"heart": (30, "valve pulse"), "lung": (30, "asthma cough"), "skin": (6, "rash mole")}
+def test_topics_show_the_theme_that_is_sought_in_vain(spark, site):
+    themes = {"heart": ("valve", "pulse"), "lung": ("asthma", "cough"), "skin": ("rash", "mole")}
     pages = [
-        titled(f"/{theme}/{n}", f"The {theme.title()}: {random.choice(terms.split())} {theme}{n}")
-        for theme, (count, terms) in themes.items()
-        for n in range(count)
+        titled(f"/{theme}/{n}", f"The {theme.title()}: {terms[n % 2]} {theme}{n}")
+        for theme, terms in themes.items()
+        for n in range(20)
     ]
-    terms = ["RASH "] * 20 + ["cough"] * 5 + ["the pulse"] * 4 + ["the kidney"] * 3
-    searches = [event("site_search", params=[entry("search_term", term)]) for term in terms]
-    topics = discover_content_topics(spark, site(pages + searches), max_share=0.5).collect()
-    assert [(row.theme, row.titles, row.searches, row.top_searches) for row in topics] == [
-        ("skin", 6, 20, "rash"),
-        (NO_THEME, 0, 3, "the kidney"),
-        ("heart", 30, 4, "the pulse"),
-        ("lung", 30, 5, "cough"),
+    terms = {"Mole RASH ": 20, "rash": 9, "lung cough": 5, "the pulse": 4, "the kidney": 3, "?": 1}
+    searches = [
+        event("site_search", params=[entry("search_term", term)])
+        for term in Counter(terms).elements()
     ]
+    topics = discover_content_topics(spark, site(pages + searches), max_share=0.5)
+    assert rows_of(topics.drop("page_views", "views_per_title", "top_words")) == [
+        ("skin", 20, 29, 20, "mole rash"),
+        ("kidney", 0, 3, 3, "the kidney"),
+        ("heart", 20, 4, 0, None),
+        ("lung", 20, 5, 0, None),
+    ]
+
+
+def test_topics_recover_the_subjects_that_titles_begin_with(spark, large_sample):
+    statement = """
+        SELECT DISTINCT lower(split_part(page_title, ':', 1)) FROM event_rows
+        WHERE contains(page_title, ':')
+    """
+    themes = discover_content_topics(spark, large_sample).where("titles > 0").select("theme")
+    assert_same_rows(themes, [*rows_of(run_sql(large_sample, statement, "event_rows")), [NO_THEME]])
 
 
 def test_lift_separates_persuasion_and_extra_visits_from_selection(spark, site):
