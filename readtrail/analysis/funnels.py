@@ -72,11 +72,11 @@ def funnel_by_segment(
         .groupBy("dimension", "segment", "reached")
         .agg(*measures("users", "sessions"))
     )
-    at_stage = "sum(IF(reached = stage_order, {}, 0))".format
+    counts = {name: f"sum(IF(reached = stage_order, {name}, 0))" for name in ("users", "sessions")}
     every_stage = (
         reach.selectExpr("*", f"explode(sequence(1L, {len(LEARNING_FUNNEL)})) AS stage_order")
         .groupBy("dimension", "segment", "stage_order")
-        .agg(*named(users=at_stage("users"), sessions=at_stage("sessions")))
+        .agg(*named(**counts))
     )
     return with_funnel_rates(every_stage, "dimension", "segment")
 

@@ -68,14 +68,10 @@ def _lead_up(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
         CASE WHEN {IS_COMPLETION} THEN event_timestamp = completed_us
              ELSE coalesce(event_timestamp <= started_us, true) END
     """
-    time_of = "{}(IF({}, event_timestamp, NULL))".format
+    started = F.expr(f"min(IF({IS_MODULE_START}, event_timestamp, NULL))").over(whole)
+    completed = F.expr(f"max(IF({IS_COMPLETION}, event_timestamp, NULL))").over(whole)
     return (
-        steps.withColumns(
-            {
-                "started_us": F.expr(time_of("min", IS_MODULE_START)).over(whole),
-                "completed_us": F.expr(time_of("max", IS_COMPLETION)).over(whole),
-            }
-        )
+        steps.withColumns({"started_us": started, "completed_us": completed})
         .where(matters)
         .withColumn("following", F.lag("page").over(backwards))
         .where("coalesce(page != following, true)")

@@ -65,7 +65,10 @@ def apply_channel_rules(origins: DataFrame, rules: DataFrame) -> DataFrame:
 
     A rule's null field matches anything, so only four patterns can match an origin.
     """
-    pattern = "to_json(array(string({}), string({})))".format
+
+    def pattern(source: str, medium: str) -> str:
+        return f"to_json(array(string({source}), string({medium})))"
+
     probes = starmap(pattern, product(("source", "NULL"), ("medium", "NULL")))
     patterns = rules.selectExpr(
         f"{pattern('match_source', 'match_medium')} AS pattern",

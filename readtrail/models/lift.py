@@ -110,16 +110,15 @@ def _extra_shares(cells: DataFrame) -> DataFrame:
 
 def _matched(cells: DataFrame) -> DataFrame:
     """Per campaign and stratum, the users it reached beside what unprompted ones went on to do."""
-    mean = "sum({}) / sum(users)".format
     controls = (
         cells.where("prompt IS NULL")
         .groupBy(*_STRATUM)
-        .agg(
-            *named(
-                rate=mean("completions"),
-                same_day_rate=mean("same_day"),
-                rate_variance=f"({mean('squares')} - pow({mean('completions')}, 2)) / sum(users)",
-            )
+        .agg(*sums("users", "completions", "squares", "same_day"))
+        .selectExpr(
+            *_STRATUM,
+            "completions / users AS rate",
+            "same_day / users AS same_day_rate",
+            "(squares / users - pow(completions / users, 2)) / users AS rate_variance",
         )
     )
     reached = (

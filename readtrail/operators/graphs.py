@@ -12,11 +12,14 @@ from readtrail.functions.expressions import named
 from readtrail.operators.lanes import LANE, hash_lane, with_group_totals, with_lane
 from readtrail.sources.workspace import materialise
 
-# Searches that last longer than this are following long chains, and start to take shortcuts.
-_PLAIN_SEARCH_PASSES = 8
+# A search that lasts this many passes is following long chains, and looks for shortcuts afresh.
+_SHORTCUT_PASSES = (8, 32, 128, 512)
 
 # Shortcuts lead only through nodes with at most this many ways through, which bounds their number.
-_WAYS_THROUGH_A_CHAIN = 4
+_WAYS_THROUGH_A_CHAIN = 16
+
+# Around a cycle, shortcuts would double for ever.
+_LONGEST_SHORTCUT = 2**24
 
 _RANK_STEPS_PER_PASS = 8
 LINKS_PER_LANE = 1_000_000
@@ -25,12 +28,8 @@ LINKS_PER_LANE = 1_000_000
 def _group_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one within two hops that comes first in a shuffled order of the nodes."""
     links = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
-    ticket = f"struct(xxhash64({{0}}, {seed}) AS draw, {{0}} AS holder)".format
-    nearby = materialise(
-        links.groupBy("node").agg(
-            *named(ticket=f"min(least({ticket('node')}, {ticket('neighbour')}))")
-        )
-    )
+    own, other = (f"struct(xxhash64({id_}, {seed}), {id_} AS holder)" for id_ in links.columns)
+    nearby = materialise(links.groupBy("node").agg(*named(ticket=f"min(least({own}, {other}))")))
     heard = links.join(nearby, "node").selectExpr("neighbour AS node", "ticket").union(nearby)
     return materialise(heard.groupBy("node").agg(*named(component="min(ticket).holder")))
 
@@ -75,7 +74,7 @@ def _doubled(jumps: DataFrame, settled: DataFrame) -> DataFrame:
         jumps.withColumnRenamed("target", "middle")
         .join(materialise(chain_nodes), "middle", "left_semi")
         .join(jumps.selectExpr("source AS middle", "target"), "middle")
-        .where("source != target")
+        .where(f"source != target AND hops < {_LONGEST_SHORTCUT}")
         .selectExpr("source", "target", "2 * hops AS hops")
         .distinct()
     )
@@ -88,7 +87,8 @@ def hop_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
     node, so deep searches add shortcuts of doubling length. A shortcut is a real path, and a depth
     is lowered whenever a shorter one turns up, so the result is exact with or without them.
     """
-    jumps = longest = edges.selectExpr("source", "target", "1L AS hops")
+    single_hops = edges.selectExpr("source", "target", "1L AS hops")
+    jumps, longest = single_hops, None
     reached = materialise(roots.selectExpr("node", "0L AS depth", "true AS improved"))
     for passes in count(1):
         offers = (
@@ -104,10 +104,12 @@ def hop_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
         )
         if reached.where("improved").isEmpty():
             return reached.drop("improved")
-        if passes >= _PLAIN_SEARCH_PASSES:
+        if longest is None and passes in _SHORTCUT_PASSES:
+            longest = single_hops
+        if longest is not None:
             longest = materialise(_doubled(longest, reached.where(f"depth <= {passes}")))
             if longest.isEmpty():
-                longest = jumps.where("hops = 1")
+                longest = None
             else:
                 jumps = jumps.union(longest)
 

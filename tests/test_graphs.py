@@ -1,7 +1,7 @@
 """Graph algorithms, and the jobs built on them, against brute force."""
 
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import pytest
@@ -58,6 +58,9 @@ def test_depths_stay_exact_when_shortcuts_shorten_long_chains(spark, stored_step
     one_way = ["root", *(f"a{n}" for n in range(300))]
     two_way = ["root", *(f"b{n}" for n in range(120))]
     edges = [*pairwise(one_way), *pairwise(two_way), *pairwise(reversed(two_way))]
+    layers = [["root"], *([f"c{n}{side}" for side in "xyz"] for n in range(100))]
+    edges += [edge for layer, following in pairwise(layers) for edge in product(layer, following)]
+    edges += [("loop0", "loop1"), ("loop1", "loop2"), ("loop2", "loop0")]
     edges += [("b40", "a70"), ("a200", "root"), ("unreachable", "a5")]
     roots = frame(spark, [("root",)], "node string")
     found = graphs.hop_distances(frame(spark, edges, EDGES), roots)
