@@ -4,6 +4,8 @@ A crawler's visit can hold every page of the site. But a pair that shares at lea
 share one that is not among the T - 1 largest of either item, namely its smallest. So each item sets
 its largest baskets aside, candidates come from the rest, and the baskets set aside are only probed
 for those candidates. This is the prefix filter of set-similarity joins, and it loses no pair.
+
+Before that, items in fewer than T baskets are dropped, and equal baskets become one with a weight.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,13 +18,31 @@ from readtrail.sources.workspace import materialise
 BLOCK_SIZE = 64
 
 
+def _distinct_baskets(memberships: DataFrame) -> DataFrame:
+    """One ``basket`` for each set of several items, with its ``size`` and ``weight`` in copies.
+
+    Sets are told apart by 128 bits of hash that do not depend on order, so none is ever gathered.
+    """
+    signature = named(size="count(*)", x="bit_xor(xxhash64(1, id))", y="bit_xor(xxhash64(2, id))")
+    return (
+        memberships.groupBy("basket")
+        .agg(*signature)
+        .where("size > 1")
+        .groupBy("size", "x", "y")
+        .agg(*named(basket="min(basket)", weight="count(*)"))
+        .drop("x", "y")
+    )
+
+
 def _largest_baskets(members: DataFrame, per_item: int, block_size: int) -> DataFrame:
     by_size = Window.partitionBy("id").orderBy(F.desc("size"), "basket")
     return (
-        members.where(f"size > {block_size}")
+        members.where(f"size > {block_size} AND weight <= {per_item}")
         .withColumn("place", F.row_number().over(by_size))
         .where(f"place <= {per_item}")
-        .select("id", "basket")
+        .withColumn("baskets_so_far", F.sum("weight").over(by_size))
+        .where(f"baskets_so_far <= {per_item}")
+        .select("id", "basket", "weight")
     )
 
 
@@ -30,31 +50,31 @@ def _candidates(members: DataFrame, block_size: int) -> DataFrame:
     """How many baskets each pair shares. A join key covers two blocks of a basket, never more."""
     blocks = f"ceil(size / {block_size})"
     own, every = f"pmod(xxhash64(id), {blocks})", f"explode(sequence(0, {blocks} - 1))"
-    one = members.selectExpr("basket", "id AS a", f"{own} AS block_a", f"{every} AS block_b")
+    one = members.selectExpr("*", "id AS a", f"{own} AS block_a", f"{every} AS block_b")
     other = members.selectExpr("basket", "id AS b", f"{every} AS block_a", f"{own} AS block_b")
     return (
         one.join(other.hint("merge"), ["basket", "block_a", "block_b"])
         .where("a < b")
         .groupBy("a", "b")
-        .agg(*named(shared="count(*)"))
+        .agg(*named(shared="sum(weight)"))
     )
 
 
 def _verified(candidates: DataFrame, aside: DataFrame, large: DataFrame, least: int) -> DataFrame:
     """Add to each hopeful candidate's count the baskets set aside that hold both of its items."""
-    lists = materialise(aside.groupBy("id").agg(F.collect_list("basket")))
+    lists = materialise(aside.groupBy("id").agg(F.collect_list("basket"), F.sum("weight")))
     probes = (
-        candidates.join(lists.toDF("a", "of_a"), "a", "left")
-        .join(lists.toDF("b", "of_b"), "b", "left")
+        candidates.join(lists.toDF("a", "of_a", "aside_a"), "a", "left")
+        .join(lists.toDF("b", "of_b", "aside_b"), "b", "left")
+        .where(f"shared + ifnull(aside_a, 0) + ifnull(aside_b, 0) >= {least}")
         .selectExpr("*", "array_union(ifnull(of_a, array()), ifnull(of_b, array())) AS open")
-        .where(f"shared + array_size(open) >= {least}")
         .selectExpr("*", "explode_outer(open) AS basket")
         .selectExpr("a", "b", "shared", "basket", "IF(array_contains(of_a, basket), b, a) AS id")
     )
     return (
         probes.join(large, ["basket", "id"], "left")
         .groupBy("a", "b")
-        .agg(*named(baskets_both="max(shared) + count(size)"))
+        .agg(*named(baskets_both="max(shared) + coalesce(sum(weight), 0)"))
         .where(f"baskets_both >= {least}")
     )
 
@@ -75,8 +95,7 @@ def frequent_pairs(
         .withColumn("id", F.monotonically_increasing_id())
     )
     frequent = memberships.join(items, "item").select("basket", "id")
-    sizes = materialise(frequent.groupBy("basket").agg(*named(size="count(*)")).where("size > 1"))
-    members = materialise(frequent.join(sizes, "basket"))
+    members = materialise(frequent.join(materialise(_distinct_baskets(frequent)), "basket"))
     aside = materialise(_largest_baskets(members, min_baskets - 1, block_size))
     candidates = _candidates(members.join(aside, ["id", "basket"], "left_anti"), block_size)
     pairs = _verified(candidates, aside, members.where(f"size > {block_size}"), min_baskets)

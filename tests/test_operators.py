@@ -164,11 +164,12 @@ def test_lookup_is_broadcast_only_within_its_limit(spark, capsys, limit, join):
     assert_same_rows(joined, [(key, n, "x" if key == "busy" else None) for key, n in rows])
 
 
-@pytest.mark.parametrize("least", [1, 3])
+@pytest.mark.parametrize("least", [1, 3, 5])
 def test_frequent_pairs_are_exact_with_many_large_baskets(spark, least):
     random = Random(5)
     sizes = [1] * 5 + [2, 3, 4] * 25 + [12, 12, 20, 30, 30, 60]
     baskets = [sorted(map(str, random.sample(range(60), size))) for size in sizes]
+    baskets += [baskets[-1], baskets[-3], baskets[-4], baskets[-4], *baskets[:20]]
     rows = [(str(number), item) for number, basket in enumerate(baskets) for item in basket]
     alone = Counter(item for _, item in rows)
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
