@@ -55,6 +55,11 @@ _DERIVED_FIELDS: dict[str, Callable[[], Column]] = {
     "event_time": partial(F.timestamp_micros, "event_timestamp"),
     "page_path": lambda: page_path(field("page_location")),
     "search_term": partial(param, "search_term", "string_value"),
+    # The site's tag sends whole hours in the integer slot and fractions in the float slot.
+    "credit_hours": lambda: F.coalesce(
+        param("credit_hours", "float_value"), param("credit_hours", "int_value")
+    ),
+    "quiz_score": partial(param, "quiz_score", "double_value"),
     "channel_group": partial(channel_group, NESTED_FIELDS["source"], NESTED_FIELDS["medium"]),
     "param_entries": param_entries,
     "fingerprint": fingerprint,

@@ -18,6 +18,10 @@ from readtrail.sources.tables import (
 )
 from readtrail.vocabulary import IS_SESSION_START, PAGE_VIEW
 
+# No person loads this many pages within so many seconds.
+ROBOT_LOADS = 30
+ROBOT_SPAN_SECONDS = 60
+
 
 def shard_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily shard: repeated and late rows, and events that the reports silently drop.
@@ -113,11 +117,9 @@ def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_shards(stored, delivered_rows(reexports, latest))
 
 
-def suspected_robots(
-    spark: SparkSession, data_dir: str, span_seconds: int = 60, robot_loads: int = 30
-) -> DataFrame:
-    """Each cookie's busiest minute of page loads, flagged if no person could read that fast."""
-    views = only(read_events(spark, data_dir), PAGE_VIEW)
+def busiest_spans(events: DataFrame, span_seconds: int, robot_loads: int) -> DataFrame:
+    """``suspected_robots`` for any DataFrame of events."""
+    views = only(events, PAGE_VIEW)
     loads = flatten(views, having=["user_pseudo_id", "event_timestamp"]).distinct()
     return (
         with_trailing_count(loads, ["user_pseudo_id"], span_seconds * SECOND_US)
@@ -131,3 +133,13 @@ def suspected_robots(
             )
         )
     )
+
+
+def suspected_robots(
+    spark: SparkSession,
+    data_dir: str,
+    span_seconds: int = ROBOT_SPAN_SECONDS,
+    robot_loads: int = ROBOT_LOADS,
+) -> DataFrame:
+    """Each cookie's busiest minute of page loads, flagged if no person could read that fast."""
+    return busiest_spans(read_events(spark, data_dir), span_seconds, robot_loads)

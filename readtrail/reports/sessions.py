@@ -1,5 +1,7 @@
 """The daily report of sessions, engagement and conversions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from readtrail.events.fields import flatten
@@ -37,19 +39,22 @@ def total_session_days(events: DataFrame, *by: str) -> DataFrame:
     return add_up_session_days(session_day_parts(events, *by), *by)
 
 
-def summarise_days(session_days: DataFrame, engaged_ms: int = ENGAGED_MS) -> DataFrame:
-    """The report's rows, unordered, from the output of ``total_session_days``."""
+def summarise_days(
+    session_days: DataFrame, engaged_ms: int = ENGAGED_MS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The report's rows, unordered and split ``by`` any further columns, from those totals."""
     # Reducing to one row per id first turns both distinct counts into plain ones.
-    ids = session_days.groupBy("date", "session_id").agg(
+    ids = session_days.groupBy("date", *by, "session_id").agg(
         *named(longest_ms="max(engagement_ms)", timed="count(engagement_ms)"),
         *sums("engagement_ms", *CONVERSIONS),
     )
-    days = ids.groupBy("date").agg(
+    days = ids.groupBy("date", *by).agg(
         *named(sessions="count(*)", engaged_sessions=f"count_if(longest_ms > {engaged_ms})"),
         *sums("timed", "engagement_ms", *CONVERSIONS),
     )
     return days.select(
         "date",
+        *by,
         "sessions",
         "engaged_sessions",
         percent("engaged_sessions", "sessions").alias("engagement_rate_pct"),
