@@ -7,13 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readtrail.plans.landing import LandingZone
+from readtrail.plans.landing import LandingZone, landing_folder
 from readtrail.plans.publishing import Publication
 from readtrail.reports.suite import DEFAULT_DAYS, all_reports, as_figures, create_views
 from readtrail.sources import files
 from readtrail.sources.shards import newest_exports
 from readtrail.sources.tables import ShardRange, in_shards, read_events, read_table, shard_versions
-from readtrail.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +79,7 @@ def daily_reporting_run(
     Returns every published figure. Run again on the same ``output_dir``, it lands only the shards
     that were left unfinished or whose files have changed, so a new day costs one day of copying.
     """
-    folder = output_folder(spark, output_dir, "daily")
+    folder = landing_folder(spark, data_dir, output_dir)
     zone, journal = LandingZone(spark, folder), Journal(spark, f"{folder}/journal")
     versions = _land_deliveries(spark, data_dir, zone, journal)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readtrail.events.fields import flatten
 from readtrail.events.measures import measures
 from readtrail.functions.expressions import named, sums
+from readtrail.sources import files
 from readtrail.sources.export_lines import ACCEPTED, accepted_events, check_lines, rejected_lines
 from readtrail.sources.schema import QUARANTINE_SCHEMA
 from readtrail.sources.shards import EventStore
@@ -38,6 +39,13 @@ class LandingZone:
         return days
 
 
+def landing_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """Where a job that copies the export stores it, which must not be on top of the export."""
+    if output_dir and files.full_name(spark, output_dir) == files.full_name(spark, data_dir):
+        raise ValueError("output_dir must differ from data_dir, or the store replaces its input")
+    return output_folder(spark, output_dir, "landing")
+
+
 def land_daily_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -45,7 +53,7 @@ def land_daily_shards(
 
     The newest day may have been filling up meanwhile, so it is landed once more at the end.
     """
-    store = LandingZone(spark, output_folder(spark, output_dir, "landing")).store
+    store = LandingZone(spark, landing_folder(spark, data_dir, output_dir)).store
     store.land(read_events(spark, data_dir))
     if shards := store.shards():
         store.land(read_events(spark, data_dir, ShardRange(shards[-1], shards[-1])))
@@ -60,7 +68,7 @@ def replace_reexported_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the export, let each day's latest re-export replace that day, and compare the shards."""
-    store = LandingZone(spark, output_folder(spark, output_dir, "landing")).store
+    store = LandingZone(spark, landing_folder(spark, data_dir, output_dir)).store
     events = read_events(spark, data_dir)
     store.land(events)
     store.apply_reexports(read_table(spark, data_dir, "reexported_events"))

@@ -82,6 +82,20 @@ def test_only_eight_digits_of_a_real_day_are_a_date(spark):
     assert_maps(spark, parse_day("text"), cases, "text string")
 
 
+def test_every_month_and_day_number_is_judged_like_the_calendar_does(spark):
+    def real_day(text: str) -> date | None:
+        try:
+            return date.fromisoformat(text)
+        except ValueError:
+            return None
+
+    years = (0, 1, 999, 1582, 1900, 2000, 2021, 9999)
+    texts = [f"{year:04}{number:04}" for year in years for number in range(1400)]
+    texts += ["99999999", "-2021010", "2147483647", "-2147483648", "2021.101", " 2021011"]
+    days = evaluate(spark, parse_day("text"), zip(texts), "text string")
+    assert days == [real_day(text) for text in texts]
+
+
 def test_weeks_start_on_monday(spark):
     cases = {date(2021, 1, 3): date(2020, 12, 28), date(2021, 1, 4): date(2021, 1, 4)}
     assert_maps(spark, week_start("day"), cases, "day date")

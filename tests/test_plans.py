@@ -58,6 +58,12 @@ def test_daily_run_lands_only_the_days_that_changed(spark, tmp_path):
     assert spark.table("v_sessions_daily").count() == 3
 
 
+def test_daily_run_refuses_to_write_over_its_input(spark, site):
+    data_dir = site([event()])
+    with pytest.raises(ValueError, match="must differ"):
+        daily_reporting_run(spark, data_dir, f"file:{data_dir}/")
+
+
 def test_journal_offers_what_is_new_changed_or_unfinished(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
 

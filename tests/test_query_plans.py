@@ -70,6 +70,12 @@ def test_events_are_aggregated_before_their_first_shuffle(spark, messy_site, pla
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
 
 
+@pytest.mark.parametrize("job", ONE_PASS_JOBS)
+def test_only_comparing_whole_events_reads_every_slot(spark, messy_site, plan_of, job):
+    reads_everything = "double_value" in plan_of(jobs()[job](spark, messy_site))
+    assert reads_everything == (job == "shard_quality_audit")
+
+
 @pytest.mark.parametrize("job", REPORTS)
 def test_reports_read_only_their_shards_and_slots(spark, landed, plan_of, job):
     plan = plan_of(jobs()[job](spark, landed))
