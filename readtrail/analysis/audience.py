@@ -123,6 +123,7 @@ def stitch_identities(events: DataFrame) -> DataFrame:
         .agg(*named(person="coalesce(max(component), node)"))
         .selectExpr("person", "IF(startswith(node, 'c'), substr(node, 2), NULL) AS user_pseudo_id")
     )
+    # A person's logins have no cookie to spread them over lanes, so they are counted up first.
     people = with_group_totals(
         members.groupBy("person", "user_pseudo_id").agg(*named(ids="count(*)")),
         ["person"],

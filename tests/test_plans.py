@@ -1,10 +1,13 @@
 """Jobs that keep tables current must survive being stopped and being run again."""
 
+from shutil import copytree, ignore_patterns
+
 import pyarrow.parquet as pq
 import pytest
 
+from readtrail.catalog import jobs
 from readtrail.plans.daily_run import Journal, daily_reporting_run
-from readtrail.plans.landing import LandingZone
+from readtrail.plans.landing import LandingZone, land_daily_shards
 from readtrail.plans.profiles import ProfileStore, merge_user_profiles
 from readtrail.plans.publishing import Publication, publish_dashboard, publish_reports
 from readtrail.plans.refresh import StoredDailyReport
@@ -58,6 +61,13 @@ def test_daily_run_lands_only_the_days_that_changed(spark, tmp_path):
     assert spark.table("v_sessions_daily").count() == 3
 
 
+@pytest.mark.parametrize("job", ["daily_reporting_run", "stream_deduplicate_events"])
+def test_a_landed_store_serves_as_the_input_of_other_jobs(spark, messy_site, tmp_path, job):
+    copytree(messy_site, tmp_path, ignore=ignore_patterns("web_*"), dirs_exist_ok=True)
+    land_daily_shards(spark, messy_site, str(tmp_path))
+    assert_same_rows(jobs()[job](spark, str(tmp_path)), defined_result(messy_site, job))
+
+
 def test_daily_run_refuses_to_write_over_its_input(spark, site):
     data_dir = site([event()])
     with pytest.raises(ValueError, match="must differ"):

@@ -1,5 +1,6 @@
 """Streams must end at the same result whatever the batches, their order and the failures."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from readtrail.sources.stored import StoredTable
 from readtrail.sources.tables import read_taxonomy
 from readtrail.streaming.base import read_stream
 from readtrail.streaming.ingest import stream_ingest_lines
-from readtrail.streaming.learners import stream_module_outcomes
+from readtrail.streaming.learners import stream_funnel_progress, stream_module_outcomes
 from readtrail.streaming.sessions import stream_inactivity_sessions
 from readtrail.streaming.windows import HourlyContent, stream_active_users
 from tests.support.compare import assert_same_rows, defined_result, rows_of
@@ -30,11 +31,11 @@ class Inbox:
         self._folder = folder / "data"
         self.data_dir, self.output_dir = str(self._folder), str(folder / "output")
 
-    def deliver(self, rows: list[dict], table: str | None = None) -> None:
+    def deliver(self, rows: list[dict], table: str | None = None) -> Path:
         table, self._files = table or self._table, self._files + 1
         hidden = self._folder / f"{table}.parquet" / "_incoming"
         write_rows(hidden, table, rows)
-        hidden.rename(hidden.with_name(f"{self._files}.parquet"))
+        return hidden.rename(hidden.with_name(f"{self._files}.parquet"))
 
 
 def stored_rows(data_dir: str, table: str) -> list[dict]:
@@ -67,6 +68,14 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, messy
     assert_same_rows(stream_ingest_lines(spark, messy_site, str(tmp_path)), first)
 
 
+def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, tmp_path):
+    inbox = Inbox(tmp_path)
+    inbox.deliver([event(user="recent")])
+    stream_funnel_progress(spark, inbox.data_dir, inbox.output_dir)
+    os.utime(inbox.deliver([event(user="restored")]), (1_000_000, 1_000_000))
+    assert stream_funnel_progress(spark, inbox.data_dir, inbox.output_dir).count() == 2
+
+
 def test_a_late_event_joins_sessions_across_stored_weeks(spark, tmp_path):
     inbox = Inbox(tmp_path)
 
