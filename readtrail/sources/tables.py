@@ -87,12 +87,17 @@ def _shard_in(path_column: str) -> str:
 
 
 def shard_versions(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
-    """For each shard of a table, a token that changes when any file with rows of it does."""
+    """For each shard of a table, a token that changes when any file with rows of it does.
+
+    Only the log must exist; any other table that is absent has no shards.
+    """
     if table == "web_events" and _has_daily_exports(spark, data_dir):
         listing = spark.read.load(f"{data_dir}/events_*", "binaryFile", recursiveFileLookup=True)
         shard_date = _shard_in("path")
-    else:
+    elif files.exists(spark, table_path(data_dir, table)):
         listing, shard_date = read_table(spark, data_dir, table), "shard_date"
+    else:
+        return {}
     file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
     holders = listing.selectExpr(shard_date, f"{file} AS file").where("shard_date != ''").distinct()
     return dict(holders.groupBy("shard_date").agg(F.hex(F.bit_xor("file"))).collect())

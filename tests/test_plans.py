@@ -68,6 +68,12 @@ def test_a_landed_store_serves_as_the_input_of_other_jobs(spark, messy_site, tmp
     assert_same_rows(jobs()[job](spark, str(tmp_path)), defined_result(messy_site, job))
 
 
+def test_daily_run_needs_neither_reexports_nor_lines(spark, tmp_path):
+    write_rows(tmp_path / "web_events.parquet", "web_events", [event()])
+    figures = daily_reporting_run(spark, str(tmp_path))
+    assert ("sessions_daily", "2021-01-15", None, "sessions", 1.0) in rows_of(figures)
+
+
 def test_daily_run_refuses_to_write_over_its_input(spark, site):
     data_dir = site([event()])
     with pytest.raises(ValueError, match="must differ"):
