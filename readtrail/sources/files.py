@@ -46,12 +46,16 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file, which appears under its name only once it is whole."""
     folder, _, name = path.rpartition("/")
     file_system, draft = _locate(spark, f"{folder}/_{name}")
     stream = file_system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, _locate(spark, path)[1]):
@@ -74,3 +78,9 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made under a name of its own choosing."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

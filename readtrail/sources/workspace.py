@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,10 @@ from readtrail.sources import files
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -44,6 +49,11 @@ def _scratch_folder(spark: SparkSession, root: str) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A folder in the shared space that is removed when the application ends."""
+    return _scratch_folder(spark, shared_root(spark))
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, into a table in the shared space that lasts as long as the application.
 
@@ -51,9 +61,32 @@ def materialise(rows: DataFrame) -> DataFrame:
     readers from each rescanning the log. The planner also learns the table's true size.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_root(spark))}/{uuid4().hex}"
+    path = f"{scratch_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialise`` returned. Other DataFrames are left alone."""
+    for table in tables:
+        if path := _scratch_paths.pop(table, None):
+            files.remove_own_folder(table.sparkSession, path)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, not at some garbage collection.
+
+    A job of stored steps then needs the disk of its largest step rather than of all together.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
