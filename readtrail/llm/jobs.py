@@ -6,11 +6,20 @@ from readtrail.functions.expressions import named
 from readtrail.llm.bpe import ByteBpe, encode_documents
 from readtrail.llm.corpus import read_corpus_table, read_tokenizer
 from readtrail.llm.language import fit_language_model, identify_languages
+from readtrail.llm.line_dedup import deduplicate_lines
+from readtrail.llm.near_dedup import near_duplicate_classes
+from readtrail.llm.packing import pack_documents
 from readtrail.llm.quality import fit_log_ratios, judge_quality
 from readtrail.llm.secret_scan import PATTERNS, find_secrets
+from readtrail.llm.topk import quantise, top_inner_products
+from readtrail.sources.workspace import materialise
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+# Training sequences use this tokenizer, and this id after each document.
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+
 _HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
@@ -19,6 +28,12 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding by id, the ten others with the highest inner product."""
+    vectors = materialise(quantise(read_corpus_table(spark, data_dir, "embeddings")))
+    return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter is ``held_out`` of training, to measure it."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -28,6 +43,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one but for at most one word."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_placements(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The place of every piece of every document in training sequences of 4,096 tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pack_documents(docs, read_tokenizer(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the secrets in plain sight, and the spans of all."""
 

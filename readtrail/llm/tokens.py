@@ -66,3 +66,9 @@ def library_encoder(definition: str, special_as_text: bool = False) -> WordEncod
         return [it.ids for it in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     return encode
+
+
+def with_end_marks(encoded: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row with ``end_id`` after each document, and each document's size with it."""
+    sizes = encoded.value_lengths().to_numpy().astype(np.int64)
+    return np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id), sizes + 1

@@ -43,17 +43,21 @@ def ship_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]], schema: str
 ) -> DataFrame:
     """Turn each Arrow batch into any number of others, each given as its columns by name."""
     ship_library(rows.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    typed = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             for columns in function(batch):
-                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+                yield pa.RecordBatch.from_pydict(columns, typed)
 
     return rows.mapInArrow(apply, schema)
 
