@@ -27,11 +27,8 @@ _SMOOTHING = 5
 
 _TOKENS = r"regexp_extract_all(text, r'\p{L}++|[^\s\p{L}]++', 0)"
 
-# The three-word windows of ``words`` as sorted numbers: a 32-bit hash above, the position below.
-_WINDOWS = """sort_array(transform(
-    array_repeat(0, size(words) - 2),
-    (_, i) -> shiftleft(bigint(hash(words[i], words[i + 1], words[i + 2])), 32) | i
-))"""
+# A window is one number: 32 bits of hash, and below them the 31 bits of its position.
+_HASH_BITS, _POSITION_BITS = f"{2**63 - 2**31}L", f"{2**31 - 1}L"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -39,10 +36,24 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _words() -> str:
-    """SQL for the words of ``text``. Splitting at one character spares the regex engine."""
+def _with_next(values: str, body: str) -> str:
+    """SQL for ``body`` of each element ``one`` and the ``next``, which is null for the last."""
+    return f"zip_with({values}, slice({values}, 2, size({values})), (one, next) -> {body})"
+
+
+def _with_windows(texts: DataFrame) -> DataFrame:
+    """Add the ``words`` of each text, its ``spaces`` and its sorted three-word ``windows``."""
+    # Splitting at one character spares the regex engine.
     spaced = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(9, 14), "text")
-    return f"array_remove(split({spaced}, ' '), '')"
+    pairs = f"slice({_with_next('hashes', 'xxhash64(one, next)')}, 1, greatest(size(words) - 2, 0))"
+    window = f"(xxhash64(pair, get(hashes, i + 2)) & {_HASH_BITS}) | i"
+    hashes = "transform(words, word -> xxhash64(word))"
+    windows = _let("hashes", hashes, f"transform({pairs}, (pair, i) -> {window})")
+    return (
+        texts.selectExpr("*", f"split({spaced}, ' ') AS parts")
+        .selectExpr("* EXCEPT (parts)", "array_remove(parts, '') AS words", "size(parts) - 1 AS spaces")
+        .selectExpr("*", f"sort_array({windows}) AS windows")
+    )
 
 
 def _repeated_words() -> str:
@@ -50,19 +61,17 @@ def _repeated_words() -> str:
 
     Few ``windows`` have a neighbour with the same hash. Only those are compared by their words.
     """
-    suspects = """transform(
-        filter(windows, (it, i) -> shiftright(it ^ get(windows, i - 1), 32) = 0
-                                OR shiftright(it ^ get(windows, i + 1), 32) = 0),
-        it -> int(it & 2147483647)
-    )"""
-    grams = f"""sort_array(transform(
-        {suspects},
-        i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS gram, i AS at)
-    ))"""
-    starts = """filter(
-        grams, (it, i) -> it.gram = get(grams, i - 1).gram OR it.gram = get(grams, i + 1).gram
-    ).at"""
+
+    def matching_neighbours(values: str, alike: str) -> str:
+        return f"flatten(array_compact({_with_next(values, f'IF({alike}, array(one, next), NULL)')}))"
+
+    suspects = matching_neighbours("windows", f"(one ^ next) <= {_POSITION_BITS}")
+    at = f"int(it & {_POSITION_BITS})"
+    gram = " || ' ' || ".join(f"get(words, {at} + {n})" for n in range(3))
+    spelled = f"struct(it & {_HASH_BITS}, {gram} AS gram, {at} AS at)"
+    starts = f"array_distinct({matching_neighbours('grams', 'one.gram = next.gram')}.at)"
     covered = f"array_distinct(flatten(transform({starts}, at -> array(at, at + 1, at + 2))))"
+    grams = f"sort_array(transform(array_distinct({suspects}), it -> {spelled}))"
     return _let("grams", grams, f"size({covered})")
 
 
@@ -70,7 +79,7 @@ def _surface_statistics() -> str:
     lines = r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')"
     counts = {
         "n_words": "size(words)",
-        "word_chars": "length(concat_ws('', words))",
+        "word_chars": "length(text) - spaces",
         "n_symbols": "regexp_count(text, r'[#*$%&|<>]')",
         "n_dup_lines": _let("lines", lines, "size(lines) - size(array_distinct(lines))"),
         "n_repeat_words": _repeated_words(),
@@ -81,9 +90,10 @@ def _surface_statistics() -> str:
 
 def _hashed_ngrams(buckets: int) -> str:
     """SQL for the bucket of each token of ``text``, and of each token paired with the next."""
-    singles = f"transform(tokens, token -> pmod(token, {buckets}))"
-    pairs = f"transform(tokens, (token, i) -> pmod(hash(token, get(tokens, i + 1)), {buckets}))"
-    return _let("tokens", f"transform({_TOKENS}, it -> hash(it))", f"concat({singles}, {pairs})")
+    singles = f"transform({_TOKENS}, token -> pmod(hash(token), {buckets}))"
+    following = "slice(singles, 2, size(singles))"
+    pairs = f"zip_with(singles, {following}, (one, next) -> pmod(hash(one, next), {buckets}))"
+    return _let("singles", singles, f"concat(singles, {pairs})")
 
 
 def _bounded_ids(trusted: DataFrame, bound: int) -> DataFrame:
@@ -120,7 +130,7 @@ def fit_log_ratios(
 def _mean_log_ratio(log_ratios: list[float]) -> Column:
     # Parsed from one string, the table reaches the plan in one call and folds to one constant.
     table = f"cast(split('{','.join(map(repr, log_ratios))}', ',') AS array<double>)"
-    total = f"aggregate(ngrams, 0D, (total, bucket) -> total + {table}[bucket])"
+    total = f"aggregate(ngrams, 0D, (total, bucket) -> total + get({table}, bucket))"
     mean = f"{total} / greatest(size(ngrams), 1)"
     return F.expr(_let("ngrams", _hashed_ngrams(len(log_ratios)), mean))
 
@@ -129,9 +139,8 @@ def _judged(texts: DataFrame, log_ratios: list[float], min_score: float) -> Data
     too_repetitive = f"100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     # Behind a generator, each figure is computed once however many filters use it.
     return (
-        texts.selectExpr("*", f"{_words()} AS words")
-        .selectExpr("*", f"{_WINDOWS} AS windows")
-        .selectExpr("* EXCEPT (words, windows)", f"inline(array({_surface_statistics()}))")
+        _with_windows(texts)
+        .selectExpr("* EXCEPT (words, spaces, windows)", f"inline(array({_surface_statistics()}))")
         .withColumn("score", F.explode(F.array(_mean_log_ratio(log_ratios))))
         .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} OR {too_repetitive}"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
