@@ -12,7 +12,7 @@ from readtrail.functions.expressions import named, quote
 from readtrail.functions.labels import CHANNELS
 from readtrail.functions.urls import url_host
 from readtrail.operators.days import fill_days
-from readtrail.operators.lanes import time_lane, with_group_totals, with_running_totals
+from readtrail.operators.lanes import hash_lane, with_group_totals, with_running_totals
 from readtrail.operators.sequences import with_previous
 from readtrail.sources.tables import read_events
 from readtrail.sources.workspace import materialise
@@ -73,7 +73,6 @@ def _lookbacks(steps: DataFrame, lookback_us: int) -> DataFrame:
         timeline,
         ["user_pseudo_id"],
         order=["at", "edge", "channel"],
-        lane=time_lane("at"),
         so_far={**counts, "latest": ("max", touch)},
         from_here={"upcoming": ("min", touch)},
     ).where("edge != 0")
@@ -95,7 +94,7 @@ def completion_attribution(
     A touch is a session start of the same user within the look-back. A completion without any goes
     to ``Unattributed``, so each column adds up to the number of completions.
     """
-    steps = materialise(_touches_and_completions(read_events(spark, data_dir)))
+    steps = _touches_and_completions(read_events(spark, data_dir))
     by_channel = f"map_from_arrays(array({', '.join(map(quote, CHANNELS))}), touches)"
     credited = f"IF(all_touches = 0, map({quote(UNATTRIBUTED)}, 1L), {by_channel})"
     return (
@@ -122,7 +121,7 @@ def journey_transitions(events: DataFrame) -> DataFrame:
     steps = with_group_totals(
         materialise(_touches_and_completions(events)),
         ["user_pseudo_id"],
-        time_lane(),
+        hash_lane("event_timestamp"),
         completed_us=("min", "IF(channel IS NULL, event_timestamp, NULL)"),
     )
     touches = steps.where(

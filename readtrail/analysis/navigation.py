@@ -9,7 +9,7 @@ from readtrail.events.fields import flatten, only
 from readtrail.functions.expressions import named
 from readtrail.operators.cooccurrence import frequent_pairs
 from readtrail.operators.graphs import hop_distances, page_rank
-from readtrail.operators.lanes import LANE, hash_lane, time_lane, with_group_totals, with_lane
+from readtrail.operators.lanes import LANE, hash_lane, with_group_totals, with_ordered_lanes
 from readtrail.operators.sequences import with_previous
 from readtrail.sources.tables import read_events
 from readtrail.sources.workspace import materialise
@@ -83,7 +83,7 @@ def _lead_up(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
 def paths_to_module_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last three pages before a visit's first module start, and how often each path succeeds.
 
-    Steps are first thinned within lanes of time, so only a few per lane meet in the whole visit.
+    Steps are first thinned within ordered lanes, so only a few per lane meet in the whole visit.
     """
     events = only(read_events(spark, data_dir), PAGE_VIEW, MODULE_START, MODULE_COMPLETION)
     steps = (
@@ -92,7 +92,8 @@ def paths_to_module_start(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("* EXCEPT (page_path)", f"IF({IS_PAGE_VIEW}, page_path, NULL) AS page")
         .distinct()
     )
-    thinned = _lead_up(with_lane(steps, time_lane()), [*VISIT, LANE]).select(*steps.columns)
+    laned = with_ordered_lanes(steps, *VISIT, "event_timestamp", "page IS NULL", "page")
+    thinned = _lead_up(laned, [*VISIT, LANE]).select(*steps.columns)
     pages = {name: f"max(IF(steps_back = {n}, page, NULL))" for name, n in LEAD_UP_PAGES.items()}
     visits = (
         _lead_up(thinned, VISIT)

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from readtrail.events.fields import flatten
 from readtrail.functions.dates import DAY_US
 from readtrail.functions.expressions import named
-from readtrail.operators.lanes import LANE, time_lane, with_lane
+from readtrail.operators.lanes import LANE, with_ordered_lanes
 from readtrail.sources.tables import read_events
 from readtrail.sources.workspace import materialise
 from readtrail.vocabulary import IS_COMPLETION, IS_MODULE_START, IS_PAGE_VIEW, IS_SCROLL, VISIT
 
+# Free texts are hashed into this many features each. That bounds the model without leaving any out.
+_BUCKETS = 509
+
 # What is known about a visit so far: how events combine, and what each contributes. Texts enter as
 # hashes, which serve the model equally well and which Spark can aggregate without sorting.
 _SIGNALS = {
-    "device": ("max", "nvl2(device_category, hash(device_category), NULL)"),
-    "platform": ("max", "nvl2(platform, hash(platform), NULL)"),
+    "device": ("max", f"nvl2(device_category, pmod(hash(device_category), {_BUCKETS}), NULL)"),
+    "platform": ("max", f"nvl2(platform, pmod(hash(platform), {_BUCKETS}), NULL)"),
     "channel": ("max", "nvl2(medium, hash(channel_group), NULL)"),
     "logged_in": ("max", "user_id IS NOT NULL"),
     "visit_number": ("min", "session_number"),
@@ -50,7 +53,7 @@ def _up_to_first_start(parts: DataFrame, *scope: str) -> DataFrame:
 def module_starts(events: DataFrame) -> DataFrame:
     """Each visit's first module start, what was known by then, and whether a completion followed.
 
-    Events are combined per instant, then per lane of time, then per visit, so no task sorts a
+    Events are combined per instant, then per ordered lane, then per visit, so no task sorts a
     whole visit. What follows a lane's first start also follows the visit's, and can be left out.
     """
     fields = ("event_name", "engagement_time_msec", "session_number", "user_id", "platform")
@@ -64,7 +67,8 @@ def module_starts(events: DataFrame) -> DataFrame:
         *(f"{value} AS {name}" for name, (_, value) in _SIGNALS.items()),
     )
     instants = _combined(parts, *VISIT, "event_timestamp")
-    lanes = _up_to_first_start(with_lane(instants, time_lane()), *VISIT, LANE)
+    laned = with_ordered_lanes(instants, *VISIT, "event_timestamp")
+    lanes = _up_to_first_start(laned, *VISIT, LANE)
     bands = {name: F.expr(f"floor(log2(1 + greatest({name}, 0)))") for name in _AMOUNTS}
     return (
         _up_to_first_start(lanes, *VISIT)
@@ -86,7 +90,7 @@ def score_starts(training: DataFrame, unseen: DataFrame) -> DataFrame:
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=0.005, tol=1e-4, predictionCol="probability"
     )
-    stages = [CountVectorizer(inputCol="facts", outputCol="features", vocabSize=1024), regression]
+    stages = [CountVectorizer(inputCol="facts", outputCol="features"), regression]
     examples = training.select(*named(facts=facts, label="double(completed)"))
     return Pipeline(stages=stages).fit(examples).transform(unseen.withColumn("facts", facts))
 

@@ -1,8 +1,8 @@
 """Window totals over groups of any size.
 
 A window partitioned by a key sends all of the key's rows to one task. Here each group is cut into
-lanes, by time or by hash. Rows meet only the others in their lane, and the group as a whole is seen
-through one summary row per lane. Inputs are read twice, so pass shuffled or stored rows.
+lanes, by order or by hash. Rows meet only the others in their lane, and the group as a whole is
+seen through one summary row per lane. Inputs are read twice, so pass shuffled or stored rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,14 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from readtrail.functions.dates import MINUTE_US
 from readtrail.functions.expressions import named
+from readtrail.sources.workspace import materialise
 
 LANE = "_lane"
 
-# A year has about 53,000 lanes of this width: few enough for one task to put in order, and enough
-# to spread one key over a large cluster.
-LANE_WIDTH_US = 10 * MINUTE_US
 HASH_LANES = 4096
 
 # An aggregate that can be taken in parts ("sum", "min" or "max"), and the SQL expression it takes.
@@ -30,7 +27,7 @@ _COMBINE = {
 }
 
 
-def time_lane(time: str = "event_timestamp", width_us: int = LANE_WIDTH_US) -> str:
+def time_lane(time: str, width_us: int) -> str:
     """SQL for the lane of an instant. Later instants never lie in earlier lanes."""
     return f"({time} - pmod({time}, {width_us})) DIV {width_us}"
 
@@ -44,6 +41,21 @@ def with_lane(rows: DataFrame, lane: str) -> DataFrame:
     return rows.selectExpr("*", f"{lane} AS {LANE}")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_ordered_lanes(rows: DataFrame, *order: str) -> DataFrame:
+    """Cut the rows, in this order, into one lane per task, each with about as many rows.
+
+    The borders come from the data, so a burst is split like any other stretch of as many rows. Only
+    rows that tie in the whole order stay together. A plan that reads the result twice must store
+    it.
+    """
+    ranges = rows.repartitionByRange(*map(F.expr, order)).withColumn(LANE, F.spark_partition_id())
+    return ranges.repartitionById(shuffle_partitions(rows), LANE)
+
+
 def _lane_totals(laned: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
     parts = {name: f"{function}({value})" for name, (function, value) in totals.items()}
     return laned.groupBy(*keys, LANE).agg(*named(**parts))
@@ -68,13 +80,12 @@ def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    lane: str,
     so_far: Mapping[str, Total],
     from_here: Mapping[str, Total],
 ) -> DataFrame:
     """Add totals over the group's rows up to each row, and over those from it onward.
 
-    Keys must not be null, ``order`` must be unique in a group, and ``lane`` must not fall along it.
+    Keys must not be null, and ``order`` must be unique in a group.
     """
     totals = {**so_far, **from_here}
 
@@ -86,12 +97,13 @@ def with_running_totals(
         frame = window.rowsBetween(Window.unboundedPreceding, last)
         return F.expr(f"{totals[name][0]}({value})").over(frame)
 
-    laned = with_lane(rows, lane)
     cell = [*keys, LANE]
-    own_lane = laned.withColumns(
-        {name: running(name, value, cell, order, 0) for name, (_, value) in totals.items()}
+    own_lane = materialise(
+        with_ordered_lanes(rows, *keys, *order).withColumns(
+            {name: running(name, value, cell, order, 0) for name, (_, value) in totals.items()}
+        )
     )
-    other_lanes = _lane_totals(laned, keys, totals).select(
+    other_lanes = _lane_totals(own_lane, keys, totals).select(
         *cell, *(running(name, name, keys, [LANE], -1).alias(f"_other_{name}") for name in totals)
     )
     combined = {name: _COMBINE[totals[name][0]].format(name, f"_other_{name}") for name in totals}

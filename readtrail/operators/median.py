@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame
 from readtrail.functions.expressions import named
 from readtrail.operators.lanes import with_running_totals
 
-# Lanes on a logarithmic scale suit durations of any size, and a 64-bit value has at most 4,400.
-_LANES_PER_E_FOLD = 100
-
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of a non-negative column per key, the mean of the middle two if even.
@@ -22,7 +19,6 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         tallies,
         keys,
         order=[value],
-        lane=f"floor({_LANES_PER_E_FOLD} * log1p({value}))",
         so_far={"at_most": ("sum", "tally")},
         from_here={"at_least": ("sum", "tally")},
     )

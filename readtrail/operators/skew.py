@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readtrail.operators.lanes import LANE, with_lane
+from readtrail.operators.lanes import LANE, shuffle_partitions, with_lane
 
 # A busy key gets one lane for this many rows, up to one lane per shuffle partition.
 ROWS_PER_LANE = 64
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -23,9 +19,10 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a ``table`` that has few rows per ``key``.
 
-    The rows of a busy key are dealt over lanes by the SQL expressions ``spread_by``, and the table's
-    rows for that key are copied to each lane. Only as many keys as there are shuffle partitions are
-    treated so. That bounds the broadcast, and any other key holds at most one task's fair share.
+    The rows of a busy key are dealt over lanes by the SQL expressions ``spread_by``, and the
+    table's rows for that key are copied to each lane. Only as many keys as there are shuffle
+    partitions are treated so. That bounds the broadcast, and any other key holds at most one task's
+    fair share. Rows with a null key match nothing and are dealt over all lanes.
 
     ``sizes`` has each key with its ``count`` of rows. Without it, ``rows`` are read twice.
     """
@@ -38,6 +35,7 @@ def salted_join(
         .selectExpr(key, f"least(ceil(count / {ROWS_PER_LANE}), {partitions}) AS _lanes")
     )
     lanes = "coalesce(_lanes, 1)"
-    dealt = with_lane(rows.join(busy, key, "left"), f"pmod(xxhash64({spread_by}), {lanes})")
+    own_lane = f"pmod(xxhash64({spread_by}), nvl2({key}, {lanes}, {partitions}))"
+    dealt = with_lane(rows.join(busy, key, "left"), own_lane)
     copied = with_lane(table.join(busy, key, "left"), f"explode(sequence(0L, {lanes} - 1))")
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, LANE], how).drop(LANE)

@@ -4,13 +4,15 @@ from collections.abc import Collection
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from readtrail.events.fields import flatten
 from readtrail.events.measures import measures
 from readtrail.functions.expressions import named, sums
 from readtrail.sources import files
-from readtrail.sources.stored import USER_BUCKET, BatchLog, StoredTable, distinct_values
+from readtrail.sources.layered import LayeredTable
+from readtrail.sources.stored import BatchLog, distinct_values
 from readtrail.sources.tables import in_shards, read_events
 from readtrail.sources.workspace import output_folder
 from readtrail.vocabulary import VISIT
@@ -35,14 +37,10 @@ def _session_totals(events: DataFrame) -> DataFrame:
 
 
 def _combined(parts: DataFrame) -> DataFrame:
-    return (
-        parts.groupBy("user_pseudo_id")
-        .agg(
-            *named(first_us="min(first_us)", last_us="max(last_us)", login="max(login)"),
-            *named(sessions="coalesce(sum(sessions), 0)"),
-            *sums("events", "engagement_ms", "cme_completions"),
-        )
-        .selectExpr("*", f"{USER_BUCKET} AS bucket")
+    return parts.groupBy("user_pseudo_id").agg(
+        *named(first_us="min(first_us)", last_us="max(last_us)", login="max(login)"),
+        *named(sessions="coalesce(sum(sessions), 0)"),
+        *sums("events", "engagement_ms", "cme_completions"),
     )
 
 
@@ -56,11 +54,10 @@ class ProfileStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._batch_folder = f"{folder}/batches"
-        self._sessions = BatchLog(
-            spark, f"{folder}/sessions", StructType.fromDDL(f"{_TOTALS}, session_id bigint")
-        )
-        self._profiles = StoredTable(
-            spark, f"{folder}/profiles", f"{_TOTALS}, sessions bigint, bucket bigint", ["bucket"]
+        sessions = StructType.fromDDL(f"{_TOTALS}, session_id bigint")
+        self._sessions = BatchLog(spark, f"{folder}/sessions", sessions, sort_by=["session_id"])
+        self._profiles = LayeredTable(
+            spark, f"{folder}/profiles", f"{_TOTALS}, sessions bigint", _combined
         )
 
     def apply(self, log: DataFrame, shards: Collection[str]) -> None:
@@ -95,17 +92,16 @@ class ProfileStore:
         self._sessions.append(batch_id, _session_totals(log.where(in_shards(shards))))
         sessions = self._sessions.read()
         arrived = sessions.where(f"batch = {batch_id}")
+        # Ids rise with time, so their range lets the scan skip most of the earlier sessions.
+        lowest, highest = arrived.selectExpr("min(session_id)", "max(session_id)").first()
+        ids = F.col("session_id").between(lowest, highest)
         first_seen = (
             arrived.where("session_id IS NOT NULL")
-            .join(sessions.where(f"batch < {batch_id}"), list(VISIT), "left_anti")
+            .join(sessions.where(f"batch < {batch_id}").where(ids), list(VISIT), "left_anti")
             .selectExpr("user_pseudo_id", "1L AS sessions")
         )
         changes = arrived.unionByName(first_seen, allowMissingColumns=True)
-        self._profiles.merge(
-            batch_id,
-            lambda stored: _combined(stored.unionByName(changes, allowMissingColumns=True)),
-            distinct_values(arrived.selectExpr(f"{USER_BUCKET} AS bucket"), "bucket"),
-        )
+        self._profiles.upsert(batch_id, changes)
 
 
 def merge_user_profiles(

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readtrail.events.copies import with_copies_together
 from readtrail.events.fields import flatten
 from readtrail.events.measures import MEASURES
 from readtrail.functions.dates import MINUTE_US
 from readtrail.functions.expressions import named
+from readtrail.operators.lanes import LANE
 from readtrail.operators.sequences import match_nearest
 from readtrail.sources.schema import PAYLOAD_SCHEMA
 from readtrail.sources.shards import EventStore
@@ -16,9 +18,15 @@ _COPIES_PER_ROW = 10_000
 
 
 def without_copies(events: DataFrame) -> DataFrame:
-    """Each distinct event once, in the first shard that delivered it, with its ``copies``."""
-    return events.groupBy(*PAYLOAD_SCHEMA.names).agg(
-        *named(shard_date=MEASURES["first_shard"], copies="count(*)")
+    """Each distinct event once, in the first shard that delivered it, with its ``copies``.
+
+    A task ends up with few dates, so the result can be stored by day without another shuffle.
+    """
+    return (
+        with_copies_together(events)
+        .groupBy(*PAYLOAD_SCHEMA.names, LANE)
+        .agg(*named(shard_date=MEASURES["first_shard"], copies="sum(copies)"))
+        .drop(LANE)
     )
 
 
@@ -31,7 +39,7 @@ def deduplicate_events(
     log is the event store ``clean_events`` under ``output_dir``, and replaces any earlier one.
     """
     store = EventStore(spark, f"{output_folder(spark, output_dir, 'clean')}/clean_events")
-    store.table.overwrite(without_copies(read_events(spark, data_dir)))
+    store.table.overwrite(without_copies(read_events(spark, data_dir)), regroup=False)
     fields = ("shard_date", "event_name", "event_timestamp", "user_pseudo_id", "session_id")
     return flatten(store.table.read(), *fields, "copies")
 

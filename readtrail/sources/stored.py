@@ -8,10 +8,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from readtrail.sources import files
 
-# Tables with a row per user are divided by this, and a merge rewrites the parts that it touches.
-# Changing it requires rebuilding them.
-USER_BUCKET = "pmod(xxhash64(user_pseudo_id), 16)"
-
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a column that the calendar or a bucket count keeps few, as a list."""
@@ -48,9 +44,9 @@ class StoredTable:
         names = files.names_in(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the whole table. ``rows`` must not be read from it."""
-        self._write(self._regrouped(rows), "static")
+        self._write(self._regrouped(rows) if regroup else rows, "static")
 
     def replace_partitions(
         self, rows: DataFrame, covering: Collection = (), regroup: bool = True
@@ -156,9 +152,10 @@ class BatchLog:
         folders = [partition_by, "batch"] if partition_by else ["batch"]
         self._table = StoredTable(spark, path, numbered, folders, sort_by)
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
+    def append(self, batch_id: int, rows: DataFrame, regroup: bool = True) -> None:
         numbered = rows.selectExpr("*", f"{batch_id}L AS batch")
-        self._table.replace_partitions(numbered, regroup=len(self._table.partition_by) > 1)
+        is_divided = len(self._table.partition_by) > 1
+        self._table.replace_partitions(numbered, regroup=regroup and is_divided)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those in some partitions, each with the number of its ``batch``."""

@@ -1,18 +1,19 @@
 """Streams that pass events on to a stored log, each exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from readtrail.events.copies import day_lane, with_floods_counted
 from readtrail.events.fields import fingerprint, flatten
 from readtrail.events.measures import measures
-from readtrail.functions.dates import DAY_US
+from readtrail.functions.dates import parse_day
 from readtrail.functions.expressions import named
-from readtrail.operators.lanes import time_lane
+from readtrail.operators.lanes import LANE, with_lane
 from readtrail.sources.export_lines import ACCEPTED, accepted_events, check_lines, rejected_lines
 from readtrail.sources.schema import EVENT_SCHEMA, QUARANTINE_SCHEMA, STORED_EVENT_SCHEMA
 from readtrail.sources.stored import BatchLog, distinct_values
 from readtrail.sources.workspace import cached, output_folder
-from readtrail.streaming.base import StreamJob, read_in_batches
+from readtrail.streaming.base import DAY_FOLDERS, StreamJob, day_folder, read_in_batches
 
 
 class LineIngest(StreamJob):
@@ -46,13 +47,15 @@ class Deduplication(StreamJob):
     """Appends each event to ``events`` the first time it arrives.
 
     A watermark would let a late copy through, and state without one would grow as large as the
-    log. So the clean log is its own memory. It is divided by the day of the event's timestamp,
-    which copies share, and a batch reads only the fingerprints of the days that it touches.
+    log. So the clean log is its own memory. It is divided by the day of the event's timestamp, or
+    else by its date, which copies share. A batch reads only the fingerprints of the days that it
+    touches, and these travel with its events through their one shuffle.
     """
 
     def __init__(self, events: DataFrame, folder: str) -> None:
-        day = f"coalesce({time_lane(width_us=DAY_US)}, 0)"
-        super().__init__(events.selectExpr(*EVENT_SCHEMA.names, f"{day} AS day"), folder)
+        dated = F.pmod(F.unix_date(parse_day("event_date")), F.lit(DAY_FOLDERS))
+        day = F.coalesce(F.expr(day_folder("event_timestamp")), dated, F.lit(0))
+        super().__init__(events.select(*EVENT_SCHEMA.names, day.alias("day")), folder)
         stored = self._with_fingerprint(self.prepared).schema
         self.events = BatchLog(self.spark, f"{folder}/events", stored, "day", ["event_name"])
 
@@ -62,12 +65,17 @@ class Deduplication(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.events.read(distinct_values(batch, "day")).where(f"batch < {batch_id}")
+        arrived = self._with_fingerprint(with_floods_counted(batch).drop("copies"))
+        both = arrived.unionByName(seen.select("day", "fingerprint"), allowMissingColumns=True)
+        # A stored fingerprint has no shard, and so comes before any copy that has just arrived.
+        copies = Window.partitionBy("day", LANE, "fingerprint").orderBy("shard_date")
         unseen = (
-            self._with_fingerprint(batch)
-            .dropDuplicates(["fingerprint"])
-            .join(seen.select("fingerprint"), "fingerprint", "left_anti")
+            with_lane(both, day_lane(batch, "fingerprint"))
+            .repartition("day", LANE)
+            .withColumn("place", F.row_number().over(copies))
+            .where("place = 1 AND shard_date IS NOT NULL")
         )
-        self.events.append(batch_id, unseen)
+        self.events.append(batch_id, unseen.select(*arrived.columns), regroup=False)
 
     def result(self) -> DataFrame:
         return (

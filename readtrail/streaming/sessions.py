@@ -1,11 +1,10 @@
 """Live session figures.
 
 Any session may still be revised by a late event, so none could ever leave a state store. They are
-kept in tables divided by week instead, and a batch reads only the weeks that it touches.
+kept in tables instead, to which a batch adds only what it brings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from readtrail.events.fields import flatten
 from readtrail.events.measures import MEASURES, measures
@@ -14,10 +13,11 @@ from readtrail.functions.expressions import named
 from readtrail.operators.lanes import LANE, time_lane, with_lane
 from readtrail.operators.sequences import merge_intervals
 from readtrail.reports.sessions import add_up_session_days, session_day_parts, summarise_days
-from readtrail.sources.stored import BatchLog, StoredTable, distinct_values
+from readtrail.sources.layered import LayeredTable
+from readtrail.sources.stored import BatchLog, StoredTable
 from readtrail.sources.tables import REPORTING_PERIOD, ShardRange
 from readtrail.sources.workspace import cached, output_folder
-from readtrail.streaming.base import StreamJob, read_stream, week_number
+from readtrail.streaming.base import StreamJob, read_stream
 from readtrail.vocabulary import ENGAGED_MS
 
 
@@ -52,7 +52,7 @@ class DailySessions(StreamJob):
 
 
 class InactivitySessions(StreamJob):
-    """Keeps the table ``sessions``, divided by the week in which each session ends."""
+    """Keeps the table ``sessions``. Parts of a session that came in different batches merge."""
 
     _TOTALS = ("events", "page_views", "engagement_ms")
 
@@ -62,12 +62,12 @@ class InactivitySessions(StreamJob):
         super().__init__(flat, folder)
         self._gap_us = gap_minutes * MINUTE_US
         stored = self._sessions(self._bursts(flat)).schema
-        self.sessions = StoredTable(self.spark, f"{folder}/sessions", stored, ["week"])
+        self.sessions = LayeredTable(self.spark, f"{folder}/sessions", stored, self._sessions)
 
     def _bursts(self, flat: DataFrame) -> DataFrame:
         """A user's events in a lane no wider than the gap share a session, whatever their order."""
         return (
-            with_lane(flat, time_lane(width_us=self._gap_us))
+            with_lane(flat, time_lane("event_timestamp", self._gap_us))
             .groupBy("user_pseudo_id", LANE)
             .agg(
                 *named(start_us=MEASURES["first_us"], end_us=MEASURES["last_us"]),
@@ -77,31 +77,13 @@ class InactivitySessions(StreamJob):
         )
 
     def _sessions(self, intervals: DataFrame) -> DataFrame:
-        merged = merge_intervals(intervals, ["user_pseudo_id"], self._gap_us, self._TOTALS)
-        return merged.selectExpr("*", f"{week_number('end_us')} AS week")
-
-    def _weeks_affected(self, bursts: DataFrame) -> set[int]:
-        """The weeks within a gap of a burst, and those where sessions crossing them end."""
-        first, last = (week_number(f"{edge} {self._gap_us}") for edge in ("start_us -", "end_us +"))
-        near = bursts.selectExpr(f"explode(sequence({first}, {last})) AS week")
-        weeks = distinct_values(near, "week")
-        if not weeks:
-            return set()
-        spanned = F.expr(f"sequence({week_number('start_us')}, week)")
-        later = [week for week in self.sessions.partitions() if int(week) > min(weeks)]
-        crossing = self.sessions.read(later).where(F.arrays_overlap(spanned, F.lit(weeks)))
-        return {*weeks, *distinct_values(crossing, "week")}
+        return merge_intervals(intervals, ["user_pseudo_id"], self._gap_us, self._TOTALS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._bursts(batch)) as bursts:
-            self.sessions.merge(
-                batch_id,
-                lambda stored: self._sessions(stored.drop("week").unionByName(bursts)),
-                self._weeks_affected(bursts),
-            )
+        self.sessions.upsert(batch_id, self._bursts(batch))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("week")
+        return self.sessions.read()
 
 
 def stream_sessions_daily(

@@ -10,13 +10,7 @@ import pytest
 
 from readtrail.operators.cooccurrence import frequent_pairs
 from readtrail.operators.days import fill_days
-from readtrail.operators.lanes import (
-    LANE_WIDTH_US,
-    hash_lane,
-    time_lane,
-    with_group_totals,
-    with_running_totals,
-)
+from readtrail.operators.lanes import hash_lane, with_group_totals, with_running_totals
 from readtrail.operators.lookup import join_lookup
 from readtrail.operators.median import exact_median
 from readtrail.operators.sequences import (
@@ -26,10 +20,20 @@ from readtrail.operators.sequences import (
     with_previous,
     with_trailing_count,
 )
+from readtrail.operators.skew import salted_join
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 
-TICK = LANE_WIDTH_US // 4
+TICK = 1000
+
+
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session that keeps small partitions apart, so that even these few rows fill many lanes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 def timeline(values: tuple, size: int = 600) -> list[tuple]:
@@ -69,7 +73,6 @@ def test_running_totals_cross_lanes_in_both_directions(spark):
         timed(spark, rows),
         ["key"],
         ["event_timestamp", "value"],
-        time_lane(),
         so_far={"total": ("sum", "value")},
         from_here={"least": ("min", "value")},
     )
@@ -184,3 +187,11 @@ def test_a_crawler_that_saw_everything_is_not_paired_up(spark):
         "explode(array('crawler', 'second crawler', string(id DIV 2))) AS basket", "id AS item"
     )
     assert frequent_pairs(memberships, 3).count() == items // 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_join_result(spark, how):
+    keys = [*[1] * 900, *[2] * 200, *[None] * 300, *range(3, 50)]
+    rows = frame(spark, zip(keys, range(len(keys))), "key long, value long")
+    table = frame(spark, [(1, "a"), (1, "b"), (3, "c"), (None, "d")], "key long, label string")
+    assert_same_rows(salted_join(rows, table, "key", "value", how), rows.join(table, "key", how))

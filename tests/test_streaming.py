@@ -2,12 +2,14 @@
 
 import os
 from pathlib import Path
+from shutil import copytree
 
 import pyarrow.parquet as pq
 import pytest
 
 from readtrail.catalog import jobs
 from readtrail.functions.dates import DAY_US, MINUTE_US
+from readtrail.plans.profiles import merge_user_profiles
 from readtrail.sources.stored import StoredTable
 from readtrail.sources.tables import read_taxonomy
 from readtrail.streaming.base import read_stream
@@ -19,7 +21,6 @@ from tests.support.compare import assert_same_rows, defined_result, rows_of
 from tests.support.failures import stopped_after
 from tests.support.tables import event, write_rows
 
-# Stored weeks are counted from a Thursday, so one of them ends between these two days.
 WEDNESDAY, THURSDAY = "20210113", "20210114"
 
 
@@ -52,7 +53,7 @@ def test_stream_survives_disorder_and_a_failed_batch(spark, messy_site, tmp_path
     inbox.deliver(rows[0::3])
     job(spark, inbox.data_dir, inbox.output_dir)
     inbox.deliver(rows[1::3])
-    with stopped_after(StoredTable, "replace_partitions"):
+    with stopped_after(StoredTable, "_write"):
         job(spark, inbox.data_dir, inbox.output_dir)
     inbox.deliver(rows[2::3])
     result = job(spark, inbox.data_dir, inbox.output_dir)
@@ -76,7 +77,7 @@ def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, tmp_path):
     assert stream_funnel_progress(spark, inbox.data_dir, inbox.output_dir).count() == 2
 
 
-def test_a_late_event_joins_sessions_across_stored_weeks(spark, tmp_path):
+def test_a_late_event_joins_sessions_across_batches(spark, tmp_path):
     inbox = Inbox(tmp_path)
 
     def session_sizes(*minutes: int) -> list[int]:
@@ -103,6 +104,38 @@ def test_a_late_completion_withdraws_an_abandonment(spark, tmp_path):
     assert abandoned("add_to_cart", 0) == [True, False]
 
 
+@pytest.fixture(scope="module")
+def crowd(tmp_path_factory) -> Path:
+    path = tmp_path_factory.mktemp("crowd") / "first.parquet"
+    starts = (event("add_to_cart", f"u{n}", n, at=n * 997, url="/cme/a") for n in range(100_000))
+    write_rows(path, "web_events", starts)
+    return path
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_funnel_progress,
+        stream_inactivity_sessions,
+        stream_module_outcomes,
+        merge_user_profiles,
+    ],
+)
+def test_a_small_batch_writes_a_small_part_of_a_large_table(spark, crowd, tmp_path, job):
+    inbox = Inbox(tmp_path)
+
+    def stored_files() -> dict[Path, int]:
+        assert job(spark, inbox.data_dir, inbox.output_dir).count() == 100_000
+        return {path: path.stat().st_size for path in Path(inbox.output_dir).rglob("*.parquet")}
+
+    copytree(crowd.parent, f"{inbox.data_dir}/web_events.parquet")
+    before = stored_files()
+    late = {"at": 9 * MINUTE_US, "url": "/cme/a", "shard_date": "20210116"}
+    inbox.deliver([event("purchase", f"u{n}", n, **late) for n in range(0, 100_000, 1000)])
+    written = sum(size for path, size in stored_files().items() if path not in before)
+    assert 0 < written < sum(before.values()) / 25
+
+
 def hourly_content(spark, inbox: Inbox, taxonomy_dir: str, **options) -> HourlyContent:
     events = read_stream(spark, inbox.data_dir, "web_events")
     return HourlyContent(events, read_taxonomy(spark, taxonomy_dir), inbox.output_dir, **options)
