@@ -9,6 +9,7 @@ components are the same as if every pair in every bucket had been verified.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ _PIVOT_GROWTH = 32
 
 @dataclass(frozen=True)
 class Similarity:
-    """What counts as near. With these bands, 1 in 20,000 pairs at the threshold shares no bucket."""
+    """What counts as near. These bands miss 1 in 20,000 pairs that are just at the threshold."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -77,7 +78,8 @@ def _sketches(texts: DataFrame, distinct: DataFrame, similarity: Similarity) ->
     schema = arrow_schema(_SKETCH_SCHEMA)
 
     def sketch_all(block: Iterator[WeightedText]) -> pa.Table:
-        return pa.Table.from_pylist([it for text in block if (it := _sketch(text, similarity))], schema)
+        sketches = (_sketch(text, similarity) for text in block)
+        return pa.Table.from_pylist(list(filter(None, sketches)), schema)
 
     return map_weighted_texts(texts, distinct, similarity.shingle_words, sketch_all, _SKETCH_SCHEMA)
 
@@ -85,21 +87,26 @@ def _sketches(texts: DataFrame, distinct: DataFrame, similarity: Similarity) ->
 def _verified_links(
     members: DataFrame, pivots: DataFrame, sizes: DataFrame, sketches: DataFrame, least: float
 ) -> DataFrame:
-    """Links between the components of bucket members and of pivots that are similar enough."""
+    """Links between the components of bucket members and of pivots that are similar enough.
+
+    Two texts have at most the smaller of their shared weights in common, which rules most pairs
+    out. A pair that also meets in one of its ``earlier`` buckets is left to that bucket.
+    """
 
     def verify(batch: pa.RecordBatch) -> Iterator[dict]:
         kinds = {"shingles": "u8", "weights": "f4", "its_shingles": "u8", "its_weights": "f4"}
-        sides = [[np.frombuffer(it.as_buffer(), kinds[name]) for it in batch[name]] for name in kinds]
+        sides = [[np.frombuffer(it.as_py(), kinds[name]) for it in batch[name]] for name in kinds]
         common = np.array(list(map(common_weight, *sides)))
         similar = common >= least * (batch["both"].to_numpy() - common)
         yield {name: batch[name].filter(similar) for name in ("source", "target")}
 
     most, both = "least(shared, pivot.shared)", "total + pivot.total"
+    pair = named(other="pivot.node", source="component", target="pivot.component", both=both)
     pairs = materialise(
         salted_join(members, pivots.select("bucket", "pivot"), "bucket", "node", sizes=sizes)
-        .where("component != pivot.component AND NOT (is_pivot AND node < pivot.node)")
-        .where(f"{most} >= {least!r}D * ({both} - {most})")
-        .select("node", *named(other="pivot.node", source="component", target="pivot.component", both=both))
+        .where(f"component != pivot.component AND {most} >= {least!r}D * ({both} - {most})")
+        .where("NOT (is_pivot AND node < pivot.node OR arrays_overlap(earlier, pivot.earlier))")
+        .select("node", *pair)
         .distinct()
     )
     weights = sketches.select("node", "shingles", "weights")
@@ -115,53 +122,63 @@ def _verified_links(
 
 def _divided_buckets(members: DataFrame) -> DataFrame:
     """The buckets with several components: their ``count``, ``largest`` one and other members."""
+    figures = named(
+        count="sum(size)", largest="max_by(component, size)", others="sum(size) - max(size)"
+    )
+    parts = members.groupBy("bucket", "component").agg(*named(size="count(*)"))
+    return parts.groupBy("bucket").agg(*figures).where("others > 0")
+
+
+def _with_pivots(
+    members: DataFrame, sizes: DataFrame, sketches: DataFrame, quota: int
+) -> DataFrame:
+    """The members of divided buckets. About ``quota`` outside the largest part become pivots."""
+    ticket = f"pmod(xxhash64(node), {2**53}L) / {2**53}D"
     return (
-        members.groupBy("bucket", "component")
-        .agg(*named(size="count(*)"))
-        .groupBy("bucket")
-        .agg(*named(count="sum(size)", largest="max_by(component, size)"), *named(others="sum(size) - max(size)"))
-        .where("others > 0")
+        salted_join(members, sizes, "bucket", "node", sizes=sizes)
+        .join(sketches.select("node", "buckets"), "node")
+        .selectExpr(
+            *members.columns,
+            f"component != largest AND {ticket} * others < {quota}D AS is_pivot",
+            "slice(buckets, 1, int(array_position(buckets, bucket)) - 1) AS earlier",
+        )
     )
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    renamed = connected_components(links).toDF("component", "merged")
+    relabelled = salted_join(labels, renamed, "component", "node", "left")
+    return materialise(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
+
+
 def _components(sketches: DataFrame, least: float) -> DataFrame:
     """The ``component`` of each sketched ``node``."""
     labels = sketches.selectExpr("node", "node AS component")
-    members = sketches.selectExpr(
-        "explode(buckets) AS bucket", "node", "total", "shared", "node AS component", "false AS is_pivot"
+    entries = sketches.selectExpr("explode(buckets) AS bucket", "node", "total", "shared")
+    members = entries.selectExpr(
+        "*", "node AS component", "false AS is_pivot", "cast(array() AS array<long>) AS earlier"
     )
     # The member with the least text of its own is the likeliest original of the others.
-    pivot = "struct(shared / total AS centrality, node, total, shared, component)"
-    pivots = sizes = materialise(
-        members.groupBy("bucket").agg(*named(pivot=f"max({pivot})", count="count(*)")).where("count > 1")
-    )
-    quota, is_last = 1, False
+    pivot = "struct(shared / total AS centrality, node, total, shared, component, earlier)"
+    buckets = members.groupBy("bucket").agg(*named(pivot=f"max({pivot})", count="count(*)"))
+    pivots = sizes = materialise(buckets.where("count > 1"))
+    quota, most_others = 1, inf
     while True:
-        merged = connected_components(_verified_links(members, pivots, sizes, sketches, least))
-        labels = materialise(
-            salted_join(labels, merged.toDF("component", "merged"), "component", "node", "left")
-            .selectExpr("node", "coalesce(merged, component) AS component")
-        )
-        if is_last:
+        labels = _merged(labels, _verified_links(members, pivots, sizes, sketches, least))
+        if most_others <= quota:
             return labels
         # A pivot has met all of its bucket, and leaves it.
         members = materialise(
-            members.drop("component", "is_pivot")
+            members.select(*entries.columns)
             .join(pivots.select("bucket", "pivot.node"), ["bucket", "node"], "left_anti")
             .join(labels, "node")
         )
         sizes = materialise(_divided_buckets(members))
-        most_others = sizes.agg(F.max("others")).first()[0]
+        (most_others,) = sizes.agg(F.max("others")).first()
         if not most_others:
             return labels
         quota *= _PIVOT_GROWTH
-        is_last = most_others <= quota
-        drawn = f"component != largest AND pmod(xxhash64(node, {quota}L), others) < {quota}L"
-        members = materialise(
-            salted_join(members, sizes, "bucket", "node", sizes=sizes).select(
-                *members.columns, *named(is_pivot=drawn)
-            )
-        )
+        members = materialise(_with_pivots(members, sizes, sketches, quota))
         pivots = members.where("is_pivot").select("bucket", *named(pivot=pivot))
 
 
@@ -171,16 +188,18 @@ def _identity() -> list[Column]:
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All rows' identities, the distinct texts with their components, and each component's first."""
+    """The rows' identities, the distinct texts with their components, and the first of each."""
     with freeing_shuffles(docs.sparkSession):
         size = F.octet_length(whole_text()).alias("bytes")
         rows = materialise(docs.select(F.col("doc_id").cast("long"), *_identity(), size))
+        firsts = (F.min(name).alias(name) for name in ("document", "doc_id", "bytes"))
         distinct = materialise(
             rows.groupBy("fingerprint")
-            .agg(*named(**{name: f"min({name})" for name in ("document", "doc_id", "bytes")}, count="count(*)"))
+            .agg(*firsts, *named(count="count(*)"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        sketches = materialise(_sketches(docs.select(*_identity(), whole_text()), distinct, similarity))
+        identified = docs.select(*_identity(), whole_text())
+        sketches = materialise(_sketches(identified, distinct, similarity))
         texts = materialise(
             distinct.join(_components(sketches, similarity.least), "node", "left").withColumn(
                 "component", F.coalesce("component", "node")
@@ -196,11 +215,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A class is named after its first document: the one with the smallest id, with null last. Words
     lie between ASCII white space and are compared in lower case. A text too short for a shingle has
-    its words as the only one. Null counts as empty, and texts without words are only in a class with
-    equal texts. Rows with the same id and text get the same result.
+    its words as the only one. Null counts as empty, and texts without words are only in a class
+    with equal texts. Rows with the same id and text get the same result.
     """
     rows, texts, firsts = _classify(docs, similarity)
-    classes = salted_join(texts.select("fingerprint", "component"), firsts, "component", "fingerprint")
+    members = texts.select("fingerprint", "component")
+    classes = salted_join(members, firsts, "component", "fingerprint")
     return salted_join(rows, classes, "fingerprint", "document", sizes=texts).selectExpr(
         "doc_id",
         "first.doc_id AS class_id",
@@ -213,4 +233,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     _, _, firsts = _classify(docs, similarity)
     key = ["document", "fingerprint"]
     stay = firsts.select("first.document", "first.fingerprint").hint("shuffle_hash")
-    return boxed(docs, *_identity()).join(stay, key, "left_semi").dropDuplicates(key).select("row.*")
+    kept = boxed(docs, *_identity()).join(stay, key, "left_semi")
+    return kept.dropDuplicates(key).select("row.*")
