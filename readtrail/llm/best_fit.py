@@ -110,7 +110,8 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     pool = pieces.drop("sequence_id", "offset").select(
-        *named(size="bigint(length)", is_piece="true", sequence_id="bigint(NULL)", piece="struct(*)")
+        *named(size="bigint(length)", is_piece="true", sequence_id="bigint(NULL)"),
+        F.struct("*").alias("piece"),
     )
     placed, sequences = [pool.limit(0)], 0
     with freeing_shuffles(spark):

@@ -68,7 +68,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = f"transform({findings}, it -> concat_ws(':', it.kind, it.start, it.end))"
         return f"array_join({spans}, ',')"
 
-    counts = {f"n_{kind}": f"bigint(size(filter(plain, it -> it.kind = '{kind}')))" for kind in PATTERNS}
+    counts = {
+        f"n_{kind}": f"bigint(size(filter(plain, it -> it.kind = '{kind}')))" for kind in PATTERNS
+    }
     return (
         find_secrets(read_corpus_table(spark, data_dir, "documents"))
         .selectExpr("*", "filter(findings, it -> size(it.encodings) = 0) AS plain")

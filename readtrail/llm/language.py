@@ -162,8 +162,9 @@ def fit_language_model(
     """Learn ``lang`` from ``text``; None if no row has both a language and a letter.
 
     At most ``documents_per_language`` rows of each language are drawn, by a hash of ``doc_id``.
-    Their whole texts are cut into passages, which are the examples, and each language gives an equal
-    part of the ``landmarks``. Tasks add up the normal equations, whose size only the landmarks set.
+    Their whole texts are cut into passages, which are the examples, and each language gives an
+    equal part of the ``landmarks``. Tasks add up the normal equations, whose size only the
+    landmarks set.
     """
     sample = materialise(_training_sample(labelled, documents_per_language))
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())

@@ -22,7 +22,8 @@ from readtrail.llm.corpus import DOCUMENT_ORDER, boxed, with_current_length
 from readtrail.llm.hashing import hash_words
 from readtrail.llm.neighbourhoods import deletion_variants, segment_keys, within_edits
 from readtrail.llm.workers import lists, map_batches, text_slices
-from readtrail.operators.skew import salted_join, shuffle_partitions
+from readtrail.operators.lanes import shuffle_partitions
+from readtrail.operators.skew import salted_join
 from readtrail.sources.workspace import freeing_shuffles, materialise, release
 
 MAX_EDITS = 1
@@ -35,7 +36,7 @@ _PLACE = [*_DOCUMENT, "number"]
 
 
 def _describe_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """The place of each line with a word, a 128-bit ``fingerprint`` of its words and its ``keys``."""
+    """For each line with a word: its place, a 128-bit ``fingerprint`` and its segment ``keys``."""
 
     def describe(batch: pa.RecordBatch) -> Iterator[dict]:
         for rows in text_slices(batch["text"]):
@@ -66,7 +67,7 @@ def _numbers_by_document(places: DataFrame) -> DataFrame:
 
 
 def _suspects(firsts: DataFrame, texts: DataFrame) -> DataFrame:
-    """The place and text of each ``line`` that shares a segment, with a ``rank`` in corpus order."""
+    """Each ``line`` that shares a segment, with its place and a ``rank`` in corpus order."""
     segments = firsts.select(*_PLACE, F.explode("keys").alias("key"))
     wanted = _numbers_by_document(_sharing_a_key(segments, "document, number"))
     unranked = materialise(
@@ -75,7 +76,8 @@ def _suspects(firsts: DataFrame, texts: DataFrame) -> DataFrame:
         .selectExpr(*_DOCUMENT, "inline(transform(numbers, n -> (n, lines[n]))) AS (number, line)")
         .distinct()
     )
-    ranked = materialise(unranked.orderBy(*_PLACE).withColumn("rank", F.monotonically_increasing_id()))
+    in_order = unranked.orderBy(*_PLACE)
+    ranked = materialise(in_order.withColumn("rank", F.monotonically_increasing_id()))
     release(unranked)
     return ranked
 
@@ -148,17 +150,18 @@ def _rewritten(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
         removed = _repeated_lines(texts, max_edits, min_words)
     numbers = "coalesce(numbers, array())"
     kept = f"transform(array_except(sequence(0, size(lines) - 1), {numbers}), n -> lines[n])"
+    text = rf"nvl2(numbers, array_join({kept}, '\n'), row.text)"
     return (
         keyed.join(removed.hint("shuffle_hash"), _DOCUMENT, "left")
         .selectExpr("row", "numbers", r"split(row.text, '\n') AS lines")
-        .select("row", *named(text=rf"nvl2(numbers, array_join({kept}, '\n'), row.text)"), *named(numbers=numbers))
+        .select("row", *named(text=text, numbers=numbers))
     )
 
 
 def deduplicate_lines(
     docs: DataFrame, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """Each row's ``doc_id``, its ``text`` without repeated lines, and their ``removed_lines`` from 0.
+    """Each row's ``doc_id``, its ``text`` without repeats, and its ``removed_lines`` from 0.
 
     Lines end at a line feed and are compared by their words. They are in the order of ``doc_id``,
     with null last, and then of the text. A line goes if an earlier one has the same words, or if

@@ -13,7 +13,7 @@ from readtrail.llm.workers import lists, offsets_of, run_indices, slices
 
 
 def segment_keys(words: np.ndarray, offsets: np.ndarray, edits: int, shortest: int) -> pa.ListArray:
-    """A few keys per line, of which two lines within ``edits`` and not below ``shortest`` share one.
+    """A few keys per line. Two lines within ``edits`` and not below ``shortest`` share one.
 
     Cut the shorter line into ``edits + 1`` segments. One of them escapes all edits, and stands in
     the longer line at nearly the same place. So a line is cut as each shorter partner would be.

@@ -50,8 +50,8 @@ def pack_documents(
     """Where each piece of each document lies among sequences of at most ``capacity`` tokens.
 
     A document is its ids under the ``tokenizer`` definition, then ``end_id``. Only one that exceeds
-    a sequence is cut, into full pieces and a rest. A row has the ``doc_id``, the ``piece``'s number,
-    its ``start`` in the document, ``length``, ``ids_crc32`` over little-endian 32-bit ids,
+    a sequence is cut, into full pieces and a rest. A row has the ``doc_id``, the ``piece``'s
+    number, its ``start`` in the document, ``length``, ``ids_crc32`` over little-endian 32-bit ids,
     ``sequence_id`` and ``offset``. A null or empty text is the end mark alone. Copies, repeated
     rows and rows without an id are each packed.
     """

@@ -51,8 +51,8 @@ def _with_windows(texts: DataFrame) -> DataFrame:
     windows = _let("hashes", hashes, f"transform({pairs}, (pair, i) -> {window})")
     return (
         texts.selectExpr("*", f"split({spaced}, ' ') AS parts")
-        .selectExpr("* EXCEPT (parts)", "array_remove(parts, '') AS words", "size(parts) - 1 AS spaces")
-        .selectExpr("*", f"sort_array({windows}) AS windows")
+        .selectExpr("*", "array_remove(parts, '') AS words", "size(parts) - 1 AS spaces")
+        .selectExpr("* EXCEPT (parts)", f"sort_array({windows}) AS windows")
     )
 
 
@@ -63,7 +63,8 @@ def _repeated_words() -> str:
     """
 
     def matching_neighbours(values: str, alike: str) -> str:
-        return f"flatten(array_compact({_with_next(values, f'IF({alike}, array(one, next), NULL)')}))"
+        pairs = _with_next(values, f"IF({alike}, array(one, next), NULL)")
+        return f"flatten(array_compact({pairs}))"
 
     suspects = matching_neighbours("windows", f"(one ^ next) <= {_POSITION_BITS}")
     at = f"int(it & {_POSITION_BITS})"
@@ -154,9 +155,10 @@ def judge_quality(
     """Each row's ``doc_id``, surface statistics, verdicts and ``score``.
 
     Words lie between ASCII white space. A document has ``base_failed`` with fewer than 50 words, or
-    with over half of them in repeated three-word windows. It is ``kept`` if it has not failed so and
-    scores at least ``min_score``. A null or empty text has no words, scores zero and fails. Rows are
-    judged one by one, so copies, repeated rows and rows without an id each get their verdict.
+    with over half of them in repeated three-word windows. It is ``kept`` if it has not failed so
+    and scores at least ``min_score``. A null or empty text has no words, scores zero and fails.
+    Rows are judged one by one, so copies, repeated rows and rows without an id each get their
+    verdict.
     """
     return _judged(docs.select("doc_id", whole_text()), log_ratios, min_score)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from readtrail.llm.corpus import boxed, whole_text, with_current_length
+from readtrail.llm.corpus import whole_text, with_current_length
 from readtrail.llm.layers import unwrap
 from readtrail.llm.workers import ship_library
 

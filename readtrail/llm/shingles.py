@@ -25,7 +25,7 @@ from readtrail.llm.workers import (
     ship_library,
     text_slices,
 )
-from readtrail.operators.skew import shuffle_partitions
+from readtrail.operators.lanes import shuffle_partitions
 
 _BLOCK_BYTES = 4 << 20
 
@@ -60,7 +60,8 @@ class _Block:
             owners.append(np.repeat(np.arange(some.start, some.stop), counts))
         self.nodes = wanted["node"].to_pylist()
         self.vocabulary, entries = np.unique(np.concatenate(hashes), return_inverse=True)
-        postings, self.counts = np.unique(np.concatenate(owners) << 32 | entries, return_counts=True)
+        occurrences = np.concatenate(owners) << 32 | entries
+        postings, self.counts = np.unique(occurrences, return_counts=True)
         self.owners, self.entries = postings >> 32, postings & 0xFFFFFFFF
 
 

@@ -1,4 +1,4 @@
-"""Files as tasks see them, on any file system that Arrow reaches: a shared mount, HDFS, S3 or GCS."""
+"""Files as tasks see them, wherever Arrow reaches: a shared mount, HDFS, S3 or GCS."""
 
 import re
 from collections.abc import Iterator

@@ -162,5 +162,5 @@ def top_inner_products(
     blocks = max(ceil(count * max(width, k * lists) / components_per_block), 1)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     with freeing_shuffles(vectors.sparkSession):
-        searches = (_BlockSearch(vectors, queries.where(block == n), k, lists) for n in range(blocks))
-        return reduce(DataFrame.union, (search.run() for search in searches))
+        parts = (queries.where(block == number) for number in range(blocks))
+        return reduce(DataFrame.union, (_BlockSearch(vectors, it, k, lists).run() for it in parts))

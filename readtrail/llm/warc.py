@@ -79,7 +79,7 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
 def plan_revisits(
     catalogue: DataFrame, priority: Column, min_bytes: int = MIN_REVISIT_BYTES
 ) -> DataFrame:
-    """Each archive ``path`` with its ``revisits``: a map from record ids to those of their originals.
+    """Each archive ``path`` with its ``revisits``: a map from record ids to their originals'.
 
     Of equal payloads of at least ``min_bytes``, the one with the highest ``priority`` is the
     original. Null is lowest, and the record id settles ties.
@@ -104,9 +104,9 @@ def _normalise(source: str, folder: str, revisits: dict[str, str]) -> dict:
     stem = source.rpartition("/")[2].removesuffix(".gz").removesuffix(".warc")
     path = f"{folder}/{xxhash.xxh3_64_hexdigest(source)}-{stem}.warc.gz"
     records, offset, error = 0, 0, None
-    with open_file(source) as file, new_file(path + INDEX_SUFFIX) as index, new_file(path) as target:
+    with open_file(source) as old, new_file(path + INDEX_SUFFIX) as index, new_file(path) as new:
         try:
-            for record in parse_records(gzip.open(io.BufferedReader(file, BUFFER_BYTES))):
+            for record in parse_records(gzip.open(io.BufferedReader(old, BUFFER_BYTES))):
                 record_id = record["WARC-Record-ID"]
                 if record_id in revisits:
                     record = record.as_revisit(revisits[record_id])
@@ -118,7 +118,7 @@ def _normalise(source: str, folder: str, revisits: dict[str, str]) -> dict:
                     "record_type": record["WARC-Type"],
                     "url": record["WARC-Target-URI"],
                 }
-                target.write(member)
+                new.write(member)
                 index.write(f"{json.dumps(entry)}\n".encode())
                 records, offset = records + 1, offset + len(member)
         except _DAMAGE as damage:
@@ -132,15 +132,15 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     Records are copied byte for byte, but for those in the ``revisits`` that ``plan_revisits`` may
     have added. One task streams one archive, and writes the same files however often it runs.
 
-    The result has a row per ``source`` with its new ``path``, its ``records`` and, if it is damaged,
-    the ``error`` after which nothing more could be read. Null and repeated paths are skipped.
+    The result has a row per ``source`` with its new ``path``, its ``records`` and, if it is
+    damaged, the ``error`` after which nothing more could be read. Null and repeated paths are
+    skipped.
     """
     spark = archives.sparkSession
     folder = files.full_name(spark, folder)
     revisits = "revisits" if "revisits" in archives.columns else "cast(NULL AS map<string, string>)"
-    work = materialise(
-        archives.select("path", *named(revisits=revisits)).dropna(subset="path").dropDuplicates(["path"])
-    )
+    listed = archives.select("path", *named(revisits=revisits)).dropna(subset="path")
+    work = materialise(listed.dropDuplicates(["path"]))
 
     def rewrite(batch: pa.RecordBatch) -> Iterator[dict]:
         for source, pairs in zip(batch["path"], batch["revisits"]):
