@@ -1,9 +1,12 @@
 """Education credits, which learners earn by completing modules while logged in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from readtrail.events.fields import flatten, only
+from readtrail.functions.dates import parse_day
 from readtrail.functions.expressions import named
+from readtrail.functions.urls import canonical_path
 from readtrail.sources.tables import read_events
 from readtrail.vocabulary import MODULE_COMPLETION
 
@@ -12,13 +15,21 @@ def credit_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modules completed and credit hours earned per login and month, with a running total.
 
     A module earns credit once per login, in the month of its first completion, however often it is
-    retaken and on whichever device. It counts with the most hours and the best score recorded.
+    retaken, on whichever device and under whichever of its addresses. It counts with the most hours
+    and the best score recorded, of those that are finite. A completion without a valid date counts
+    on the day of its delivery. One without a page names no module and earns nothing.
     """
+
+    def best(name: str) -> str:
+        return f"max({name}) FILTER (WHERE abs({name}) < double('Infinity'))"
+
     completions = only(read_events(spark, data_dir), MODULE_COMPLETION).where("user_id != ''")
+    fields = ("user_id", "date", "shard_date", "credit_hours", "quiz_score")
+    earned = F.min(F.coalesce("date", parse_day("shard_date")))
     modules = (
-        flatten(completions, "user_id", "credit_hours", "quiz_score", having=["page_path", "date"])
-        .groupBy("user_id", "page_path")
-        .agg(*named(earned="min(date)", hours="max(credit_hours)", score="max(quiz_score)"))
+        flatten(completions, *fields, having=["page_location"])
+        .groupBy("user_id", canonical_path("page_location"))
+        .agg(*named(earned=earned, hours=best("credit_hours"), score=best("quiz_score")))
     )
     months = modules.groupBy("user_id", *named(month="trunc(earned, 'month')")).agg(
         *named(modules="count(*)", credit_hours="sum(hours)", avg_quiz_score="avg(score)")

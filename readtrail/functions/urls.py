@@ -18,6 +18,12 @@ def page_path(url: Column | str) -> Column:
     return strip_query(F.replace(F.concat(url, F.lit("?")), F.lit("/?"), F.lit("?")))
 
 
+def canonical_path(url: Column | str) -> Column:
+    """What all addresses of one page have in common: its path in lower case, with no end slash."""
+    path = F.regexp_extract(F.lower(url), r"^\s*(?:https?://[^/?#]*)?([^?#]*)", 1)
+    return F.rtrim(path, F.lit("/ \t\r\n"))
+
+
 def url_host(url: Column | str) -> Column:
     """The lower-cased host of an http or https URL; null for an empty host or another scheme."""
     host = F.regexp_extract(url, r"^(?i:https?)://([^/?#:]*)", 1)

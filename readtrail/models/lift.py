@@ -1,7 +1,9 @@
 """Estimating the module completions that each mailing or paid campaign caused.
 
-The log has no send lists and no hold-out group; it shows a campaign only when someone arrives by
-it. Crediting their completions would count those of keen learners who were coming anyway. So each
+Where campaigns have lists with a hold-out group, ``models.holdout`` measures them directly. The log
+alone shows a campaign only when someone arrives by it.
+
+Crediting their completions would count those of keen learners who were coming anyway. So each
 user's first day with a campaign is compared with users who came unprompted in the same week, on the
 same kind of device and with a like history. That measures what the campaign made of a visit. A
 campaign is also credited with the visit itself, but only as far as campaign traffic on that day
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from readtrail.events.fields import flatten, only
 from readtrail.events.measures import measures
 from readtrail.functions.expressions import named, sums
+from readtrail.models.intervals import lift_with_interval, outcome_variance
 from readtrail.operators.lookup import join_lookup
 from readtrail.sources.tables import read_events
 from readtrail.sources.workspace import materialise
@@ -24,9 +27,8 @@ from readtrail.vocabulary import IS_SESSION_START, MODULE_COMPLETION, SESSION_ST
 
 CAMPAIGN_CHANNELS = ("Email", "Paid Search")
 
-# Traffic is a surge beyond this many standard deviations; intervals have 95% confidence.
+# Traffic is a surge beyond this many standard deviations.
 _SURGE_Z = 3
-_INTERVAL_Z = 1.96
 
 _STRATUM = ["week", "device", "activity", "past_completions"]
 
@@ -93,7 +95,12 @@ def _extra_shares(cells: DataFrame) -> DataFrame:
     excess, noise = "prompted - usual * unprompted", "sqrt(usual * (prompted + unprompted))"
     surges = days.selectExpr(
         "*", "median(try_divide(prompted, unprompted)) OVER () AS usual"
-    ).selectExpr("date", "unprompted", f"IF({excess} > {_SURGE_Z} * {noise}, {excess}, 0) AS surge")
+    ).selectExpr(
+        "date",
+        "unprompted",
+        f"{noise} AS noise",
+        f"IF({excess} > {_SURGE_Z} * {noise}, {excess}, 0) AS surge",
+    )
 
     own_days = "OVER (PARTITION BY prompt)"
     own_ratio = f"IF(count(*) {own_days} > 2, median(try_divide(users, unprompted)) {own_days}, 0)"
@@ -104,7 +111,12 @@ def _extra_shares(cells: DataFrame) -> DataFrame:
         .agg(*sums("users"))
         .join(surges, "date")
         .selectExpr("*", f"greatest(users - unprompted * {own_ratio}, 0) AS rise")
-        .selectExpr("date", "prompt", f"{explained} * rise / users AS extra_share")
+        .selectExpr(
+            "date",
+            "prompt",
+            f"{explained} * rise / users AS extra_share",
+            "coalesce(try_divide(noise, surge), 0) AS relative_error",
+        )
     )
 
 
@@ -118,14 +130,18 @@ def _matched(cells: DataFrame) -> DataFrame:
             *_STRATUM,
             "completions / users AS rate",
             "same_day / users AS same_day_rate",
-            "(squares / users - pow(completions / users, 2)) / users AS rate_variance",
+            "users AS controls",
+            f"{outcome_variance('users', 'completions', 'squares')} AS variance",
         )
     )
+    extras = named(
+        extra="sum(users * extra_share)", extra_error="sum(users * extra_share * relative_error)"
+    )
     reached = (
-        cells.where("first AND prompt.campaign IS NOT NULL")
+        cells.where("first AND prompt IS NOT NULL")
         .join(_extra_shares(cells), ["date", "prompt"])
         .groupBy("prompt.campaign", "prompt.channel_group", *_STRATUM)
-        .agg(*sums("users", "completions", "squares"), *named(extra="sum(users * extra_share)"))
+        .agg(*sums("users", "completions"), *extras)
     )
     return join_lookup(reached, materialise(controls), _STRATUM, "left")
 
@@ -133,8 +149,7 @@ def _matched(cells: DataFrame) -> DataFrame:
 def estimate_lift(events: DataFrame, history_days: int = 28, follow_days: int = 7) -> DataFrame:
     """``campaign_lift`` for any DataFrame of events."""
     cells = materialise(_cells(_user_days(events, history_days, follow_days)))
-    residual_squares = "squares - 2 * rate * completions + users * pow(rate, 2)"
-    variance = f"sum({residual_squares} + pow(users, 2) * rate_variance)"
+    doubt = "sum(pow(users, 2) * variance / controls) + pow(sum(extra_error * same_day_rate), 2)"
     campaigns = (
         _matched(cells)
         .groupBy("campaign", "channel_group")
@@ -145,17 +160,13 @@ def estimate_lift(events: DataFrame, history_days: int = 28, follow_days: int =
                 extra_visitors="sum(extra)",
                 completions="sum(IF(rate IS NULL, 0, completions))",
                 expected_completions="sum(users * rate - extra * same_day_rate)",
-                standard_error=f"sqrt(abs({variance}))",
+                dispersion="try_divide(sum(users * variance), sum(users * rate))",
+                expected_variance=doubt,
             )
         )
     )
-    lift = "completions - expected_completions"
-    return campaigns.selectExpr(
-        "* EXCEPT (standard_error)",
-        f"{lift} AS incremental_completions",
-        f"{lift} - {_INTERVAL_Z} * standard_error AS interval_low",
-        f"{lift} + {_INTERVAL_Z} * standard_error AS interval_high",
-    ).orderBy(F.desc("incremental_completions"), "campaign", "channel_group")
+    order = F.desc("incremental_completions"), "campaign", "channel_group"
+    return lift_with_interval(campaigns).orderBy(*order)
 
 
 def campaign_lift(
@@ -165,5 +176,6 @@ def campaign_lift(
 
     Completions are counted for ``follow_days`` from a user's first visit by the campaign. Users
     with no comparable unprompted visitor, such as a shared cookie, are reached but not matched.
+    Email and paid visits without a campaign name are reported under a null campaign.
     """
     return estimate_lift(read_events(spark, data_dir), history_days, follow_days)

@@ -1,14 +1,14 @@
 """Page titles as words, and a classifier for short texts."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readtrail.events.fields import flatten, only
 from readtrail.functions.expressions import named
+from readtrail.operators.skew import salted_join
+from readtrail.sources.workspace import materialise
 from readtrail.vocabulary import PAGE_VIEW
 
 
@@ -31,26 +31,51 @@ def words(column: str) -> Column:
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _evidence(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per distinct list of ``words``: how many are ``known``, and their ``evidence`` by label."""
+    distinct = texts.select("words").distinct()
+    postings = distinct.selectExpr("words", "explode(array_distinct(words)) AS word")
+    entries = "collect_list(struct(label, evidence)) FILTER (WHERE label IS NOT NULL)"
+    return (
+        salted_join(postings, counts, "word", "words")
+        .groupBy("words", "label")
+        .agg(*named(evidence="sum(ln(count + 1))", matches="count(*)"))
+        .groupBy("words")
+        .agg(*named(evidence=f"map_from_entries({entries})", known="max(matches)"))
+    )
+
+
 def classify(examples: DataFrame, label: str, texts: DataFrame) -> DataFrame:
     """Add to ``texts`` the ``predicted`` value of the examples' column ``label``, by naive Bayes.
 
-    Both need a column ``words``. The examples are read several times, so pass stored ones. The
-    prediction is null only if there is no example. Its ``confidence`` is its probability, or 0 for
-    a text that has no word in common with any example.
+    Both need a column ``words`` and are read several times, so pass stored ones. The counts of
+    words stay in a table that texts are joined to, so every word counts however many there are.
+    The prediction is null only if there is no example. Its ``confidence`` is its probability, or 0
+    for a text that has no word in common with any example.
     """
-    has_words, commonest = examples.selectExpr(
-        "any(array_size(words) > 0)", f"mode({label}, true)"
-    ).first()
-    if not has_words:
-        guess = F.lit(commonest).cast("string")
-        return texts.select("*", *named(predicted=guess, confidence="0D"))
-    numbering = StringIndexer(inputCol=label, outputCol="label").fit(examples)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=numbering.labels),
-    ]
-    model = Pipeline(stages=stages).fit(numbering.transform(examples))
-    informed = F.array_contains(F.unwrap_udt("features")["values"], 1.0)
-    confidence = F.when(informed, F.array_max(vector_to_array("probability"))).otherwise(0)
-    return model.transform(texts).select(*texts.columns, "predicted", *named(confidence=confidence))
+    examples = examples.select(*named(label=label, words="array_distinct(words)"))
+    sizes = examples.groupBy("label").agg(*named(texts="count(*)", words="sum(array_size(words))"))
+    labels = sorted(sizes.collect(), key=lambda row: (-row.texts, row.label))
+    if not labels:
+        return texts.select("*", *named(predicted="string(NULL)", confidence="0D"))
+    # Each word has a row for every label that uses it, and one without a label.
+    postings = examples.selectExpr("label", "explode(words) AS word")
+    groups = postings.groupingSets([["word", "label"], ["word"]], "word", "label")
+    counts = materialise(groups.count())
+    vocabulary = max(counts.where("label IS NULL").count(), 1)
+
+    names = F.lit([row.label for row in labels])
+    priors = F.lit([log(row.texts + 1) for row in labels])
+    word_costs = F.lit([log(row.words + vocabulary) for row in labels])
+
+    def score(name: Column, at: Column) -> Column:
+        evidence = F.zeroifnull(F.try_element_at("evidence", name))
+        return F.round(priors[at] + evidence - F.zeroifnull("known") * word_costs[at], 9)
+
+    best = F.element_at(names, F.array_position("scores", F.array_max("scores")).cast("int"))
+    odds = "aggregate(scores, 0D, (total, it) -> total + exp(it - array_max(scores)))"
+    return (
+        salted_join(texts, _evidence(texts, counts), "words", ", ".join(texts.columns), "left")
+        .withColumn("scores", F.transform(names, score))
+        .select(*texts.columns, *named(predicted=best, confidence=f"nvl2(known, 1 / {odds}, 0D)"))
+    )

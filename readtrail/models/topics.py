@@ -1,34 +1,38 @@
 """Finding the site's subject themes, and comparing the demand for each with its supply.
 
 No list of themes is given. Every title is filed under its most widespread word, and the words that
-gather enough titles become themes. A classifier learns each theme's wider vocabulary from those
-titles, and then places other titles and site searches, even ones that never name their theme.
-Searches that it cannot place with confidence form themes of their own, under their most sought
-word: these are subjects that readers ask for and the site has no section on.
+gather enough titles become subjects. A classifier learns each subject's wider vocabulary from those
+titles, and then places the others.
+
+A search is answered by the titles that have all its words, and is demand for their subjects. An
+unanswered search goes to the subject that its words suggest. If they suggest none, it forms a theme
+of its own under its most sought word, whose supply is the titles that have that word at all.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readtrail.events.fields import flatten, only
 from readtrail.functions.expressions import first_match, named, sums
-from readtrail.models.text import classify, page_titles, words
+from readtrail.models.text import classify, words
+from readtrail.operators.skew import salted_join
 from readtrail.sources.tables import read_events
 from readtrail.sources.workspace import materialise
-from readtrail.vocabulary import SITE_SEARCH
+from readtrail.vocabulary import PAGE_VIEW, SITE_SEARCH
 
 NO_THEME = "(no theme)"
 
-_EXAMPLES_SHOWN = 5
-
 
 def _texts(events: DataFrame) -> DataFrame:
     """Each distinct list of ``words``, as a title (1 or 0), with its views and the searches for it.
 
     Supply is counted in titles because one article has many addresses.
     """
-    titles = page_titles(events).select(
-        *named(words=words("page_title"), titles="1L", page_views="views", searches="0L")
+    viewed = flatten(only(events, PAGE_VIEW), having=["page_title"]).groupBy("page_title").count()
+    titles = viewed.select(
+        *named(words=words("page_title"), titles="1L", page_views="count", searches="0L")
     )
     searches = flatten(only(events, SITE_SEARCH), having=["search_term"]).select(
         *named(words=words("search_term"), titles="0L", page_views="0L", searches="1L")
@@ -47,15 +51,15 @@ def _with_key_words(texts: DataFrame, max_titles: float, min_searches: float) ->
     Words in more than ``max_titles`` titles are neither of the first two. The rarest is null if the
     text has a word that no title has.
     """
-    usage = named(spread="sum(titles)", demand="sum(searches)")
+    counts = named(spread="sum(titles)", demand="sum(searches)", count="count(*)")
+    usage = materialise(_by_word(texts).groupBy("word").agg(*counts))
 
     def word_with_most(count: str, at_least: float) -> str:
         eligible = f"spread <= {max_titles} AND {count} >= {at_least}"
         return f"min(IF({eligible}, struct(-{count}, word), NULL)).word"
 
     return (
-        _by_word(texts)
-        .join(materialise(_by_word(texts).groupBy("word").agg(*usage)), "word")
+        salted_join(_by_word(texts), usage, "word", "words", sizes=usage)
         .groupBy(*texts.columns)
         .agg(
             *named(
@@ -67,35 +71,71 @@ def _with_key_words(texts: DataFrame, max_titles: float, min_searches: float) ->
     )
 
 
-def _with_theme(texts: DataFrame, min_titles: float) -> DataFrame:
+def _with_subject(texts: DataFrame, min_titles: float) -> DataFrame:
     led_titles = texts.where("titles > 0 AND leading IS NOT NULL")
     gathering = led_titles.groupBy("leading").count().where(f"count >= {min_titles}")
-    names_theme = F.col("leading").isin([row.leading for row in gathering.collect()])
-    places = [
-        (names_theme, F.col("leading")),
-        (F.col("confidence") > 0.5, F.col("predicted")),
-        (F.col("searches") > 0, F.col("sought")),
-    ]
-    classified = classify(led_titles.where(names_theme), "leading", texts)
-    return classified.select(*texts.columns, first_match(places, NO_THEME).alias("theme"))
+    names_one = F.col("leading").isin([row.leading for row in gathering.collect()])
+    places = [(names_one, F.col("leading")), (F.col("confidence") > 0.5, F.col("predicted"))]
+    classified = classify(led_titles.where(names_one), "leading", texts)
+    return classified.select(*texts.columns, first_match(places).alias("subject"))
 
 
-def _with_unanswered(texts: DataFrame) -> DataFrame:
-    """Add the searches for each text if no title has all its words.
+def _answers(texts: DataFrame) -> DataFrame:
+    """Each answered search, divided among the ``theme`` of its answers by their number of titles.
 
-    Any such title has the text's rarest word, so only those that do are compared with it.
+    A title that answers a phrase has its rarest word, so only those that do are compared with it.
     """
-    phrases = texts.where("searches > 0 AND array_size(words) > 1")
-    postings = _by_word(texts.where("titles > 0")).selectExpr("word", "words AS title")
-    answers = F.expr("word = rarest AND array_size(array_except(words, title)) = 0")
-    answered = phrases.join(postings, answers, "left_semi").selectExpr("words", "true AS found")
-    is_answered = "found OR (array_size(words) = 1 AND rarest IS NOT NULL)"
-    return texts.join(answered, "words", "left").selectExpr(
-        *texts.columns, f"IF({is_answered}, 0, searches) AS unanswered_searches"
+    postings = _by_word(texts.where("titles > 0")).select(
+        *named(rarest="word", title="words", theme=f"coalesce(subject, '{NO_THEME}')")
+    )
+    sought = texts.where("searches > 0").select("words", "searches", "rarest")
+    for_words = sought.where("array_size(words) = 1").join(
+        postings.groupBy("rarest", "theme").count(), "rarest"
+    )
+    for_phrases = (
+        salted_join(postings, sought.where("array_size(words) > 1"), "rarest", "title")
+        .where("array_size(array_except(words, title)) = 0")
+        .groupBy(*sought.columns, "theme")
+        .count()
+    )
+    share = "count / sum(count) OVER (PARTITION BY words)"
+    answers = for_words.unionByName(for_phrases)
+    return answers.selectExpr("words", "theme", f"searches * {share} AS searches")
+
+
+class _Catalogue(NamedTuple):
+    """Titles, answered searches and unanswered ones, each with a ``theme``."""
+
+    titles: DataFrame
+    answered: DataFrame
+    unanswered: DataFrame
+
+
+def _catalogue(events: DataFrame, min_share: float, max_share: float) -> _Catalogue:
+    texts = materialise(_texts(events))
+    titles, searches = texts.agg(*sums("titles", "searches")).fillna(0).first()
+    keyed = materialise(_with_key_words(texts, max(1, max_share * titles), min_share * searches))
+    placed = materialise(_with_subject(keyed, min_titles=min_share * titles))
+    answered = materialise(_answers(placed))
+    unanswered = placed.where("searches > 0").join(answered, "words", "left_anti")
+    return _Catalogue(
+        placed.where("titles > 0").withColumn("theme", F.coalesce("subject", F.lit(NO_THEME))),
+        answered,
+        unanswered.withColumn("theme", F.coalesce("subject", "sought", F.lit(NO_THEME))),
     )
 
 
-def _examples(uses: DataFrame, name: str) -> DataFrame:
+def _supply(catalogue: _Catalogue) -> DataFrame:
+    """The titles of each subject, and for a theme of searches alone those with its word."""
+    searched = catalogue.unanswered.select("theme").subtract(catalogue.titles.select("theme"))
+    mentions = _by_word(catalogue.titles.drop("theme")).withColumnRenamed("word", "theme")
+    mentions = mentions.where(F.col("theme").isin([row.theme for row in searched.collect()]))
+    return catalogue.titles.withColumn("is_subject", F.col("theme") != NO_THEME).unionByName(
+        mentions.withColumn("is_subject", F.lit(False))
+    )
+
+
+def _examples(uses: DataFrame, name: str, shown: int) -> DataFrame:
     """List the texts that are most frequent in a theme and most special to it.
 
     The input has a theme, a text and a count in each row.
@@ -109,34 +149,51 @@ def _examples(uses: DataFrame, name: str) -> DataFrame:
         .agg(*sums("uses"))
         .selectExpr("*", "pow(uses, 2) / sum(uses) OVER (PARTITION BY text) AS weight")
         .withColumn("place", F.row_number().over(by_weight))
-        .where(f"place <= {_EXAMPLES_SHOWN}")
+        .where(f"place <= {shown}")
         .groupBy("theme")
         .agg(F.expr(listed).alias(name))
     )
 
 
 def discover_content_topics(
-    spark: SparkSession, data_dir: str, min_share: float = 0.01, max_share: float = 0.25
+    spark: SparkSession,
+    data_dir: str,
+    min_share: float = 0.01,
+    max_share: float = 0.25,
+    examples: int = 5,
 ) -> DataFrame:
     """The subject themes in titles and site searches, and where their demand lacks content.
 
-    A search is unanswered if no title has all its words. Many of those, or many views per title,
-    show a gap. A theme's word is in at least ``min_share`` of the titles or of the searches, which
-    keeps themes few. A word in more than ``max_share`` of the titles is too common to name one.
+    Many unanswered searches, or many searches per title, show a gap. A theme's word is in at least
+    ``min_share`` of the titles or of the searches, which keeps themes few. A word in more than
+    ``max_share`` of the titles is too common to name one. Each theme lists so many ``examples`` of
+    its words and of its unanswered searches; ``unanswered_searches`` lists them all.
     """
-    texts = materialise(_texts(read_events(spark, data_dir)))
-    titles, searches = texts.agg(*sums("titles", "searches")).fillna(0).first()
-    keyed = materialise(_with_key_words(texts, max(1, max_share * titles), min_share * searches))
-    placed = _with_theme(materialise(_with_unanswered(keyed)), min_titles=min_share * titles)
-
+    catalogue = _catalogue(read_events(spark, data_dir), min_share, max_share)
+    supply, unanswered = _supply(catalogue), catalogue.unanswered
+    demand = catalogue.answered.selectExpr("theme", "searches", "0L AS unanswered_searches").union(
+        unanswered.select("theme", "searches", "searches")
+    )
     figures = ("titles", "page_views", "searches", "unanswered_searches")
-    title_words = _by_word(placed).select("theme", "word", "titles")
-    unanswered = placed.selectExpr("theme", "array_join(words, ' ')", "unanswered_searches")
+    title_words = _by_word(supply).select("theme", "word", "titles")
+    terms = unanswered.selectExpr("theme", "array_join(words, ' ')", "searches")
     return (
-        placed.groupBy("theme")
-        .agg(*sums(*figures))
-        .selectExpr("*", "try_divide(page_views, titles) AS views_per_title")
-        .join(_examples(title_words, "top_words"), "theme", "left")
-        .join(_examples(unanswered, "top_unanswered"), "theme", "left")
-        .orderBy(F.desc("unanswered_searches"), F.desc("views_per_title"), "theme")
+        supply.select("theme", "is_subject", "titles", "page_views")
+        .unionByName(demand, allowMissingColumns=True)
+        .groupBy("theme")
+        .agg(*named(is_subject="any(is_subject) <=> true"), *sums(*figures))
+        .fillna(0)
+        .withColumn("searches_per_title", F.try_divide("searches", "titles"))
+        .withColumn("views_per_title", F.try_divide("page_views", "titles"))
+        .join(_examples(title_words, "top_words", examples), "theme", "left")
+        .join(_examples(terms, "top_unanswered", examples), "theme", "left")
+        .orderBy(F.desc("unanswered_searches"), F.desc("searches_per_title"), "theme")
     )
+
+
+def unanswered_searches(
+    spark: SparkSession, data_dir: str, min_share: float = 0.01, max_share: float = 0.25
+) -> DataFrame:
+    """Every search term whose words no title has together, with its theme and how often it came."""
+    unanswered = _catalogue(read_events(spark, data_dir), min_share, max_share).unanswered
+    return unanswered.selectExpr("array_join(words, ' ') AS term", "theme", "searches")

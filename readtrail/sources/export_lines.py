@@ -2,6 +2,7 @@
 
 from functools import reduce
 from operator import or_
+from secrets import token_hex
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +20,21 @@ SINGLE_VALUED_KEYS = ("ga_session_id", "engagement_time_msec", "page_location")
 
 # from_json stops after the first value and would accept '{} junk' or two events run together. So
 # each line is parsed as the first of two list items, and is whole only if the second one follows.
-_BEFORE_LINE, _AFTER_LINE = '{"_items":[', ',{"_end_of_line":true}]}'
-_ITEM = StructType([*PAYLOAD_SCHEMA, StructField("_end_of_line", BooleanType())])
+# The names around the line are random, so that no line can imitate them.
+_ITEMS, _END = (f"_{token_hex(8)}" for _ in range(2))
+_BEFORE_LINE, _AFTER_LINE = f'{{"{_ITEMS}":[', f',{{"{_END}":true}}]}}'
+_ITEM = StructType([*PAYLOAD_SCHEMA, StructField(_END, BooleanType())])
 _ENVELOPE = StructType(
-    [StructField("_items", ArrayType(_ITEM)), StructField("_unreadable", StringType())]
+    [StructField(_ITEMS, ArrayType(_ITEM)), StructField("_unreadable", StringType())]
 )
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_unreadable",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-_ONE_OBJECT = """
-    parsed._unreadable IS NULL AND array_size(parsed._items) <=> 2
-    AND get(parsed._items, 0) IS NOT NULL AND get(parsed._items, 1)._end_of_line <=> true
+_ONE_OBJECT = f"""
+    parsed._unreadable IS NULL AND array_size(parsed.{_ITEMS}) <=> 2
+    AND get(parsed.{_ITEMS}, 0) IS NOT NULL AND get(parsed.{_ITEMS}, 1).{_END} <=> true
 """
 
 
@@ -45,7 +48,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit(_BEFORE_LINE), "raw_line", F.lit(_AFTER_LINE))
     parsed = lines.withColumn("parsed", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
     events = parsed.selectExpr(
-        *lines.columns, f"NOT ({_ONE_OBJECT}) AS malformed", "get(parsed._items, 0) AS event"
+        *lines.columns, f"NOT ({_ONE_OBJECT}) AS malformed", f"get(parsed.{_ITEMS}, 0) AS event"
     ).select(*lines.columns, "malformed", "event.*")
     status = first_match(
         [
@@ -58,7 +61,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return (
         events.withColumn("status", status)
         .withColumn("raw_line", F.expr(f"IF(status = '{ACCEPTED}', NULL, raw_line)"))
-        .drop("malformed", "_end_of_line")
+        .drop("malformed", _END)
     )
 
 

@@ -6,6 +6,7 @@ value into a number.
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -60,6 +61,9 @@ CHANNEL_RULE_SCHEMA = _struct(
 FUNNEL_STAGE_SCHEMA = _struct(
     stage_id=_WHOLE, funnel_name=_TEXT, stage_label=_TEXT, event_name=_TEXT, path_fragment=_TEXT
 )
+CAMPAIGN_SEND_SCHEMA = _struct(
+    send_id=_WHOLE, campaign=_TEXT, user_id=_TEXT, sent_at=TimestampType(), held_out=BooleanType()
+)
 
 TABLE_SCHEMAS = {
     "web_events": EVENT_SCHEMA,
@@ -69,4 +73,5 @@ TABLE_SCHEMAS = {
     "category_rules": CATEGORY_RULE_SCHEMA,
     "channel_rules": CHANNEL_RULE_SCHEMA,
     "funnel_stages": FUNNEL_STAGE_SCHEMA,
+    "campaign_sends": CAMPAIGN_SEND_SCHEMA,
 }

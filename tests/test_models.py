@@ -1,7 +1,7 @@
 """Models must beat simple baselines on held-out data, find planted effects, and never see ahead."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from itertools import islice
 from random import Random
 
@@ -12,12 +12,14 @@ from readtrail.catalog import jobs
 from readtrail.definitions import has_definition
 from readtrail.functions.dates import HOUR_US
 from readtrail.models.forecast import forecast_sessions, sessions_forecast
+from readtrail.models.holdout import campaign_holdout_lift
 from readtrail.models.lift import campaign_lift
 from readtrail.models.page_categories import page_category_classifier
 from readtrail.models.propensity import completion_propensity, module_starts
 from readtrail.models.recommendations import content_recommendations, recommend
 from readtrail.models.segments import audience_segments, content_mixes
-from readtrail.models.topics import NO_THEME, discover_content_topics
+from readtrail.models.text import classify
+from readtrail.models.topics import discover_content_topics, unanswered_searches
 from readtrail.sources.tables import read_events
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import entry, event, frame, midnight_us
@@ -207,22 +209,91 @@ def test_topics_show_the_theme_that_is_sought_in_vain(spark, site):
         event("site_search", params=[entry("search_term", term)])
         for term in Counter(terms).elements()
     ]
-    topics = discover_content_topics(spark, site(pages + searches), max_share=0.5)
-    assert rows_of(topics.drop("page_views", "views_per_title", "top_words")) == [
+    # The page's rarer title answers a search too.
+    renamed = [titled("/heart/0", "The Heart: valve heart0"), titled("/heart/0", "Heart murmur")]
+    murmur = event("site_search", params=[entry("search_term", "murmur")])
+    data_dir = site([*pages, *searches, *renamed, *[murmur] * 50])
+
+    topics = discover_content_topics(spark, data_dir, max_share=0.5)
+    shown = ("theme", "titles", "searches", "unanswered_searches", "top_unanswered")
+    assert rows_of(topics.select(*shown)) == [
         ("skin", 20, 29, 20, "mole rash"),
         ("kidney", 0, 3, 3, "the kidney"),
-        ("heart", 20, 4, 0, None),
+        ("heart", 21, 54, 0, None),
         ("lung", 20, 5, 0, None),
     ]
 
 
+def test_every_unanswered_search_is_listed_and_its_theme_has_a_supply(spark, site):
+    pages = [titled(f"/{n}", f"{'ab'[n % 2]} t{n}" + " dose" * (n < 2)) for n in range(40)]
+    terms = [f"dose x{n}" for n in range(9)] + ["dose"] * 4
+    data_dir = site(
+        pages + [event("site_search", params=[entry("search_term", it)]) for it in terms]
+    )
+
+    listed = unanswered_searches(spark, data_dir, max_share=0.5)
+    assert_same_rows(listed, [(term, "dose", 1) for term in terms[:9]])
+    topics = discover_content_topics(spark, data_dir, max_share=0.5).select(
+        "theme", "titles", "searches"
+    )
+    assert rows_of(topics) == [("dose", 2, 9), ("a", 20, 2), ("b", 20, 2)]
+
+
 def test_topics_recover_the_subjects_that_titles_begin_with(spark, large_sample):
     statement = """
         SELECT DISTINCT lower(split_part(page_title, ':', 1)) FROM event_rows
         WHERE contains(page_title, ':')
     """
-    themes = discover_content_topics(spark, large_sample).where("titles > 0").select("theme")
-    assert_same_rows(themes, [*rows_of(run_sql(large_sample, statement, "event_rows")), [NO_THEME]])
+    themes = discover_content_topics(spark, large_sample).collect()
+    subjects = [row for row in themes if row.is_subject]
+    assert_same_rows(
+        [[row.theme] for row in subjects], run_sql(large_sample, statement, "event_rows")
+    )
+    assert all(row.searches > row.unanswered_searches for row in subjects)
+    assert all(row.titles or row.searches == row.unanswered_searches for row in themes)
+
+
+def test_classifier_knows_every_word_of_a_huge_vocabulary(spark):
+    examples = spark.range(300_000).selectExpr(
+        "array('w' || id) AS words", "string(id % 3) AS kind"
+    )
+    assert classify(examples, "kind", examples).where("predicted != kind").count() == 0
+
+
+def test_small_placebo_campaigns_are_rarely_called_harmful_or_helpful(spark, site):
+    random, events = Random(1), []
+    origins = [("search", "organic")] * 3000 + [
+        ("letter", "email", f"c{n}") for n in range(400)
+    ] * 12
+    for user, origin in enumerate([*origins, ("letter", "email", None)]):
+        events.append(event("session_start", str(user), origin=origin))
+        events += [event("purchase", str(user))] * (random.random() < 0.13)
+    lifts = campaign_lift(spark, site(events)).collect()
+
+    assert len(lifts) == 401 and None in [row.campaign for row in lifts]
+    assert all(row.interval_high > 0 for row in lifts if row.completions == 0)
+    assert np.mean([row.interval_high < 0 for row in lifts]) <= 0.025
+    # With twelve users, the tail nearest to 2.5% that whole completions allow is 6%.
+    assert np.mean([row.interval_low > 0 for row in lifts]) < 0.08
+
+
+def test_holdout_lift_compares_groups_as_they_were_first_assigned(spark, site):
+    def sends(campaign: str, logins: range, held_out: bool, day: int = 15) -> list[dict]:
+        fields = {"campaign": campaign, "held_out": held_out}
+        return [
+            {**fields, "user_id": str(n), "sent_at": datetime(2021, 1, day, tzinfo=UTC)}
+            for n in logins
+        ]
+
+    lists = sends("Winter ", range(200), False) + sends("winter", range(200, 300), True)
+    lists += sends("winter", range(300), False, day=17) + sends("unchecked", range(5), False)
+    completions = [event("purchase", user_id=str(n)) for n in (*range(60), *range(200, 210), 0)]
+    outside = [event("purchase", user_id="99", day=day) for day in ("20210114", "20210122")]
+    data_dir = site(completions + outside, campaign_sends=lists)
+    winter, unchecked = campaign_holdout_lift(spark, data_dir).collect()
+
+    assert winter[:7] == ("winter", 200, 100, 60, 10, 20, 40) and 0 < winter.interval_low < 40
+    assert unchecked[:] == ("unchecked", 5, 0, 5, 0, None, None, None, None)
 
 
 def test_lift_separates_persuasion_and_extra_visits_from_selection(spark, site):
