@@ -11,8 +11,16 @@ from readtrail.events.fields import flatten, only
 from readtrail.events.measures import measures
 from readtrail.functions.expressions import named
 from readtrail.functions.labels import content_category
+from readtrail.sources.journal import Journal
 from readtrail.sources.stored import StoredTable
-from readtrail.sources.tables import REPORTING_DAY, ShardRange, read_events, read_taxonomy
+from readtrail.sources.tables import (
+    REPORTING_DAY,
+    ShardRange,
+    in_shards,
+    read_events,
+    read_taxonomy,
+    shard_versions,
+)
 from readtrail.sources.workspace import materialise, output_folder
 from readtrail.vocabulary import PAGE_VIEW, VISIT
 
@@ -23,6 +31,10 @@ THETA_PRECISION = 16
 # A quantile's rank is off by at most one in this many.
 QUANTILE_ACCURACY = 10_000
 
+_REACH_SCHEMA = """
+    content_category string, page_views bigint, users binary, sessions binary, shard_date string
+"""
+
 
 def summarise_reach(events: DataFrame) -> DataFrame:
     """Views, and sketches of users and sessions, per shard and category: at most 17 kB a row."""
@@ -75,12 +87,19 @@ def approx_reach_by_range(
     """Distinct users and sessions per category for any date range, from stored daily sketches.
 
     Daily distinct counts cannot be added up, but their sketches can, so a change of the date
-    control need not read an event. They are stored as ``daily_reach`` under ``output_dir``.
+    control need not read an event. They are stored as ``daily_reach`` under ``output_dir``, where a
+    later run sketches only the shards that are new or have changed.
     """
-    summaries = summarise_reach(read_events(spark, data_dir))
     folder = output_folder(spark, output_dir, "reach")
-    table = StoredTable(spark, f"{folder}/daily_reach", summaries.schema, sort_by=["shard_date"])
-    table.overwrite(summaries)
+    table = StoredTable(spark, f"{folder}/daily_reach", _REACH_SCHEMA, ["shard_date"])
+
+    def sketch(shards: list[str]) -> None:
+        events = read_events(spark, data_dir, ShardRange(shards[0], shards[-1]))
+        summaries = materialise(summarise_reach(events.where(in_shards(shards))))
+        table.replace_partitions(summaries, covering=shards)
+
+    journal = Journal(spark, f"{folder}/journal")
+    journal.run("sketch_reach", shard_versions(spark, data_dir, "web_events"), sketch)
     return reach_by_range(table.read(), as_of, range_days)
 
 

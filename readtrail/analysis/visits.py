@@ -54,7 +54,8 @@ def visit_origins(
 ) -> DataFrame:
     """Every origin that started each visit, beside the engagement time of that visit alone.
 
-    Joining on user and id keeps apart the users whom the traffic report pools under one id.
+    Joining on user and id keeps apart the users whom the traffic report pools under one id. Like
+    that report, it covers the reporting period unless given other ``shards``.
     """
     origins = (
         session_sources(spark, data_dir, shards)

@@ -9,11 +9,20 @@ from types import NoneType
 from typing import get_args, get_origin
 
 from readtrail.catalog import Job, jobs
+from readtrail.reports.suite import ReportSettings
 from readtrail.session import build_session
 from readtrail.sources.tables import ShardRange
 
 _FORMATS = ("parquet", "orc", "json", "csv")
-_FROM_TEXT = {date: date.fromisoformat, ShardRange: ShardRange.parse}
+
+
+def _thresholds(text: str) -> ReportSettings:
+    """Settings written as ``min_page_sessions=5,top_pages=100``."""
+    pairs = (setting.split("=") for setting in text.split(","))
+    return ReportSettings(**{name: int(value) for name, value in pairs})
+
+
+_FROM_TEXT = {date: date.fromisoformat, ShardRange: ShardRange.parse, ReportSettings: _thresholds}
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -1,93 +1,89 @@
 """The nightly run, from whatever was delivered to the dashboard's data sources."""
 
-import json
-import logging
-from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from readtrail.plans.landing import LandingZone, landing_folder
-from readtrail.plans.publishing import Publication
-from readtrail.reports.suite import DEFAULT_DAYS, all_reports, as_figures, create_views
-from readtrail.sources import files
-from readtrail.sources.shards import newest_exports
-from readtrail.sources.tables import ShardRange, in_shards, read_events, read_table, shard_versions
-
-log = logging.getLogger(__name__)
-
-
-class Journal:
-    """Remembers which version of each item, such as a shard, every step has finished with."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
-
-    def run(
-        self, step: str, versions: Mapping[str, str], action: Callable[[list[str]], object]
-    ) -> None:
-        """Run a repeatable step on the items that are new, changed or were left unfinished."""
-        folder = f"{self._folder}/{step}"
-        entries = files.names_in(self._spark, folder)
-        latest = files.read_text(self._spark, f"{folder}/{entries[-1]}") if entries else "{}"
-        done = json.loads(latest)
-        due = sorted(item for item, version in versions.items() if done.get(item) != version)
-        log.info("%s: %d of %d due", step, len(due), len(versions))
-        if due:
-            self._record(folder, len(entries), done | dict.fromkeys(due))
-            action(due)
-            self._record(folder, len(entries) + 1, done | dict(versions))
-
-    def _record(self, folder: str, number: int, done: Mapping[str, str | None]) -> None:
-        files.create_text(self._spark, f"{folder}/{number:08}.json", json.dumps(done, indent=1))
+from readtrail.plans.publishing import Publication, charts_of
+from readtrail.reports.suite import (
+    DEFAULT_DAYS,
+    ReportSettings,
+    all_reports,
+    as_figures,
+    create_views,
+    labelled_figures,
+)
+from readtrail.sources.tables import REPORTING_DAY, ShardRange, read_table, read_taxonomy
+
+# The charts with figures of their own, rather than a report's rows in another arrangement.
+SUMMARY_CHARTS = (
+    "overview_scorecards",
+    "overall_completion_rate",
+    "engagement_by_category",
+    "channel_share",
+)
+
+
+def _run(
+    spark: SparkSession, data_dir: str, output_dir: str | None, days: int, settings: ReportSettings
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Do whatever is due, and return the published reports and charts."""
+    folder = landing_folder(spark, data_dir, output_dir)
+    zone = LandingZone(spark, folder)
+    versions = zone.catch_up(data_dir)
 
+    def newest_day() -> date:
+        return max(map(date.fromisoformat, zone.store.shards()), default=REPORTING_DAY)
 
-def _land_deliveries(
-    spark: SparkSession, data_dir: str, zone: LandingZone, journal: Journal
-) -> dict[str, str]:
-    """Land the shards whose deliveries changed, and return the version of each delivered shard."""
-    tables = ("web_events", "reexported_events", "export_lines")
-    delivered = {table: shard_versions(spark, data_dir, table) for table in tables}
+    def current_reports() -> dict[str, DataFrame]:
+        return all_reports(zone.store.read(ShardRange.ending(newest_day(), days)), settings)
 
-    def land_history(shards: list[str]) -> None:
-        corrected = delivered["reexported_events"] | newest_exports(zone.store.table.read(shards))
-        history = read_events(spark, data_dir, ShardRange(shards[0], shards[-1]))
-        zone.store.land(history.where(in_shards(shards - corrected.keys())))
+    zone.store.follow(lambda: create_views(current_reports()))
+    recent = ShardRange.ending(newest_day(), days)
+    shards = [f"{day}{versions.get(day)}" for day in zone.store.shards() if day in recent]
+    contents = " ".join([*shards, settings.version()])
+    reports = Publication(spark, f"{folder}/reports", current_reports())
+    zone.journal.run("publish", {"reports": contents}, lambda _: reports.publish())
+    charts = charts_of(spark, folder, newest_day())
+    zone.journal.run("publish", {"charts": contents}, lambda _: charts.publish())
+    return reports.read(), charts.read()
 
-    def land_reexports(shards: list[str]) -> None:
-        reexports = read_table(spark, data_dir, "reexported_events")
-        zone.store.apply_reexports(reexports.where(in_shards(shards)))
 
-    def land_lines(shards: list[str]) -> None:
-        zone.ingest(read_table(spark, data_dir, "export_lines").where(in_shards(shards)))
+def daily_reporting_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: int = DEFAULT_DAYS,
+    settings: ReportSettings = ReportSettings(),
+) -> DataFrame:
+    """Land history, re-exports and new lines, then publish the last days' reports and charts.
 
-    # Later deliveries go on top of earlier ones, so their versions include those beneath them.
-    versions: dict[str, str] = {}
-    for table, land in zip(tables, (land_history, land_reexports, land_lines)):
-        layer = {day: f"{versions.get(day, '')}/{own}" for day, own in delivered[table].items()}
-        journal.run(land.__name__, layer, land)
-        versions |= layer
-    return versions
+    Defines the four views too, and returns every figure of the reports. Run again on the same
+    ``output_dir``, it lands only the shards that were left unfinished or whose files have changed,
+    so a new day costs one day of copying.
+    """
+    reports, _ = _run(spark, data_dir, output_dir, days, settings)
+    return as_figures(reports)
 
 
-def daily_reporting_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = DEFAULT_DAYS
+def site_dashboard_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: int = DEFAULT_DAYS,
+    settings: ReportSettings = ReportSettings(min_source_sessions=5),
 ) -> DataFrame:
-    """Land history, re-exports and new lines, then define and publish the last days' reports.
+    """The nightly run with the site's own taxonomy, channel rules and thresholds.
 
-    Returns every published figure. Run again on the same ``output_dir``, it lands only the shards
-    that were left unfinished or whose files have changed, so a new day costs one day of copying.
+    The two tables come from the data folder unless ``settings`` brings its own. Returns the figures
+    of the published reports and of the charts that sum them up, each with its category or channel.
     """
-    folder = landing_folder(spark, data_dir, output_dir)
-    zone, journal = LandingZone(spark, folder), Journal(spark, f"{folder}/journal")
-    versions = _land_deliveries(spark, data_dir, zone, journal)
-
-    shards = zone.store.shards()
-    recent = ShardRange.ending(date.fromisoformat(shards[-1]), days) if shards else None
-    reports = all_reports(zone.store.read(recent))
-    create_views(reports)
-    publication = Publication(spark, f"{folder}/reports", reports)
-    contents = " ".join(f"{day}{versions.get(day)}" for day in shards if day in recent)
-    journal.run("publish", {"reports": contents}, lambda _: publication.publish())
-    return as_figures(publication.read())
+    own = replace(
+        settings,
+        taxonomy=settings.taxonomy or read_taxonomy(spark, data_dir),
+        channel_rules=settings.channel_rules or read_table(spark, data_dir, "channel_rules"),
+    )
+    reports, charts = _run(spark, data_dir, output_dir, days, own)
+    return labelled_figures(reports | {name: charts[name] for name in SUMMARY_CHARTS})

@@ -4,6 +4,8 @@ Under a job's ``output_dir`` the store is ``web_events.parquet``, so that folder
 ``data_dir`` of any job that reads the log. Rejected lines go to ``quarantine``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from readtrail.events.fields import flatten
@@ -11,32 +13,76 @@ from readtrail.events.measures import measures
 from readtrail.functions.expressions import named, sums
 from readtrail.sources import files
 from readtrail.sources.export_lines import ACCEPTED, accepted_events, check_lines, rejected_lines
+from readtrail.sources.journal import Journal
 from readtrail.sources.schema import QUARANTINE_SCHEMA
-from readtrail.sources.shards import EventStore
-from readtrail.sources.stored import StoredTable, distinct_values
-from readtrail.sources.tables import ShardRange, read_events, read_table, table_path
+from readtrail.sources.shards import EventStore, newest_exports
+from readtrail.sources.stored import StoredTable
+from readtrail.sources.tables import (
+    ShardRange,
+    in_shards,
+    read_events,
+    read_table,
+    shard_versions,
+    table_path,
+)
 from readtrail.sources.workspace import cached, output_folder
 
+# The kinds of delivery. For one day, a later kind goes on top of an earlier one.
+DELIVERIES = ("web_events", "reexported_events", "export_lines")
+
 
 class LandingZone:
-    """An event store and its quarantine, side by side in one folder."""
+    """An event store, its quarantine and the journal of what was landed, in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self.journal = Journal(spark, f"{folder}/journal")
         self.store = EventStore(spark, table_path(folder, "web_events"))
         self.quarantine = StoredTable(
             spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, ["shard_date"]
         )
 
-    def ingest(self, lines: DataFrame) -> list[str]:
-        """Check whole days of export lines, replace what is stored for them, and name the days.
+    def ingest(self, lines: DataFrame) -> dict[str, bool]:
+        """Check whole days of export lines and store them; tell for each day whether it was landed.
 
         A day with no acceptable line keeps its shard: a broken delivery must not erase good data.
         """
         with cached(check_lines(lines)) as checked:
             self.store.land(accepted_events(checked))
-            days = distinct_values(checked, "shard_date")
-            self.quarantine.replace_partitions(rejected_lines(checked), covering=days)
-        return days
+            days = checked.groupBy("shard_date").agg(*named(landed=f"any(status = '{ACCEPTED}')"))
+            landed = dict(days.collect())
+            self.quarantine.replace_partitions(rejected_lines(checked), covering=landed.keys())
+        return landed
+
+    def catch_up(self, data_dir: str, deliveries: Sequence[str] = DELIVERIES) -> dict[str, str]:
+        """Land the shards whose deliveries changed, and return the version of each delivered shard.
+
+        A day that a re-export has corrected never falls back to the plain export.
+        """
+        spark = self._spark
+        delivered = {table: shard_versions(spark, data_dir, table) for table in deliveries}
+
+        def land_history(shards: list[str]) -> None:
+            corrected = newest_exports(self.store.table.read(shards))
+            plain = set(shards).difference(corrected, delivered.get("reexported_events", ()))
+            history = read_events(spark, data_dir, ShardRange(shards[0], shards[-1]))
+            self.store.land(history.where(in_shards(plain)))
+
+        def land_reexports(shards: list[str]) -> None:
+            reexports = read_table(spark, data_dir, "reexported_events")
+            self.store.apply_reexports(reexports.where(in_shards(shards)))
+
+        def land_lines(shards: list[str]) -> None:
+            self.ingest(read_table(spark, data_dir, "export_lines").where(in_shards(shards)))
+
+        # A delivery's version includes those beneath it, so it is landed again when they are.
+        versions: dict[str, str] = {}
+        for table, land in zip(DELIVERIES, (land_history, land_reexports, land_lines)):
+            days = delivered.get(table, {})
+            layer = {day: f"{versions.get(day, '')}/{own}" for day, own in days.items()}
+            self.journal.run(land.__name__, layer, land)
+            versions |= layer
+        return versions
 
 
 def landing_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
@@ -67,20 +113,21 @@ def land_daily_shards(
 def replace_reexported_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the export, let each day's latest re-export replace that day, and compare the shards."""
-    store = LandingZone(spark, landing_folder(spark, data_dir, output_dir)).store
-    events = read_events(spark, data_dir)
-    store.land(events)
-    store.apply_reexports(read_table(spark, data_dir, "reexported_events"))
+    """Land the export, let each day's latest re-export replace that day, and compare the shards.
+
+    Run again on the same ``output_dir``, it writes only the days whose deliveries have changed.
+    """
+    zone = LandingZone(spark, landing_folder(spark, data_dir, output_dir))
+    zone.catch_up(data_dir, ("web_events", "reexported_events"))
 
     fields = ("shard_date", "exported_at", "session_id", "engagement_time_msec")
     figures = ("events", "sessions", "engagement_ms")
     after = (
-        flatten(store.table.read(), *fields)
+        flatten(zone.store.table.read(), *fields)
         .groupBy("shard_date", "exported_at")
         .agg(*measures(*figures))
     )
-    before = events.groupBy("shard_date").agg(*named(before="count(*)"))
+    before = read_events(spark, data_dir).groupBy("shard_date").agg(*named(before="count(*)"))
     return after.join(before, "shard_date", "left").selectExpr(
         "shard_date", "exported_at", "coalesce(before, 0) AS events_before", *figures
     )
@@ -103,7 +150,8 @@ def ingest_export_lines(
         "page_location",
         "param_entries",
     )
-    landed = flatten(zone.store.table.read(days), "shard_date", *fields, having=["line_id"])
+    shards = zone.store.table.read([day for day, was_landed in days.items() if was_landed])
+    landed = flatten(shards, "shard_date", *fields, having=["line_id"])
     accepted = landed.selectExpr("line_id", "shard_date", f"'{ACCEPTED}' AS status", *fields)
     rejected = zone.quarantine.read(days).drop("raw_line")
     return accepted.unionByName(rejected, allowMissingColumns=True)

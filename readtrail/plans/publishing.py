@@ -9,10 +9,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from readtrail.reports.dashboard import all_charts
-from readtrail.reports.suite import all_reports, as_figures
+from readtrail.reports.suite import REPORTS, ReportSettings, all_reports, as_figures
 from readtrail.sources.stored import StoredTable
 from readtrail.sources.tables import REPORTING_PERIOD, ShardRange, read_events
-from readtrail.sources.workspace import materialise, output_folder
+from readtrail.sources.workspace import materialise, output_folder, release
 
 
 class Publication:
@@ -35,17 +35,16 @@ class Publication:
         with ThreadPoolExecutor(len(self._reports)) as pool:
             computed = list(pool.map(in_session(materialise), self._reports.values()))
             list(pool.map(in_session(StoredTable.overwrite), self._tables.values(), computed))
+        release(*computed)
 
     def read(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self._tables.items()}
 
 
-def _published(
-    spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    publication = Publication(spark, folder, reports)
-    publication.publish()
-    return publication.read()
+def charts_of(spark: SparkSession, folder: str, as_of: date) -> Publication:
+    """Every chart's table, drawn from the reports published in a folder. Reads no event."""
+    reports = {name: spark.read.parquet(f"{folder}/reports/{name}") for name in REPORTS}
+    return Publication(spark, f"{folder}/charts", all_charts(reports, as_of))
 
 
 def publish_reports(
@@ -53,11 +52,14 @@ def publish_reports(
     data_dir: str,
     output_dir: str | None = None,
     shards: ShardRange = REPORTING_PERIOD,
+    settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Publish each of the four reports as its own table, and list the figures that they hold."""
     folder = output_folder(spark, output_dir, "reports")
-    reports = all_reports(read_events(spark, data_dir, shards))
-    return as_figures(_published(spark, f"{folder}/reports", reports))
+    reports = all_reports(read_events(spark, data_dir, shards), settings)
+    publication = Publication(spark, f"{folder}/reports", reports)
+    publication.publish()
+    return as_figures(publication.read())
 
 
 def publish_dashboard(
@@ -65,17 +67,18 @@ def publish_dashboard(
     data_dir: str,
     output_dir: str | None = None,
     shards: ShardRange = REPORTING_PERIOD,
+    settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Publish the reports and, from those alone, the table behind every chart; count their rows.
 
     Run one by one, the charts' jobs would each read the log again.
     """
     folder = output_folder(spark, output_dir, "dashboard")
-    events = read_events(spark, data_dir, shards)
-    reports = _published(spark, f"{folder}/reports", all_reports(events))
-    charts = all_charts(reports, as_of=date.fromisoformat(shards.last))
+    publish_reports(spark, data_dir, folder, shards, settings)
+    charts = charts_of(spark, folder, as_of=date.fromisoformat(shards.last))
+    charts.publish()
     sizes = (
         rows.selectExpr(f"'{name}' AS chart", "count(*) AS row_count")
-        for name, rows in _published(spark, f"{folder}/charts", charts).items()
+        for name, rows in charts.read().items()
     )
     return reduce(DataFrame.union, sizes)

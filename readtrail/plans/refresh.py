@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from readtrail.functions.dates import is_among
 from readtrail.reports.sessions import add_up_session_days, summarise_days, total_session_days
+from readtrail.sources.journal import Journal
 from readtrail.sources.shards import delivered_rows, newest_exports
 from readtrail.sources.stored import StoredTable, distinct_values
 from readtrail.sources.tables import (
@@ -15,9 +16,12 @@ from readtrail.sources.tables import (
     in_shards,
     read_events,
     read_table,
+    shard_versions,
 )
 from readtrail.sources.workspace import materialise, output_folder
 
+_STEP = "refresh"
+
 _TOTALS_SCHEMA = """
     date date, session_id bigint, user_pseudo_id string, engagement_ms bigint,
     pdf_downloads bigint, cme_completions bigint, cme_starts bigint, shard_date string
@@ -59,7 +63,7 @@ class StoredDailyReport:
     def build(self, events: DataFrame) -> None:
         """Compute the report in full, replacing any earlier version."""
         self.totals.overwrite(total_session_days(events, "shard_date"))
-        report = _summarised(self.totals.read()).selectExpr("*", "'inserted' AS row_state")
+        report = _summarised(self.totals.read()).selectExpr("*", "'unchanged' AS row_state")
         self.report.rewrite(lambda _: report)
 
     def refresh(self, new_shards: DataFrame) -> None:
@@ -90,11 +94,32 @@ def refresh_sessions_daily(
 ) -> DataFrame:
     """Store the daily report, then upsert only the dates that re-exported shards touch.
 
-    ``row_state`` tells whether the refresh inserted or updated a date or left it unchanged. A date
-    that lost all its sessions is deleted.
+    ``row_state`` tells whether the latest refresh inserted or updated a date or left it unchanged.
+    A date that lost all its sessions is deleted. Run again on the same ``output_dir``, it takes in
+    only new or changed shards, and keeps earlier corrections until a later re-export replaces them.
     """
-    report = StoredDailyReport(spark, output_folder(spark, output_dir, "refresh"))
-    report.build(read_events(spark, data_dir, shards))
+    folder = output_folder(spark, output_dir, "refresh")
+    report, journal = StoredDailyReport(spark, folder), Journal(spark, f"{folder}/journal")
+    log = read_events(spark, data_dir, shards)
+    exported = shard_versions(spark, data_dir, "web_events")
+    plain = {day: version for day, version in exported.items() if day in shards}
+    if not journal.finished(_STEP):
+        journal.run(_STEP, plain, lambda _: report.build(log))
+    stored = journal.finished(_STEP)
+    if not all(day in shards for day in stored):
+        raise ValueError("the stored report covers shards outside this range; use a new output_dir")
+
+    # A corrected day's version is the time of its re-export.
     reexports = shards.select(read_table(spark, data_dir, "reexported_events"))
-    report.refresh(delivered_rows(reexports, newest_exports(reexports)))
+    corrected = {day: time for day, time in stored.items() if isinstance(time, int)}
+    for day, time in newest_exports(reexports).items():
+        corrected[day] = max(time, corrected.get(day, time))
+
+    def take_in(days: list[str]) -> None:
+        deliveries = {day: corrected[day] for day in days if day in corrected}
+        redelivered = delivered_rows(reexports, deliveries)
+        unrevised = log.where(in_shards(days - corrected.keys()))
+        report.refresh(unrevised.unionByName(redelivered.drop("exported_at")))
+
+    journal.run(_STEP, plain | corrected, take_in)
     return report.read()

@@ -1,42 +1,90 @@
 """The four reports together: as a set, as SQL views, and as one long table of figures."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from readtrail.reports.content import content_report
+from readtrail.analysis.rules import apply_channel_rules
+from readtrail.analysis.taxonomy import with_taxonomy_category
+from readtrail.reports.content import MIN_PAGE_SESSIONS, TOP_PAGES, content_report
 from readtrail.reports.funnel import funnel_report
 from readtrail.reports.sessions import daily_report
-from readtrail.reports.traffic import traffic_report
-from readtrail.sources.tables import REPORTING_DAY, REPORTING_PERIOD, ShardRange, read_events
+from readtrail.reports.traffic import MIN_SOURCE_SESSIONS, traffic_report
+from readtrail.sources.shards import EventStore
+from readtrail.sources.tables import (
+    REPORTING_DAY,
+    REPORTING_PERIOD,
+    ShardRange,
+    read_events,
+    table_path,
+)
+from readtrail.vocabulary import ENGAGED_MS
 
 # The dashboard's date control opens on this many days.
 DEFAULT_DAYS = 30
 
 
 class Report(NamedTuple):
-    """How to compute a report from events, and which columns name a row and count its sessions."""
+    """Which columns of a report name a row and count its sessions."""
 
-    compute: Callable[[DataFrame], DataFrame]
     item_column: str
     sessions_column: str = "sessions"
 
 
 REPORTS = {
-    "sessions_daily": Report(daily_report, "date"),
-    "content_performance": Report(content_report, "page_path", "unique_sessions"),
-    "event_funnel": Report(funnel_report, "funnel_stage"),
-    "traffic_source": Report(traffic_report, "source"),
+    "sessions_daily": Report("date"),
+    "content_performance": Report("page_path", "unique_sessions"),
+    "event_funnel": Report("funnel_stage"),
+    "traffic_source": Report("source"),
 }
 
 
-def all_reports(events: DataFrame) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class ReportSettings:
+    """A site's own choices for the four reports. The defaults give the standard reports.
+
+    ``taxonomy`` and ``channel_rules`` are tables that take the place of the built-in rules.
+    """
+
+    taxonomy: DataFrame | None = None
+    channel_rules: DataFrame | None = None
+    engaged_ms: int = ENGAGED_MS
+    min_page_sessions: int = MIN_PAGE_SESSIONS
+    top_pages: int = TOP_PAGES
+    min_source_sessions: int = MIN_SOURCE_SESSIONS
+
+    def version(self) -> str:
+        """A text that changes with any setting, including the content of the tables."""
+
+        def token(value: object) -> object:
+            if isinstance(value, DataFrame):
+                return value.selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()[0]
+            return value
+
+        return repr([token(value) for value in vars(self).values()])
+
+
+def all_reports(
+    events: DataFrame, settings: ReportSettings = ReportSettings()
+) -> dict[str, DataFrame]:
     """The four reports over the same events, by name. Nothing is computed yet."""
-    return {name: report.compute(events) for name, report in REPORTS.items()}
+    engaged_ms = settings.engaged_ms
+    content = content_report(events, engaged_ms, settings.min_page_sessions, settings.top_pages)
+    if settings.taxonomy is not None:
+        labelled = with_taxonomy_category(content.drop("content_category"), settings.taxonomy)
+        content = labelled.select(*content.columns).orderBy(F.desc("engaged_sessions"), "page_path")
+    traffic = traffic_report(events, engaged_ms, settings.min_source_sessions)
+    if settings.channel_rules is not None:
+        labelled = apply_channel_rules(traffic.drop("channel_group"), settings.channel_rules)
+        traffic = labelled.select(*traffic.columns).orderBy(F.desc("sessions"), "source", "medium")
+    reports = daily_report(events, engaged_ms), content, funnel_report(events), traffic
+    return dict(zip(REPORTS, reports))
 
 
 def create_views(reports: Mapping[str, DataFrame]) -> None:
@@ -45,44 +93,69 @@ def create_views(reports: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(f"v_{name}")
 
 
-def as_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Reports of different shapes as one table, with a row for each figure in them."""
+def labelled_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Reports and charts of different shapes as one table, with a row for each figure in them."""
 
     def figures(name: str, rows: DataFrame) -> DataFrame:
+        def any_of(*columns: str) -> str:
+            return f"string({next((it for it in columns if it in rows.columns), 'NULL')})"
+
         metrics = [
             column.name
             for column in rows.schema
             if isinstance(column.dataType, NumericType) and column.name != "stage_order"
         ]
+        keys = {
+            "table_name": f"'{name}'",
+            "item": any_of(REPORTS[name].item_column) if name in REPORTS else any_of(),
+            "medium": any_of("medium"),
+            "label": any_of("content_category", "channel_group"),
+        }
         return rows.selectExpr(
-            f"'{name}' AS report",
-            f"string({REPORTS[name].item_column}) AS item",
-            "medium" if "medium" in rows.columns else "string(NULL) AS medium",
+            *(f"{value} AS {key}" for key, value in keys.items()),
             *(f"double({metric}) AS {metric}" for metric in metrics),
-        ).unpivot(["report", "item", "medium"], metrics, "metric", "metric_value")
+        ).unpivot(list(keys), metrics, "metric", "metric_value")
 
-    return reduce(DataFrame.union, (figures(name, rows) for name, rows in reports.items()))
+    return reduce(DataFrame.union, (figures(name, rows) for name, rows in tables.items()))
+
+
+def as_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The figures of reports, whose rows need no label to be told apart."""
+    return labelled_figures(reports).drop("label").withColumnRenamed("table_name", "report")
 
 
 def reports_for_date_range(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, days: int = DEFAULT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DAY,
+    days: int = DEFAULT_DAYS,
+    settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Every figure of the four reports under the dashboard's date control.
 
     Distinct counts, thresholds and the top pages cannot be narrowed afterwards, so the range
     selects shards and the reports are computed from those.
     """
-    return as_figures(all_reports(read_events(spark, data_dir, ShardRange.ending(as_of, days))))
+    events = read_events(spark, data_dir, ShardRange.ending(as_of, days))
+    return as_figures(all_reports(events, settings))
 
 
 def register_reporting_views(
-    spark: SparkSession, data_dir: str, shards: ShardRange = REPORTING_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    shards: ShardRange = REPORTING_PERIOD,
+    settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
-    """Define the four reporting views for SQL users, and return a summary queried from each."""
-    reports = all_reports(read_events(spark, data_dir, shards))
-    create_views(reports)
+    """Define the four reporting views for SQL users, and return a summary queried from each.
+
+    Days that this application lands in the log show on the views' next read.
+    """
+    EventStore(spark, table_path(data_dir, "web_events")).follow(
+        lambda: create_views(all_reports(read_events(spark, data_dir, shards), settings))
+    )
 
-    def summary(name: str, columns: list[str]) -> str:
+    def summary(name: str) -> str:
+        columns = spark.table(f"v_{name}").columns
         engaged = "coalesce(sum(engaged_sessions), 0)" if "engaged_sessions" in columns else "NULL"
         return f"""
             SELECT 'v_{name}' AS view_name,
@@ -93,4 +166,4 @@ def register_reporting_views(
             FROM v_{name}
         """
 
-    return spark.sql("UNION ALL".join(summary(name, reports[name].columns) for name in reports))
+    return spark.sql("UNION ALL".join(map(summary, REPORTS)))

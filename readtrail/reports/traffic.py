@@ -102,7 +102,10 @@ def traffic_source(
 def session_sources(
     spark: SparkSession, data_dir: str, shards: ShardRange = REPORTING_PERIOD
 ) -> DataFrame:
-    """Every session start with its date, source, medium, campaign and channel."""
+    """Every session start in ``shards`` with its date, source, medium, campaign and channel.
+
+    Like the traffic report, it covers the reporting period unless given another range.
+    """
     starts = only(read_events(spark, data_dir, shards), SESSION_START)
     return flatten(starts, *VISIT, "date", "source", "medium", "campaign", "channel_group")
 
@@ -110,7 +113,10 @@ def session_sources(
 def session_metrics(
     spark: SparkSession, data_dir: str, shards: ShardRange = REPORTING_PERIOD
 ) -> DataFrame:
-    """Time, module starts and completions per session id, including ids that have no start."""
+    """Time, module starts and completions per session id, including ids that have no start.
+
+    Like the traffic report, it covers the reporting period unless given other ``shards``.
+    """
     events = _session_events(read_events(spark, data_dir, shards))
     return events.groupBy("session_id").agg(*measures(*_OUTCOMES))
 

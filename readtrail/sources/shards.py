@@ -1,14 +1,18 @@
 """The event store: the log as one folder per delivery day."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readtrail.sources import files
 from readtrail.sources.schema import EVENT_SCHEMA, STORED_EVENT_SCHEMA
 from readtrail.sources.stored import StoredTable
 from readtrail.sources.tables import ShardRange, in_shards
 
+# For each session, the store that its views read and how to define them anew.
+_followers: dict[SparkSession, tuple[str, Callable[[], object]]] = {}
+
 
 def newest_exports(rows: DataFrame) -> dict[str, int]:
     """The time, in microseconds, of each re-exported day's latest delivery: one entry per day."""
@@ -36,6 +40,7 @@ class EventStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._name = files.full_name(spark, path)
         self.table = StoredTable(
             spark, path, STORED_EVENT_SCHEMA, ["shard_date"], ["event_name", "event_timestamp"]
         )
@@ -46,6 +51,18 @@ class EventStore:
         Exports usually come in day order. They are then copied task by task, with no shuffle.
         """
         self.table.replace_partitions(events, regroup=_mixes_days(events))
+        for session, (store, renew) in list(_followers.items()):
+            if session.sparkContext is self.table.spark.sparkContext and store == self._name:
+                renew()
+
+    def follow(self, renew: Callable[[], object]) -> None:
+        """Call ``renew`` now, and whenever any session of this application has landed days here.
+
+        A DataFrame keeps the list of files that it began with, so views need this to stay current.
+        A session follows one store at a time.
+        """
+        renew()
+        _followers[self.table.spark] = self._name, renew
 
     def apply_reexports(self, reexports: DataFrame) -> None:
         """Land each day's latest re-export, unless the store holds an even later one.

@@ -89,12 +89,17 @@ def _shard_in(path_column: str) -> str:
 def shard_versions(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
     """For each shard of a table, a token that changes when any file with rows of it does.
 
+    Where each day has its own folder no file is opened.
     Only the log must exist; any other table that is absent has no shards.
     """
+    path = table_path(data_dir, table)
     if table == "web_events" and _has_daily_exports(spark, data_dir):
         listing = spark.read.load(f"{data_dir}/events_*", "binaryFile", recursiveFileLookup=True)
         shard_date = _shard_in("path")
-    elif files.exists(spark, table_path(data_dir, table)):
+    elif any(name.startswith("shard_date=") for name in files.names_in(spark, path)):
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        shard_date = "regexp_extract(path, '.*/shard_date=([0-9]{8})/') AS shard_date"
+    elif files.exists(spark, path):
         listing, shard_date = read_table(spark, data_dir, table), "shard_date"
     else:
         return {}

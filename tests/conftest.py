@@ -35,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory, event_log_dir: Path) -> Iter
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

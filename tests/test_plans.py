@@ -1,22 +1,27 @@
 """Jobs that keep tables current must survive being stopped and being run again."""
 
+from datetime import date
 from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
 
+from readtrail.analysis.sketches import approx_reach_by_range
 from readtrail.catalog import jobs
-from readtrail.plans.daily_run import Journal, daily_reporting_run
-from readtrail.plans.landing import LandingZone, land_daily_shards
+from readtrail.plans.daily_run import daily_reporting_run
+from readtrail.plans.landing import LandingZone, land_daily_shards, replace_reexported_shards
 from readtrail.plans.profiles import ProfileStore, merge_user_profiles
 from readtrail.plans.publishing import Publication, publish_dashboard, publish_reports
-from readtrail.plans.refresh import StoredDailyReport
+from readtrail.plans.refresh import StoredDailyReport, refresh_sessions_daily
+from readtrail.plans.retention import expire_ids
 from readtrail.reports.content import content_performance
+from readtrail.reports.suite import ReportSettings
+from readtrail.sources.journal import Journal
 from readtrail.sources.shards import EventStore
 from readtrail.sources.tables import read_events
 from tests.support.compare import assert_same_rows, defined_result, rows_of
 from tests.support.failures import stopped_after, stopped_before_marking
-from tests.support.tables import as_json, event, export_lines, reexport, write_rows
+from tests.support.tables import as_json, event, export_lines, frame, reexport, write_rows
 
 
 def test_daily_run_resumes_after_a_stop_in_every_step(spark, messy_site, tmp_path):
@@ -173,3 +178,107 @@ def test_a_stopped_batch_is_finished_before_an_overlapping_one(spark, site, tmp_
     store.apply(log.where(f"shard_date != '{days[0]}'"), days)
     assert store.batches() == [[day] for day in days]
     assert rows_of(store.read().select("events", "sessions")) == [(3, 1)]
+
+
+class Deliveries:
+    """A data folder with a daily export per day, and a table of re-exports that is replaced."""
+
+    def __init__(self, folder) -> None:
+        self._data, self._output = folder / "data", folder / "output"
+        self.folders = str(self._data), str(self._output)
+
+    @staticmethod
+    def sessions(day: int, count: int) -> list[dict]:
+        return [event(session=number, day=f"2021010{day}", url="/a") for number in range(count)]
+
+    def export(self, day: int, count: int) -> None:
+        path = self._data / "web_events.parquet" / f"shard_date=2021010{day}" / "part.parquet"
+        write_rows(path, "web_events", self.sessions(day, count))
+
+    def reexport(self, day: int, count: int, hour: int) -> None:
+        rows = reexport(self.sessions(day, count), hour)
+        write_rows(self._data / "reexported_events.parquet", "reexported_events", rows)
+
+    def stored_files(self, day: int) -> set:
+        found = set(self._output.glob(f"*/shard_date=2021010{day}/*"))
+        assert found
+        return found
+
+
+@pytest.mark.parametrize("job", [refresh_sessions_daily, replace_reexported_shards])
+def test_a_later_run_keeps_earlier_corrections_and_untouched_files(spark, tmp_path, job):
+    deliveries = Deliveries(tmp_path)
+
+    def sessions_after(day: int, count: int, hour: int) -> list[int]:
+        deliveries.reexport(day, count, hour)
+        return [row.sessions for row in sorted(job(spark, *deliveries.folders).collect())]
+
+    for day in (1, 2, 3):
+        deliveries.export(day, 1)
+    assert sessions_after(day=1, count=5, hour=2) == [5, 1, 1]
+    untouched = [deliveries.stored_files(day) for day in (1, 3)]
+    deliveries.export(4, 2)
+    assert sessions_after(day=2, count=7, hour=2) == [5, 7, 1, 2]
+    assert sessions_after(day=1, count=9, hour=1) == [5, 7, 1, 2]
+    assert untouched == [deliveries.stored_files(day) for day in (1, 3)]
+
+
+def test_reach_sketches_only_new_and_changed_shards(spark, tmp_path):
+    deliveries = Deliveries(tmp_path)
+
+    def views(days: int) -> int:
+        reach = approx_reach_by_range(spark, *deliveries.folders, date(2021, 1, 3), [days])
+        return reach.first().page_views
+
+    deliveries.export(1, 1)
+    deliveries.export(2, 2)
+    assert views(3) == 3
+    sketches = [deliveries.stored_files(day) for day in (1, 2)]
+    assert views(2) == 2 and sketches == [deliveries.stored_files(day) for day in (1, 2)]
+    deliveries.export(2, 4)
+    deliveries.export(3, 8)
+    assert views(3) == 13 and sketches[0] == deliveries.stored_files(1)
+
+
+def test_changed_settings_reach_views_reports_and_charts(spark, site, tmp_path):
+    data_dir = site([event(url="/cme/a", ms=20_000)])
+
+    def run(category: str) -> list[tuple]:
+        taxonomy = frame(spark, [("/cme/a", category)], "page_path string, content_category string")
+        settings = ReportSettings(taxonomy, min_page_sessions=1)
+        daily_reporting_run(spark, data_dir, str(tmp_path), settings=settings)
+        assert spark.table("v_content_performance").first().content_category == category
+        return rows_of(pq.read_table(tmp_path / "charts" / "engagement_by_category"))
+
+    assert run("Courses") == [("Courses", 1)]
+    assert run("Lessons") == [("Lessons", 1)]
+
+
+def test_expiry_rewrites_only_shards_with_expired_ids_and_resumes(spark, site, tmp_path):
+    visitors = [
+        (1, "gone", "a"),
+        (1, "", "kept"),
+        (2, "a", None),
+        (3, "b", "b"),
+        (4, "a", "kept"),
+        (5, None, ""),
+    ]
+    store = EventStore(spark, str(tmp_path / "store"))
+    log = [event(user=user, user_id=login, day=f"2021010{day}") for day, user, login in visitors]
+    store.land(read_events(spark, site(log)))
+
+    def stored_files(days: str) -> set:
+        return set(tmp_path.glob(f"store/shard_date=2021010[{days}]/*"))
+
+    untouched, replaced = stored_files("245"), stored_files("13")
+    for moment in ("staged/0", "done/0"):
+        with stopped_before_marking(moment):
+            expire_ids(store, retention_days=2)
+    expire_ids(store, retention_days=2)
+
+    expected = [(None, None), (None, "kept"), ("a", None), (None, None), ("a", "kept"), (None, "")]
+    assert_same_rows(store.read().select("user_pseudo_id", "user_id"), expected)
+    assert stored_files("245") == untouched and not stored_files("13") & replaced
+    everything = stored_files("12345")
+    expire_ids(store, retention_days=2)
+    assert stored_files("12345") == everything

@@ -3,12 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from readtrail.catalog import jobs
 from readtrail.plans.landing import LandingZone
 from readtrail.sources.shards import EventStore
+from readtrail.sources.stored import StoredTable
 from readtrail.sources.tables import read_events
+from readtrail.streaming.ingest import Deduplication
 
 REPORTS = ("sessions_daily", "content_performance", "event_funnel", "traffic_source")
 
@@ -30,7 +32,6 @@ ONE_PASS_JOBS = (
     "rolling_active_users",
     "sessions_forecast",
     "shard_quality_audit",
-    "suspected_robots",
     "weekly_cohort_retention",
     "weekly_top_pages",
 )
@@ -107,3 +108,34 @@ def test_landing_shuffles_only_input_that_mixes_days(spark, tmp_path, day, files
     store = EventStore(spark, str(tmp_path))
     store.land(events)
     assert (store.read().count(), len(store.read().inputFiles())) == (200, files)
+
+
+@pytest.mark.parametrize("job", ["suspected_robots", "page_transitions", "site_search_outcomes"])
+def test_jobs_with_stored_steps_also_scan_the_log_once(
+    spark, messy_site, plan_of, monkeypatch, job
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    plans.append(plan_of(jobs()[job](spark, messy_site)))
+    assert len(re.findall(r"^Location: .*web_events", "".join(plans), re.MULTILINE)) == 1
+    steps = operators(plans[0])
+    assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
+    assert "double_value" not in plans[0]
+
+
+def test_removing_copies_shuffles_whole_events_once(
+    spark, messy_site, plan_of, monkeypatch, tmp_path
+):
+    plans = []
+    monkeypatch.setattr(StoredTable, "_write", lambda _, rows, mode: plans.append(plan_of(rows)))
+    jobs()["deduplicate_events"](spark, messy_site)
+    stream = Deduplication(read_events(spark, messy_site), str(tmp_path))
+    stream.apply(stream.prepared, 0)
+
+    carrying_events = r"^\(\d+\) Exchange\nInput .*event_params"
+    assert [len(re.findall(carrying_events, plan, re.MULTILINE)) for plan in plans] == [1, 1]

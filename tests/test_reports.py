@@ -142,14 +142,20 @@ def test_time_series_ends_on_the_given_day(spark, worked):
     assert rows_of(series) == [(date(2024, 1, 1), 2, 1)]
 
 
-def test_views_show_shards_landed_after_they_were_defined(spark, site, tmp_path):
-    store = LandingZone(spark, str(tmp_path)).store
-    store.land(read_events(spark, site([event(day="20210101")])))
-    register_reporting_views(spark, str(tmp_path))
-    store.land(read_events(spark, site([event(day="20210102")])))
+def test_views_show_new_and_replaced_shards_on_their_next_read(spark, site, tmp_path):
+    def land(day: str, sessions: int) -> None:
+        writer, events = spark.newSession(), [event(session=n, day=day) for n in range(sessions)]
+        LandingZone(writer, str(tmp_path)).store.land(read_events(writer, site(events)))
+
+    def sessions() -> list[tuple]:
+        return rows_of(spark.sql("SELECT sessions FROM v_sessions_daily"))
 
-    spark.catalog.refreshTable("v_sessions_daily")
-    assert spark.sql("SELECT count(*) FROM v_sessions_daily").first()[0] == 2
+    land("20210101", 5)
+    register_reporting_views(spark, str(tmp_path))
+    land("20210102", 2)
+    assert sessions() == [(5,), (2,)]
+    land("20210101", 3)
+    assert sessions() == [(3,), (2,)]
 
 
 @pytest.mark.parametrize("text", ["20210230", "2021-01-01", "20210102:20210101", "1' OR '1"])

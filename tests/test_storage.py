@@ -6,13 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from readtrail.plans.landing import LandingZone
+from readtrail.plans.landing import LandingZone, ingest_export_lines
 from readtrail.quality.repairs import deduplicate_events, without_copies
+from readtrail.sources import files
 from readtrail.sources.export_lines import check_lines
+from readtrail.sources.layered import LayeredTable
 from readtrail.sources.shards import EventStore
 from readtrail.sources.stored import BatchLog, StoredTable
 from readtrail.sources.tables import ShardRange, read_events, read_table
-from readtrail.sources.workspace import materialise, shared_root
+from readtrail.sources.workspace import materialise, release, shared_root
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import stopped_before_marking
 from tests.support.tables import as_json, entry, event, export_lines, frame, reexport
@@ -92,6 +94,8 @@ def test_each_line_gets_the_first_status_that_applies(spark, site):
             *("", "null", "17", '"text"', "retrying", good[:-1], f"[{good}]"),
             good.replace('"', "'"),
             *(good + tail for tail in (" x", good, f",{good}", "]}", ",{}]}", "}", ",")),
+            good + ',{"_end_of_line":true}]} junk',
+            '{}],"_items":[' + good,
             as_json(event(event_timestamp="1", event_date="bad")),
             as_json(event(geo="")),
             as_json(event(event_params="(dropped)")),
@@ -102,6 +106,7 @@ def test_each_line_gets_the_first_status_that_applies(spark, site):
         "repeated_key": [as_json(event(params=repeated))],
         "accepted": [
             f" {good}\r\n",
+            as_json(event(_end_of_line="text")),
             as_json(event(consent={"given": [1]}, _unreadable="x", event_params=None)),
             as_json(event(params=[entry("tag", "a"), entry("tag", "b"), None])),
             as_json(event(params=[entry("hours", 2, "float_value")])),
@@ -126,6 +131,41 @@ def test_redelivered_lines_replace_quarantine_but_broken_ones_erase_nothing(spar
     assert deliver(as_json(event(user="b"))) == (["b"], [])
 
 
+def test_a_wholly_rejected_redelivery_reports_only_its_own_lines(spark, site, tmp_path):
+    for texts in ([as_json(event())] * 2, ["{"]):
+        lines = ingest_export_lines(spark, site(export_lines=export_lines(texts)), str(tmp_path))
+    assert rows_of(lines.select("line_id", "status")) == [(1, "malformed")]
+
+
+def test_a_flood_of_copies_counts_like_any_other(spark, site):
+    flood = [event(shard_date="20210116")] * 1500 + [event(), event(ms=1), event(ms=1)]
+    kept = deduplicate_events(spark, site([*flood, *[event(at=5)] * 3]))
+    assert_same_rows(kept.select("shard_date", "copies"), [("20210115", n) for n in (1501, 2, 3)])
+
+
+def test_layers_stay_few_and_count_each_batch_once(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").sum("n").toDF("key", "n")
+
+    table = LayeredTable(spark, str(tmp_path), "key long, n long", add_up)
+    assert table.read().isEmpty()
+    for batch_id in range(9):
+        batch = frame(spark, [(batch_id % 3, 1)], "key long, n long")
+        with stopped_before_marking("done"):
+            table.upsert(batch_id, batch)
+        table.upsert(batch_id, batch)
+        table.upsert(batch_id, batch)
+    assert_same_rows(table.read(), [(0, 3), (1, 3), (2, 3)])
+    assert len(list(tmp_path.glob("layer-*"))) <= 5
+
+
+def test_only_intermediate_tables_are_released(spark, site):
+    log, scratch = read_events(spark, site([event()])), materialise(spark.range(3))
+    (file, *_) = scratch.inputFiles()
+    release(log, scratch)
+    assert log.count() == 1 and not files.exists(spark, file)
+
+
 def test_cleaning_the_clean_log_removes_nothing(spark, messy_site, tmp_path):
     kept = deduplicate_events(spark, messy_site, str(tmp_path)).count()
     clean = EventStore(spark, str(tmp_path / "clean_events")).read()
