@@ -40,7 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096. A null or empty text is its end mark alone."""
+    """Place every row's tokens in sequences of 4,096. A null or empty text is just an end mark."""
     return pack_documents(docs, read_tokenizer(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
