@@ -16,6 +16,7 @@ def salted_join(
     spread_by: str,
     how: str = "inner",
     sizes: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a ``table`` that has few rows per ``key``.
 
@@ -24,7 +25,8 @@ def salted_join(
     partitions are treated so. That bounds the broadcast, and any other key holds at most one task's
     fair share. Rows with a null key match nothing and are dealt over all lanes.
 
-    ``sizes`` has each key with its ``count`` of rows. Without it, ``rows`` are read twice.
+    ``sizes`` has each key with its ``count`` of rows. Without it, ``rows`` are read twice. A table
+    that is far smaller than the rows can be ``hashed``, which spares them from being sorted.
     """
     partitions = shuffle_partitions(rows)
     busy = F.broadcast(
@@ -38,4 +40,5 @@ def salted_join(
     own_lane = f"pmod(xxhash64({spread_by}), nvl2({key}, {lanes}, {partitions}))"
     dealt = with_lane(rows.join(busy, key, "left"), own_lane)
     copied = with_lane(table.join(busy, key, "left"), f"explode(sequence(0L, {lanes} - 1))")
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, LANE], how).drop(LANE)
+    copied = copied.drop("_lanes").hint("shuffle_hash") if hashed else copied.drop("_lanes")
+    return dealt.drop("_lanes").join(copied, [key, LANE], how).drop(LANE)
