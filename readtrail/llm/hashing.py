@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from readtrail.llm.workers import flat_bytes
+from readtrail.llm.workers import binaries, flat_bytes, offsets_of, run_indices
 
 # The golden-ratio increment and the two multipliers of the SplitMix64 generator.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -31,20 +31,37 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
-_BYTE_VALUES = random_bits(256) * _IN_WORD
+def _sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.diff(np.concatenate(([np.uint64(0)], np.cumsum(values)))[offsets])
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each run between ASCII white space, and the offsets between the texts' words."""
+    """A hash of each run between ASCII white space, and the offsets between the texts' words.
+
+    A word is read eight bytes at a time, and each part is mixed with the number of bytes to come.
+    """
     data, offsets = flat_bytes(texts)
-    in_word = _IN_WORD[data]
-    after_word = np.concatenate(([False], in_word))
-    after_word[offsets] = False
-    starts = np.flatnonzero(in_word & ~after_word[:-1])
-    sums = np.add.reduceat(_BYTE_VALUES[data] * powers(BASE, len(data)), starts)
-    hashes = scramble(sums * powers(INVERSE_BASE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = in_word[:-1] & in_word[1:]
+    joined[offsets] = False
+    firsts, lasts = (np.flatnonzero(in_word & ~side) for side in (joined[:-1], joined[1:]))
+    counts = ((lasts - firsts) >> 3) + 1
+    bounds = offsets_of(counts)
+    at = np.repeat(firsts - 8 * bounds[:-1], counts) + np.arange(0, 8 * bounds[-1], 8)
+    to_come = (np.repeat(lasts, counts) - at).view(np.uint64)
+    eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    parts = eight_bytes[at] << 8 * (7 - np.minimum(to_come, 7))
+    hashes = _sums_between(scramble(parts + (to_come + 1) * BASE), bounds)
+    return hashes, np.searchsorted(firsts, offsets)
+
+
+def fingerprints(words: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Sixteen bytes that identify each text's sequence of words."""
+    lengths = np.diff(offsets)
+    places = run_indices(np.ones_like(lengths), lengths).view(np.uint64)
+    halves = [_sums_between(scramble(words + places * it), offsets) for it in _MULTIPLIERS]
+    return binaries(np.column_stack(halves), np.arange(len(offsets)))
 
 
 def prefix_sums(words: np.ndarray) -> np.ndarray:

@@ -13,13 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readtrail.functions.expressions import named
 from readtrail.llm.corpus import DOCUMENT_ORDER, boxed, with_current_length
-from readtrail.llm.hashing import hash_words
+from readtrail.llm.hashing import fingerprints, hash_words
 from readtrail.llm.neighbourhoods import deletion_variants, segment_keys, within_edits
 from readtrail.llm.workers import lists, map_batches, text_slices
 from readtrail.operators.lanes import shuffle_partitions
@@ -33,6 +32,7 @@ MIN_WORDS = 8
 
 _DOCUMENT = ["document", "text_hash"]
 _PLACE = [*_DOCUMENT, "number"]
+_SPREAD = "document, number"
 
 
 def _describe_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
@@ -44,11 +44,10 @@ def _describe_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFra
             lines, owners = split.flatten(), split.value_parent_indices().to_numpy()
             words, offsets = hash_words(lines)
             worded = np.flatnonzero(np.diff(offsets))
-            respaced = (b" ".join(line.split()) for line in lines.take(worded).to_pylist())
             yield {
                 **{name: batch[name][rows].take(owners[worded]) for name in _DOCUMENT},
                 "number": worded - split.offsets.to_numpy()[owners[worded]],
-                "fingerprint": list(map(xxhash.xxh3_128_digest, respaced)),
+                "fingerprint": fingerprints(words, offsets).take(worded),
                 "keys": segment_keys(words, offsets, max_edits, min_words).take(worded),
             }
 
@@ -59,7 +58,7 @@ def _describe_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFra
 def _sharing_a_key(rows: DataFrame, spread_by: str) -> DataFrame:
     """The rows whose ``key`` another row has too."""
     shared = materialise(rows.groupBy("key").count().where("count > 1"))
-    return salted_join(rows, shared, "key", spread_by, "left_semi", sizes=shared)
+    return salted_join(rows, shared, "key", spread_by, "left_semi", sizes=shared, hashed=True)
 
 
 def _numbers_by_document(places: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def _numbers_by_document(places: DataFrame) -> DataFrame:
 def _suspects(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """Each ``line`` that shares a segment, with its place and a ``rank`` in corpus order."""
     segments = firsts.select(*_PLACE, F.explode("keys").alias("key"))
-    wanted = _numbers_by_document(_sharing_a_key(segments, "document, number"))
+    wanted = _numbers_by_document(_sharing_a_key(segments, _SPREAD))
     unranked = materialise(
         texts.join(wanted.hint("shuffle_hash"), _DOCUMENT)
         .selectExpr(*_DOCUMENT, "numbers", r"explode(array(split(text, '\n'))) AS lines")
@@ -132,7 +131,7 @@ def _repeated_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFra
         )
     )
     repeated = distinct.where("count > 1").drop("keys")
-    copies = salted_join(lines, repeated, "fingerprint", "document, number", sizes=repeated)
+    copies = salted_join(lines, repeated, "fingerprint", _SPREAD, sizes=repeated, hashed=True)
     suspects = _suspects(distinct.select("first.*", "keys"), texts)
     places = copies.where(f"{place} != first").select(*_PLACE)
     removed = materialise(_numbers_by_document(places.union(_near_repeats(suspects, max_edits))))
@@ -153,7 +152,7 @@ def _rewritten(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     text = rf"nvl2(numbers, array_join({kept}, '\n'), row.text)"
     return (
         keyed.join(removed.hint("shuffle_hash"), _DOCUMENT, "left")
-        .selectExpr("row", "numbers", r"split(row.text, '\n') AS lines")
+        .selectExpr("row", "numbers", r"nvl2(numbers, split(row.text, '\n'), NULL) AS lines")
         .select("row", *named(text=text, numbers=numbers))
     )
 
