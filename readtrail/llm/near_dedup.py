@@ -26,9 +26,14 @@ from readtrail.operators.graphs import connected_components
 from readtrail.operators.skew import salted_join
 from readtrail.sources.workspace import freeing_shuffles, materialise, release
 
-_SKETCH_SCHEMA = (
-    "node long, total double, shared double, shingles binary, weights binary, buckets array<long>"
-)
+_SKETCH_SCHEMA = """
+    node long, total double, shared double, profile array<double>, shingles binary, weights binary,
+    buckets array<long>
+"""
+
+# A profile divides a text's shared weight into parts by document frequency, so that a passage which
+# it has from elsewhere falls into one.
+_PROFILE_PARTS = 32
 
 # After the first, each pass may draw this many times as many pivots from a bucket as the last.
 _PIVOT_GROWTH = 32
@@ -55,19 +60,22 @@ def _sketch(text: WeightedText, similarity: Similarity) -> dict | None:
     The shingles that no other text has are sampled as a single feature of their total weight, which
     changes no similarity.
     """
-    shingles, weights = text.shingles[text.is_shared], text.weights[text.is_shared]
+    is_shared = text.frequencies > 1
+    shingles, weights = text.shingles[is_shared], text.weights[is_shared]
     total, shared = text.weights.sum(dtype=float), weights.sum(dtype=float)
     if not shared or shared < similarity.least * total:
         return None
     features = shingles, weights
-    if not text.is_shared.all():
-        private = scramble(text.shingles[~text.is_shared][:1])
+    if not is_shared.all():
+        private = scramble(text.shingles[~is_shared][:1])
         features = np.append(shingles, private), np.append(weights, total - shared)
     samples = weighted_samples(*features, similarity.bands * similarity.samples_per_band)
+    parts = scramble(text.frequencies[is_shared].astype(np.uint64)) % _PROFILE_PARTS
     return {
         "node": text.node,
         "total": total,
         "shared": shared,
+        "profile": np.bincount(parts.astype(int), weights, _PROFILE_PARTS),
         "shingles": shingles.tobytes(),
         "weights": weights.tobytes(),
         "buckets": band_keys(samples, similarity.bands),
@@ -89,8 +97,8 @@ def _verified_links(
 ) -> DataFrame:
     """Links between the components of bucket members and of pivots that are similar enough.
 
-    Two texts have at most the smaller of their shared weights in common, which rules most pairs
-    out. A pair that also meets in one of its ``earlier`` buckets is left to that bucket.
+    Two texts have at most the smaller of their shared weights in common, in all and in each part
+    of their ``profile`` where that is given. This rules most pairs out before any weights move.
     """
 
     def verify(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -100,12 +108,14 @@ def _verified_links(
         similar = common >= least * (batch["both"].to_numpy() - common)
         yield {name: batch[name].filter(similar) for name in ("source", "target")}
 
-    most, both = "least(shared, pivot.shared)", "total + pivot.total"
+    both, smaller = "total + pivot.total", "zip_with(profile, pivot.profile, (a, b) -> least(a, b))"
+    needed = f"{least / (1 + least)!r}D * ({both})"
     pair = named(other="pivot.node", source="component", target="pivot.component", both=both)
     pairs = materialise(
         salted_join(members, pivots.select("bucket", "pivot"), "bucket", "node", sizes=sizes)
-        .where(f"component != pivot.component AND {most} >= {least!r}D * ({both} - {most})")
-        .where("NOT (is_pivot AND node < pivot.node OR arrays_overlap(earlier, pivot.earlier))")
+        .where("component != pivot.component AND NOT (is_pivot AND node < pivot.node)")
+        .where(f"least(shared, pivot.shared) >= {needed}")
+        .where(f"profile IS NULL OR aggregate({smaller}, 0D, (a, b) -> a + b) >= {needed}")
         .select("node", *pair)
         .distinct()
     )
@@ -136,11 +146,11 @@ def _with_pivots(
     ticket = f"pmod(xxhash64(node), {2**53}L) / {2**53}D"
     return (
         salted_join(members, sizes, "bucket", "node", sizes=sizes)
-        .join(sketches.select("node", "buckets"), "node")
+        .join(sketches.select("node", "profile"), "node")
         .selectExpr(
             *members.columns,
             f"component != largest AND {ticket} * others < {quota}D AS is_pivot",
-            "slice(buckets, 1, int(array_position(buckets, bucket)) - 1) AS earlier",
+            "profile",
         )
     )
 
@@ -156,10 +166,10 @@ def _components(sketches: DataFrame, least: float) -> DataFrame:
     labels = sketches.selectExpr("node", "node AS component")
     entries = sketches.selectExpr("explode(buckets) AS bucket", "node", "total", "shared")
     members = entries.selectExpr(
-        "*", "node AS component", "false AS is_pivot", "cast(array() AS array<long>) AS earlier"
+        "*", "node AS component", "false AS is_pivot", "cast(NULL AS array<double>) AS profile"
     )
     # The member with the least text of its own is the likeliest original of the others.
-    pivot = "struct(shared / total AS centrality, node, total, shared, component, earlier)"
+    pivot = "struct(shared / total AS centrality, node, total, shared, component, profile)"
     buckets = members.groupBy("bucket").agg(*named(pivot=f"max({pivot})", count="count(*)"))
     pivots = sizes = materialise(buckets.where("count > 1"))
     quota, most_others = 1, inf

@@ -35,12 +35,12 @@ _SENT_BYTES = 6
 
 @dataclass(frozen=True)
 class WeightedText:
-    """A text's distinct ``shingles`` in ascending order, and whether another text has each too."""
+    """A text's distinct ``shingles`` in ascending order, and how many texts have each."""
 
     node: int
     shingles: np.ndarray
     weights: np.ndarray
-    is_shared: np.ndarray
+    frequencies: np.ndarray
 
 
 class _Block:
@@ -95,7 +95,7 @@ def _weighted_texts(block: _Block, answers: pa.Table, corpus_size: int) -> Itera
     shingles = block.vocabulary[block.entries]
     bounds = offsets_of(np.bincount(block.owners, minlength=len(block.nodes)))
     for node, own in zip(block.nodes, map(slice, bounds[:-1], bounds[1:])):
-        yield WeightedText(node, shingles[own], weights[own], frequencies[own] > 1)
+        yield WeightedText(node, shingles[own], weights[own], frequencies[own])
 
 
 def map_weighted_texts(
