@@ -1,13 +1,15 @@
 """Quality rules: surface statistics, and a likelihood ratio between trusted text and the corpus.
 
-Tokens and pairs of tokens are hashed into buckets. One multinomial over the buckets is fitted to
-trusted documents and one to the whole corpus, and a document scores the mean log ratio of the two
-over its n-grams. All of it is built-in expressions: two scans, and no text is shuffled.
+Each word gives two n-grams, which are hashed into buckets: the word together with the next, and its
+last character, which shows punctuation and markup but little of the language. One multinomial over
+the buckets is fitted to trusted documents and one to the whole corpus, and a document scores the
+mean log ratio of the two over its n-grams. All of it is built-in expressions: two scans, and no
+text is shuffled.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readtrail.functions.expressions import named
@@ -16,7 +18,7 @@ from readtrail.llm.corpus import boxed, whole_text
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-BUCKETS = 1 << 15
+BUCKET_BITS = 15
 MAX_TRUSTED = 200_000
 
 # Text like the trusted documents scores around zero or above. This leaves room for chance.
@@ -25,7 +27,7 @@ MIN_SCORE = -0.3
 # Both multinomials are mixed with a uniform one that is worth this many trusted n-grams a bucket.
 _SMOOTHING = 5
 
-_TOKENS = r"regexp_extract_all(text, r'\p{L}++|[^\s\p{L}]++', 0)"
+_HASHED_ENDING = "hash(substring(word, -1))"
 
 # A window is one number: 32 bits of hash, and below them the 31 bits of its position.
 _HASH_BITS, _POSITION_BITS = f"{2**63 - 2**31}L", f"{2**31 - 1}L"
@@ -41,18 +43,24 @@ def _with_next(values: str, body: str) -> str:
     return f"zip_with({values}, slice({values}, 2, size({values})), (one, next) -> {body})"
 
 
-def _with_windows(texts: DataFrame) -> DataFrame:
-    """Add the ``words`` of each text, its ``spaces`` and its sorted three-word ``windows``."""
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Add the ``words`` of each text and its number of ``spaces``."""
     # Splitting at one character spares the regex engine.
     spaced = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(9, 14), "text")
-    pairs = f"slice({_with_next('hashes', 'xxhash64(one, next)')}, 1, greatest(size(words) - 2, 0))"
-    window = f"(xxhash64(pair, get(hashes, i + 2)) & {_HASH_BITS}) | i"
-    hashes = "transform(words, word -> xxhash64(word))"
-    windows = _let("hashes", hashes, f"transform({pairs}, (pair, i) -> {window})")
-    return (
-        texts.selectExpr("*", f"split({spaced}, ' ') AS parts")
-        .selectExpr("*", "array_remove(parts, '') AS words", "size(parts) - 1 AS spaces")
-        .selectExpr("* EXCEPT (parts)", f"sort_array({windows}) AS windows")
+    return texts.selectExpr("*", f"split({spaced}, ' ') AS parts").selectExpr(
+        "* EXCEPT (parts)", "array_remove(parts, '') AS words", "size(parts) - 1 AS spaces"
+    )
+
+
+def _with_windows(worded: DataFrame) -> DataFrame:
+    """Add the hashed ``pairs`` of each word and the next, and the sorted three-word ``windows``."""
+    hashes = "transform(words, word -> hash(word))"
+    pairs = _let("hashes", hashes, _with_next("hashes", "hash(one, next)"))
+    window = f"(xxhash64(get(firsts, i), second) & {_HASH_BITS}) | i"
+    seconds = "slice(pairs, 2, greatest(size(pairs) - 2, 0))"
+    windows = _let("firsts", "pairs", f"transform({seconds}, (second, i) -> {window})")
+    return worded.selectExpr("*", f"{pairs} AS pairs").selectExpr(
+        "*", f"sort_array({windows}) AS windows"
     )
 
 
@@ -76,7 +84,7 @@ def _repeated_words() -> str:
     return _let("grams", grams, f"size({covered})")
 
 
-def _surface_statistics() -> str:
+def _surface_statistics() -> list[str]:
     lines = r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')"
     counts = {
         "n_words": "size(words)",
@@ -85,16 +93,11 @@ def _surface_statistics() -> str:
         "n_dup_lines": _let("lines", lines, "size(lines) - size(array_distinct(lines))"),
         "n_repeat_words": _repeated_words(),
     }
-    fields = ", ".join(f"bigint({count}) AS {name}" for name, count in counts.items())
-    return f"struct({fields})"
+    return [f"bigint({count}) AS {name}" for name, count in counts.items()]
 
 
-def _hashed_ngrams(buckets: int) -> str:
-    """SQL for the bucket of each token of ``text``, and of each token paired with the next."""
-    singles = f"transform({_TOKENS}, token -> pmod(hash(token), {buckets}))"
-    following = "slice(singles, 2, size(singles))"
-    pairs = f"zip_with(singles, {following}, (one, next) -> pmod(hash(one, next), {buckets}))"
-    return _let("singles", singles, f"concat(singles, {pairs})")
+def _bucket(hashed: str, bits: int) -> str:
+    return f"shiftrightunsigned({hashed}, {32 - bits})"
 
 
 def _bounded_ids(trusted: DataFrame, bound: int) -> DataFrame:
@@ -106,18 +109,21 @@ def _bounded_ids(trusted: DataFrame, bound: int) -> DataFrame:
 
 
 def fit_log_ratios(
-    docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED
+    docs: DataFrame, trusted: DataFrame, bits: int = BUCKET_BITS, max_trusted: int = MAX_TRUSTED
 ) -> list[float]:
-    """For each bucket, the log of its probability in trusted text over that in all of ``docs``.
+    """For ``2**bits`` buckets, the log of their probability in trusted text over that in ``docs``.
 
     ``trusted`` lists the ``doc_id`` of good documents. Of these, up to ``max_trusted`` make the
     target; the corpus is counted whole. Without any trusted text all ratios are zero.
     """
     ids = _bounded_ids(trusted, max_trusted).withColumn("is_trusted", F.lit(True))
+    buckets = (_bucket(it, bits) for it in (_HASHED_ENDING, "hash(hash(word), next_hash)"))
+    # Without lambdas, all of this runs in generated code.
     counts = (
-        docs.select("doc_id", whole_text())
-        .join(F.broadcast(ids), "doc_id", "left")
-        .selectExpr("is_trusted", f"explode({_hashed_ngrams(buckets)}) AS bucket")
+        _with_words(docs.select("doc_id", whole_text()).join(F.broadcast(ids), "doc_id", "left"))
+        .selectExpr("*", "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
+        .selectExpr("is_trusted", "word", "nvl2(next, hash(next), NULL) AS next_hash")
+        .selectExpr("is_trusted", f"explode(array({', '.join(buckets)})) AS bucket")
         .groupBy("bucket")
         .agg(*named(target="count(is_trusted)", raw="count(*)"))
     )
@@ -125,27 +131,30 @@ def fit_log_ratios(
     expected = F.col("raw") * (F.sum("target").over(everything) / F.sum("raw").over(everything))
     log_ratio = F.log((F.col("target") + _SMOOTHING) / (expected + _SMOOTHING))
     found = dict(counts.select("bucket", F.round(log_ratio, 4)).collect())
-    return [found.get(bucket, 0.0) for bucket in range(buckets)]
+    return [found.get(bucket, 0.0) for bucket in range(2**bits)]
 
 
-def _mean_log_ratio(log_ratios: list[float]) -> Column:
+def _mean_log_ratio(log_ratios: list[float]) -> str:
     # Parsed from one string, the table reaches the plan in one call and folds to one constant.
     table = f"cast(split('{','.join(map(repr, log_ratios))}', ',') AS array<double>)"
-    total = f"aggregate(ngrams, 0D, (total, bucket) -> total + get({table}, bucket))"
-    mean = f"{total} / greatest(size(ngrams), 1)"
-    return F.expr(_let("ngrams", _hashed_ngrams(len(log_ratios)), mean))
+    bits = len(log_ratios).bit_length() - 1
+    sums = (
+        f"aggregate({name}s, 0D, (total, {name}) -> total + get({table}, {_bucket(hashed, bits)}))"
+        for name, hashed in {"word": _HASHED_ENDING, "pair": "pair"}.items()
+    )
+    return f"({' + '.join(sums)}) / greatest(2 * size(words), 1)"
 
 
 def _judged(texts: DataFrame, log_ratios: list[float], min_score: float) -> DataFrame:
+    figures = ", ".join([*_surface_statistics(), f"{_mean_log_ratio(log_ratios)} AS score"])
     too_repetitive = f"100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     # Behind a generator, each figure is computed once however many filters use it.
     return (
-        _with_windows(texts)
-        .selectExpr("* EXCEPT (words, spaces, windows)", f"inline(array({_surface_statistics()}))")
-        .withColumn("score", F.explode(F.array(_mean_log_ratio(log_ratios))))
+        _with_windows(_with_words(texts))
+        .selectExpr(*texts.drop("text").columns, f"inline(array(struct({figures})))")
         .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} OR {too_repetitive}"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
-        .selectExpr("* EXCEPT (text, score)", "score")
+        .selectExpr("* EXCEPT (score)", "score")
     )
 
 

@@ -50,7 +50,7 @@ def test_score_is_the_mean_log_ratio_of_the_smoothed_counts(spark):
     docs = documents(spark, [(1, "good " * 30), (2, "bad " * 10), (3, "")])
     log_ratios = fit_log_ratios(docs, docs.where("doc_id = 1"))
 
-    # Three quarters of all n-grams are trusted. A text's last token is paired with its end.
+    # Three quarters of all n-grams are trusted. A text's last word is paired with its end.
     def ratio(target: int, raw: int) -> float:
         return log((target + 5) / (0.75 * raw + 5))
 
@@ -93,4 +93,4 @@ def test_scoring_needs_neither_python_nor_a_shuffle(spark, sample_data):
     plan = judged._jdf.queryExecution().executedPlan().toString()
 
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
-    assert plan.count("regexp_extract_all(text") == 2
+    assert plan.count("array_remove(") == 1
