@@ -46,6 +46,7 @@ def _plan_sweep(ordered: DataFrame, capacity: int) -> _Sweep | None:
     runs = (
         ordered.groupBy("size", "is_piece", *named(partition=_PARTITION))
         .agg(*named(first="min(position)", count="count(*)"))
+        .coalesce(1)
         .toArrow()
         .sort_by("first")
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from readtrail.llm.corpus import whole_text
-from readtrail.llm.tokens import encode_by_words
+from readtrail.llm.tokens import WordEncoder
 from readtrail.llm.workers import binaries, map_batches, offsets_of, run_indices, slices
 
 # How byte-level tokenizers split a text into pieces, given the letters, numbers and white space.
@@ -71,6 +71,7 @@ class ByteBpe:
             or not splitter.get("use_regex", True)
             or any(map(model.get, _MODEL_OPTIONS))
             or any(any(map(it.get, _ADDED_TOKEN_OPTIONS)) for it in settings["added_tokens"])
+            or any(re.search(r"[\s.,]", it["content"]) for it in settings["added_tokens"])
         ):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
         letters, numbers, spaces = map(_character_ranges, (r"\p{L}", r"\p{N}", r"\s"))
@@ -101,6 +102,7 @@ class Codec:
                 self._origins[ids[first + second]] = (rank, *halves)
                 self._ranks[halves] = rank
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self.encode_batch = WordEncoder(self.encode_each)
 
         # Over reversed bytes, the automaton reports the tokens that begin at each position.
         self._automaton = ahocorasick.Automaton()
@@ -190,7 +192,7 @@ def encode_documents(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = Fal
 
     def encode(batch: pa.RecordBatch) -> Iterator[dict]:
         codec = _codec(tokenizer)
-        for rows, ids in encode_by_words(batch["text"], codec.encode_each):
+        for rows, ids in codec.encode_batch(batch["text"]):
             decoded = {"decoded": codec.decode(ids)} if round_trip else {}
             yield {"doc_id": batch["doc_id"][rows], "ids": ids, **decoded}
 

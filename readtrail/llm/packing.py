@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from readtrail.functions.expressions import named
 from readtrail.llm.best_fit import best_fit
 from readtrail.llm.corpus import whole_text
-from readtrail.llm.tokens import encode_by_words, library_encoder, with_end_marks
+from readtrail.llm.tokens import library_encoder, with_end_marks
 from readtrail.llm.workers import lists, map_batches, offsets_of, run_indices
 from readtrail.sources.workspace import materialise
 
@@ -24,7 +24,7 @@ def _cut_into_pieces(
     docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with_ids: bool
 ) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
-        for rows, encoded in encode_by_words(batch["text"], library_encoder(tokenizer)):
+        for rows, encoded in library_encoder(tokenizer)(batch["text"]):
             ids, sizes = with_end_marks(encoded, end_id)
             counts = -(-sizes // capacity)
             starts = capacity * run_indices(np.zeros_like(counts), counts)

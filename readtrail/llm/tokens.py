@@ -1,5 +1,6 @@
-"""Token ids for batches of texts, encoding each distinct word of a batch only once."""
+"""Token ids for batches of texts, encoding each distinct word only once."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
@@ -9,9 +10,9 @@ from tokenizers import Tokenizer
 
 from readtrail.llm.workers import binaries, flat_bytes, lists, text_slices
 
-WordEncoder = Callable[[list[str]], Iterable[Sequence[int]]]
-
+_IDS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 4096
+_REMEMBERED_WORDS = 1_500_000
 
 # The bytes with which a character that is surely no white space begins. In UTF-8, white space
 # beyond ASCII begins with one of the four bytes left out.
@@ -19,7 +20,7 @@ _BEGINS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut where white space follows a word, and before the space that leads the next.
+    """The texts cut before the space that leads a word, and at the comma or stop after it.
 
     Nothing is lost: the white space stays in the pieces. Also gives each text's first piece.
     """
@@ -27,36 +28,53 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     before, after = data[:-1], data[1:]
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = (before == 0x20) & _BEGINS_VISIBLE[after]
+    # A space that ends a text does not lead the next text's first word.
+    cut[offsets - 1] = False
     cut[1:-1] |= (before > 0x20) & (before < 0x7F) & (after == 0x0A)
+    cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == 0x2C) | (after == 0x2E))
     cut[offsets] = True
     bounds = np.flatnonzero(cut)
     return binaries(data, bounds).view(pa.string()), np.searchsorted(bounds, offsets)
 
 
-def encode_by_words(texts: pa.Array, encode: WordEncoder) -> Iterator[tuple[slice, pa.ListArray]]:
-    """Ranges of non-null ``texts`` with their ids.
+class WordEncoder:
+    """Applies ``encode`` to the words that are new to it, and remembers a bounded number of them.
 
-    This is exact for tokenizers in which no token reaches from a word into the white space after
-    it, or across more than the one space before it.
+    This is exact for tokenizers in which no token reaches from a word into the white space, comma
+    or full stop after it, or across more than the one space before it.
     """
-    parts = [(rows, *_cut_into_words(texts[rows])) for rows in text_slices(texts)]
-    coded = pa.chunked_array([words for _, words, _ in parts]).dictionary_encode().combine_chunks()
-    calls = range(0, len(coded.dictionary) + 1, _WORDS_PER_CALL)
-    distinct = (coded.dictionary[first : first + _WORDS_PER_CALL].to_pylist() for first in calls)
-    known = pa.concat_arrays([pa.array(encode(words), pa.list_(pa.int32())) for words in distinct])
-    done = 0
-    for rows, words, first_words in parts:
-        ids = known.take(coded.indices[done : done + len(words)])
-        done += len(words)
-        yield rows, lists(ids.values, ids.offsets.to_numpy()[first_words])
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
+        self._encode = encode
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
+
+    def _look_up(self, parts: list[pa.Array]) -> tuple[pa.ListArray, pa.Array]:
+        """A table of id lists, and the entry in it of each word of these parts."""
+        words, ids = (column.combine_chunks() for column in self._known.columns)
+        coded = pa.chunked_array([words, *parts]).dictionary_encode().combine_chunks()
+        calls = range(len(words), len(coded.dictionary), _WORDS_PER_CALL)
+        new = (np.asarray(coded.dictionary.slice(first, _WORDS_PER_CALL)) for first in calls)
+        ids = pa.concat_arrays([ids, *(pa.array(self._encode(it.tolist()), _IDS) for it in new)])
+        self._known = pa.table({"word": coded.dictionary, "ids": ids})[:_REMEMBERED_WORDS]
+        return ids, coded.indices[len(words) :]
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
+        """Ranges of non-null ``texts`` with their ids."""
+        parts = [(rows, *_cut_into_words(texts[rows])) for rows in text_slices(texts)]
+        table, entries = self._look_up([words for _, words, _ in parts])
+        for rows, words, first_words in parts:
+            ids, entries = table.take(entries[: len(words)]), entries[len(words) :]
+            yield rows, lists(ids.values, ids.offsets.to_numpy()[first_words])
 
 
 @lru_cache(maxsize=1)
 def library_encoder(definition: str, special_as_text: bool = False) -> WordEncoder:
-    """Encodes words with the ``tokenizers`` library, without adding special tokens.
+    """Encodes with the ``tokenizers`` library, without adding special tokens.
 
     With ``special_as_text``, a special token that is spelled out in a text is ordinary text.
     """
+    # A task has one core, for which the library's own threads would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -65,7 +83,7 @@ def library_encoder(definition: str, special_as_text: bool = False) -> WordEncod
     def encode(words: list[str]) -> list[list[int]]:
         return [it.ids for it in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return encode
+    return WordEncoder(encode)
 
 
 def with_end_marks(encoded: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

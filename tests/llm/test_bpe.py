@@ -8,13 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from readtrail.llm import jobs
+from readtrail.llm import jobs, tokens
 from readtrail.llm.bpe import ByteBpe, Codec, decode_documents, encode_documents
 from readtrail.llm.corpus import read_tokenizer
-from readtrail.llm.tokens import encode_by_words
 from tests.llm.support import ODD_TEXTS, documents, table, unordered
 
-FRAGMENTS = [*" \n\t\r\x0b\x85  '.!=-0aeé日😀࢏", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x85  '.,!=-0aeé日😀࢏", "'s", "'ll", " the", "<|endoftext|>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -36,12 +35,20 @@ def library(tokenizer) -> Tokenizer:
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_ids_equal_those_of_the_library_and_decode_back(codec, library, texts):
-    ((_, ids),) = encode_by_words(pa.array(texts), codec.encode_each)
+    ((_, ids),) = codec.encode_batch(pa.array(texts))
 
     assert ids.to_pylist() == [library.encode(text).ids for text in texts]
     assert codec.decode(ids) == texts
 
 
+def test_forgetting_words_changes_no_id(codec, library, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 3)
+    encoder = tokens.WordEncoder(codec.encode_each)
+    for text in ("one, two, three and four", "four and five, two", "", "one, two"):
+        ((_, ids),) = encoder(pa.array([text]))
+        assert ids.to_pylist() == [library.encode(text).ids]
+
+
 def test_runs_and_glued_tokens_that_need_backtracking(codec, library):
     runs = [
         unit * times for unit in ("a", "=", "ab", "0", ".", "\n", "ÃÂ") for times in range(1, 70)

@@ -13,10 +13,10 @@ from readtrail.llm.best_fit import best_fit
 from readtrail.llm.corpus import read_tokenizer
 from readtrail.llm.jobs import PACKING_TOKENIZER
 from readtrail.llm.packing import pack_documents, packed_sequences
-from readtrail.llm.tokens import encode_by_words, library_encoder
+from readtrail.llm.tokens import library_encoder
 from tests.llm.support import ODD_TEXTS, documents, prose, table, unordered
 
-FRAGMENTS = [*" \n\t\x1c\x85 ́'.1AeΣİ日", "'s", " the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*" \n\t\x1c\x85 ́'.,1AeΣİ日", "'s", " the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +96,7 @@ def test_impossible_lengths_are_refused(spark, length):
 @settings(max_examples=300, deadline=None)
 @given(text=st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_encoding_word_by_word_changes_no_id(definition, library, text):
-    ((_, ids),) = encode_by_words(pa.array([text, text]), library_encoder(definition))
+    ((_, ids),) = library_encoder(definition)(pa.array([text, text]))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids] * 2
 
 
