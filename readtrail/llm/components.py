@@ -1,0 +1,37 @@
+"""Connected components of the links between numbered nodes."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from readtrail.llm.workers import ship_library
+from readtrail.operators.graphs import connected_components
+
+# This many links fit in one task with room to spare.
+LINKS_PER_TASK = 1_000_000
+
+
+def _join_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each root under the smallest one linked to it, and flatten, until all links agree."""
+    links = [np.zeros((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)]
+    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while np.ptp(linked := roots[ends], axis=0).any():
+        np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+
+def linked_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Each ``node`` of the stored ``source`` and ``target`` links, with its ``component``.
+
+    Links that are counted to be few are joined in one task, which saves a dozen shuffles. More are
+    contracted across the cluster, with the same components.
+    """
+    if links.count() > links_per_task:
+        return connected_components(links)
+    ship_library(links.sparkSession)
+    return links.coalesce(1).mapInArrow(_join_in_memory, "node long, component long")

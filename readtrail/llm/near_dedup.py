@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readtrail.functions.expressions import named
+from readtrail.llm.components import linked_components
 from readtrail.llm.corpus import DOCUMENT_ORDER, boxed, whole_text
 from readtrail.llm.hashing import scramble
 from readtrail.llm.shingles import WeightedText, map_weighted_texts
 from readtrail.llm.weighted_minhash import band_keys, common_weight, weighted_samples
 from readtrail.llm.workers import arrow_schema, map_batches
-from readtrail.operators.graphs import connected_components
 from readtrail.operators.skew import salted_join
 from readtrail.sources.workspace import freeing_shuffles, materialise, release
 
@@ -156,7 +156,7 @@ def _with_pivots(
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    renamed = connected_components(links).toDF("component", "merged")
+    renamed = linked_components(materialise(links)).toDF("component", "merged")
     relabelled = salted_join(labels, renamed, "component", "node", "left")
     return materialise(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
 

@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from math import log
 from random import Random
 
@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from readtrail.llm import jobs
+from readtrail.llm.components import linked_components
 from readtrail.llm.hashing import random_bits
 from readtrail.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from readtrail.llm.weighted_minhash import weighted_samples
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, unordered
+from tests.support import brute_force
+from tests.support.tables import frame
 
 
 def classes_from_all_pairs(rows: list[tuple], threshold: float = 0.8) -> list[tuple]:
@@ -47,6 +50,16 @@ def test_samples_agree_as_often_as_the_weighted_similarity(size, power):
     assert np.mean(samples[0] == samples[1]) == pytest.approx(similarity, abs=0.03)
 
 
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_are_the_same_in_one_task_and_across_many(spark, links_per_task):
+    nodes = Random(0).sample(range(-500, 500), 120)
+    links = [*pairwise(nodes[:60]), *((nodes[60], it) for it in nodes[60:118]), tuple(nodes[118:])]
+    found = linked_components(frame(spark, links, "source long, target long"), links_per_task)
+
+    members = found.groupBy("component").agg({"node": "collect_set"}).collect()
+    assert {frozenset(nodes) for _, nodes in members} == brute_force.components(links)
+
+
 def test_classes_equal_those_from_comparing_all_pairs(spark):
     random, texts = Random(0), []
     # Each text is an edit of an earlier one, which gives chains and pairs around the threshold.
