@@ -114,11 +114,13 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         *named(size="bigint(length)", is_piece="true", sequence_id="bigint(NULL)"),
         F.struct("*").alias("piece"),
     )
-    placed, sequences = [pool.limit(0)], 0
+    placed, sequences, ordered = [pool.limit(0)], 0, pool
     with freeing_shuffles(spark):
         while True:
+            earlier = ordered
             in_order = pool.orderBy(F.desc("size"), "is_piece", "sequence_id", "piece")
             ordered = materialise(in_order.withColumn("position", F.monotonically_increasing_id()))
+            release(earlier)
             if not (sweep := _plan_sweep(ordered, capacity)):
                 break
             opened = spark.range(sweep.new_sequences).select(

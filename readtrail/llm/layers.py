@@ -10,11 +10,13 @@ import re
 import sys
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
+from itertools import accumulate
 from typing import Self
 
 import xxhash
@@ -22,7 +24,7 @@ import zstandard
 
 Span = tuple[int, int]
 
-# Unwrapping a text may make this many characters, and this many more for each of its own.
+# Unwrapping a text may make this many bytes, and this many more for each of its characters.
 _BUDGET, _BUDGET_PER_CHARACTER = 16 << 20, 32
 
 _PERCENT_ESCAPES = re.compile(r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*+")
@@ -36,10 +38,7 @@ _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _DISGUISES = re.compile(f"[{_INVISIBLE}\u3000\uff01-\uff5e\u2460-\u24ea\U0001d400-\U0001d7ff]")
 
 # Sixteen characters hold the shortest secret. A long run may go on in the next line, as in mail.
-_BASE64 = re.compile(
-    r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+",
-    re.ASCII,
-)
+_BASE64 = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+", re.ASCII)
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n")
 
 # What a compressed stream begins with, and how to read at most so many bytes from it.
@@ -133,14 +132,31 @@ def _substitute(
         yield Layer("".join(parts), encoding, outer, lambda a, b: (source(a)[0], source(b - 1)[1]))
 
 
-def _base64_span(run: re.Match, skipped: int, text: str, start: int, end: int) -> Span:
-    """The characters of a run that carry any bit of ``text[start:end]``."""
-    first = skipped + 4 * len(_as_bytes(text[:start])) // 3
-    last = skipped + (4 * len(_as_bytes(text[:end])) - 1) // 3
-    for line_break in re.finditer("[\r\n]", run[0]):
-        first += line_break.start() <= first
-        last += line_break.start() <= last
-    return run.start() + first, run.start() + last + 1
+@dataclass
+class _Base64Origin:
+    """Maps a span of decoded ``text`` to the characters of the ``run`` that carry any bit of it."""
+
+    run: re.Match
+    skipped: int
+    text: str
+
+    @cached_property
+    def _byte_offsets(self) -> array:
+        return array("q", accumulate((len(_as_bytes(it)) for it in self.text), initial=0))
+
+    @cached_property
+    def _digits_before_breaks(self) -> list[int]:
+        return [it.start() - n for n, it in enumerate(re.finditer("[\r\n]", self.run[0]))]
+
+    def __call__(self, start: int, end: int) -> Span:
+        if (start, end) == (0, len(self.text)):
+            return self.run.start() + self.skipped, self.run.end()
+        digits = 4 * self._byte_offsets[start] // 3, (4 * self._byte_offsets[end] - 1) // 3
+        first, last = (
+            self.run.start() + digit + bisect_right(self._digits_before_breaks, digit)
+            for digit in (self.skipped + it for it in digits)
+        )
+        return first, last + 1
 
 
 def _from_base64(outer: Layer) -> Iterator[Layer]:
@@ -150,19 +166,20 @@ def _from_base64(outer: Layer) -> Iterator[Layer]:
         for skipped in range(min(4, len(digits) - 15)):
             stray = (len(digits) - skipped) % 4 == 1
             text = _as_text(binascii.a2b_base64(digits[skipped : len(digits) - stray] + "=="))
-            yield Layer(text, "base64", outer, partial(_base64_span, run, skipped, text))
+            yield Layer(text, "base64", outer, _Base64Origin(run, skipped, text))
 
 
 def _from_compressed(outer: Layer, most: int) -> Iterator[Layer]:
     """Each compressed stream in a layer. Its content stands for all from the stream's start on."""
-    data = _as_bytes(outer.text)
+    data, bytes_before, start = _as_bytes(outer.text), 0, 0
     for signature in _SIGNATURES.finditer(data):
         try:
             content = _INFLATERS[signature.lastgroup](memoryview(data)[signature.start() :], most)
         except _CORRUPT:
             continue
-        span = len(_as_text(data[: signature.start()])), len(outer.text)
-        yield Layer(_as_text(content), signature.lastgroup, outer, _fixed(span))
+        start += len(_as_text(data[bytes_before : signature.start()]))
+        bytes_before = signature.start()
+        yield Layer(_as_text(content), signature.lastgroup, outer, _fixed((start, len(outer.text))))
 
 
 def _inner_layers(layer: Layer, most: int) -> Iterator[Layer]:
@@ -186,14 +203,15 @@ def unwrap(text: str) -> Iterator[Layer]:
     while worklist:
         yield (layer := worklist.popleft())
         for inner in _inner_layers(layer, budget + 1):
-            if not (size := len(inner.text)):
+            if not (content := _as_bytes(inner.text)):
                 continue
-            identity = inner.trace(0, size)[0], xxhash.xxh3_128_digest(_as_bytes(inner.text))
+            whole = 0, len(inner.text)
+            identity = inner.trace(*whole)[0], xxhash.xxh3_128_digest(content)
             if identity in seen:
                 continue
             seen.add(identity)
-            if size > budget:
-                yield Layer(None, inner.encoding, layer, _fixed(inner.to_outer(0, size)))
+            if len(content) > budget:
+                yield Layer(None, inner.encoding, layer, _fixed(inner.to_outer(*whole)))
             else:
-                budget -= size
+                budget -= len(content)
                 worklist.append(inner)

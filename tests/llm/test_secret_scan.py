@@ -77,6 +77,12 @@ def test_spans_and_encodings_are_traced_back():
     assert [it.encodings for it in findings_in(packed)] == [["url", "base64", "gzip"]]
 
 
+def test_each_of_many_secrets_in_one_long_attachment_gets_its_own_span():
+    text = WRAPPERS["mail base64"](f"é {ACCESS_KEY} and so" * 20_000)
+    spans = [text[it.start : it.end].replace("\n", "") for it in findings_in(text)]
+    assert spans == [WRAPPERS["base64"](f"{ACCESS_KEY} ")[:27]] * 20_000
+
+
 def test_harmless_and_broken_encodings_give_nothing():
     broken = b64encode(b"\x1f\x8b\x08 is not followed by a stream").decode()
     harmless = WRAPPERS["gzip"](prose(1, 50))
@@ -91,7 +97,7 @@ def test_a_layer_that_contains_itself_ends(monkeypatch):
 
 
 def test_a_decompression_bomb_is_reported_instead_of_inflated():
-    bomb = b64encode(zstandard.compress(b" " * 50_000_000)).decode()
+    bomb = b64encode(zstandard.compress("é".encode() * 25_000_000)).decode()
     assert [it.kind for it in findings_in(f"{bomb} {PASSWORD}")] == ["opaque", "assign"]
 
 
