@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from readtrail.functions.expressions import named
 from readtrail.operators.lanes import LANE, hash_lane, with_group_totals, with_lane
-from readtrail.sources.workspace import materialise
+from readtrail.sources.workspace import materialise, release
 
 # A search that lasts this many passes is following long chains, and looks for shortcuts afresh.
 _SHORTCUT_PASSES = (8, 32, 128, 512)
@@ -97,11 +97,13 @@ def hop_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
             .join(jumps, "source")
             .selectExpr("target AS node", "depth + hops AS depth", "bigint(NULL) AS known")
         )
+        earlier = reached
         reached = materialise(
             offers.union(reached.selectExpr("node", "depth", "depth AS known"))
             .groupBy("node")
             .agg(*named(depth="min(depth)", improved="NOT min(depth) <=> min(known)"))
         )
+        release(earlier)
         if reached.where("improved").isEmpty():
             return reached.drop("improved")
         if longest is None and passes in _SHORTCUT_PASSES:
@@ -176,9 +178,11 @@ def page_rank(
     size, hubs = scores.selectExpr("count(*)", "any(lanes > 1)").first()
     base, total = 1 - damping, 1.0
     while size:
+        earlier = scores
         for _ in range(_RANK_STEPS_PER_PASS):
             scores = _pass_scores_on(scores, links, base, hubs)
         scores = materialise(scores)
+        release(earlier)
         total, lost, change = scores.selectExpr(
             "sum(score)", "sum(before - score)", "sum(abs(before - score))"
         ).first()
