@@ -161,7 +161,7 @@ def test_refreshes_build_on_each_other_even_after_a_stop(spark, site, tmp_path):
 
 
 def test_profiles_resume_without_counting_a_batch_twice(spark, messy_site, tmp_path):
-    for moment in ("done/0", "staged/1", "done/3"):
+    for moment in ("done/0", "done/1", "done/3"):
         with stopped_before_marking(moment):
             merge_user_profiles(spark, messy_site, str(tmp_path))
     profiles = merge_user_profiles(spark, messy_site, str(tmp_path))
