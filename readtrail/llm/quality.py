@@ -1,9 +1,9 @@
 """Quality rules: surface statistics, and a likelihood ratio between trusted text and the corpus.
 
-Each word gives two n-grams, which are hashed into buckets: the word together with the next, and its
-last character, which shows punctuation and markup but little of the language. One multinomial over
-the buckets is fitted to trusted documents and one to the whole corpus, and a document scores the
-mean log ratio of the two over its n-grams. All of it is built-in expressions: two scans, and no
+A token is a whole word, or a run of the punctuation and markup around words. Each token gives two
+n-grams, which are hashed into buckets: itself, and itself together with the next. One multinomial
+over the buckets is fitted to trusted documents and one to the whole corpus, and a document scores
+the mean log ratio of the two over its n-grams. All of it is built-in expressions: two scans, and no
 text is shuffled.
 """
 
@@ -27,7 +27,9 @@ MIN_SCORE = -0.3
 # Both multinomials are mixed with a uniform one that is worth this many trusted n-grams a bucket.
 _SMOOTHING = 5
 
-_HASHED_ENDING = "hash(substring(word, -1))"
+# Symbols stand apart: joined to a word they would make a rare token, which scores about zero.
+_IN_A_WORD = r"\p{L}\p{M}\p{N}"
+_TOKENS = rf"regexp_extract_all(text, r'[{_IN_A_WORD}]++|[^\s{_IN_A_WORD}]++', 0)"
 
 # A window is one number: 32 bits of hash, and below them the 31 bits of its position.
 _HASH_BITS, _POSITION_BITS = f"{2**63 - 2**31}L", f"{2**31 - 1}L"
@@ -96,8 +98,9 @@ def _surface_statistics() -> list[str]:
     return [f"bigint({count}) AS {name}" for name, count in counts.items()]
 
 
-def _bucket(hashed: str, bits: int) -> str:
-    return f"shiftrightunsigned({hashed}, {32 - bits})"
+def _buckets(bits: int) -> list[str]:
+    """SQL for the bucket of ``one`` hashed token, and for that of its pair with the ``next``."""
+    return [f"shiftrightunsigned({hashed}, {32 - bits})" for hashed in ("one", "hash(one, next)")]
 
 
 def _bounded_ids(trusted: DataFrame, bound: int) -> DataFrame:
@@ -117,13 +120,15 @@ def fit_log_ratios(
     target; the corpus is counted whole. Without any trusted text all ratios are zero.
     """
     ids = _bounded_ids(trusted, max_trusted).withColumn("is_trusted", F.lit(True))
-    buckets = (_bucket(it, bits) for it in (_HASHED_ENDING, "hash(hash(word), next_hash)"))
+    neighbours = "arrays_zip(tokens, slice(tokens, 2, size(tokens)))"
     # Without lambdas, all of this runs in generated code.
     counts = (
-        _with_words(docs.select("doc_id", whole_text()).join(F.broadcast(ids), "doc_id", "left"))
-        .selectExpr("*", "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
-        .selectExpr("is_trusted", "word", "nvl2(next, hash(next), NULL) AS next_hash")
-        .selectExpr("is_trusted", f"explode(array({', '.join(buckets)})) AS bucket")
+        docs.select("doc_id", whole_text())
+        .join(F.broadcast(ids), "doc_id", "left")
+        .selectExpr("is_trusted", f"{_TOKENS} AS tokens")
+        .selectExpr("is_trusted", f"inline({neighbours}) AS (one, next)")
+        .selectExpr("is_trusted", "hash(one) AS one", "nvl2(next, hash(next), NULL) AS next")
+        .selectExpr("is_trusted", f"explode(array({', '.join(_buckets(bits))})) AS bucket")
         .groupBy("bucket")
         .agg(*named(target="count(is_trusted)", raw="count(*)"))
     )
@@ -138,11 +143,10 @@ def _mean_log_ratio(log_ratios: list[float]) -> str:
     # Parsed from one string, the table reaches the plan in one call and folds to one constant.
     table = f"cast(split('{','.join(map(repr, log_ratios))}', ',') AS array<double>)"
     bits = len(log_ratios).bit_length() - 1
-    sums = (
-        f"aggregate({name}s, 0D, (total, {name}) -> total + get({table}, {_bucket(hashed, bits)}))"
-        for name, hashed in {"word": _HASHED_ENDING, "pair": "pair"}.items()
-    )
-    return f"({' + '.join(sums)}) / greatest(2 * size(words), 1)"
+    ratios = _with_next("hashes", " + ".join(f"get({table}, {it})" for it in _buckets(bits)))
+    total = f"aggregate({ratios}, 0D, (total, ratio) -> total + ratio)"
+    hashes = f"transform({_TOKENS}, token -> hash(token))"
+    return _let("hashes", hashes, f"{total} / greatest(2 * size(hashes), 1)")
 
 
 def _judged(texts: DataFrame, log_ratios: list[float], min_score: float) -> DataFrame:

@@ -60,6 +60,32 @@ def test_score_is_the_mean_log_ratio_of_the_smoothed_counts(spark):
     assert scores == pytest.approx({1: good, 2: bad, 3: 0}, abs=1e-4)
 
 
+@pytest.mark.parametrize("good, bad", [("reading", "betting"), ("mp3", "tv3"), ("पानी", "रानी")])
+def test_a_word_is_counted_whole(spark, good, bad):
+    docs = documents(spark, [(1, good), (2, bad)])
+    judged = judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id = 1")))
+
+    scores = dict(judged.select("doc_id", "score").collect())
+    assert scores == pytest.approx({1: log(6 / 5.5), 2: log(5 / 5.5)}, abs=1e-4)
+
+
+# The keyword spam and the corrupted words are made up for the test.
+@pytest.mark.parametrize(
+    "spelling, vocabulary", [("casino{}", 60), ("###{}", 500), ("{0}###{0}", 500), ("{}###", 500)]
+)
+def test_junk_is_rejected_however_its_words_end(spark, spelling, vocabulary):
+    good = [(doc, prose(doc, 300, 500)) for doc in range(300)]
+    junk = [
+        (doc, " ".join(map(spelling.format, prose(doc, 150, vocabulary).split())))
+        for doc in range(300, 320)
+    ]
+    docs = documents(spark, good + junk)
+    judged = judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id < 150"))).collect()
+
+    assert not any(row.base_failed for row in judged)
+    assert {row.doc_id for row in judged if row.kept} == set(range(300))
+
+
 def test_junk_is_rejected_without_its_label_having_been_seen(spark, sample_data):
     docs, labels = (
         spark.read.parquet(
