@@ -2,16 +2,17 @@ from collections import Counter
 from itertools import combinations, pairwise
 from math import log
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from readtrail.llm import jobs
-from readtrail.llm.components import linked_components
 from readtrail.llm.hashing import random_bits
 from readtrail.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from readtrail.llm.weighted_minhash import weighted_samples
+from readtrail.operators import graphs
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, unordered
 from tests.support import brute_force
 from tests.support.tables import frame
@@ -50,16 +51,26 @@ def test_samples_agree_as_often_as_the_weighted_similarity(size, power):
     assert np.mean(samples[0] == samples[1]) == pytest.approx(similarity, abs=0.03)
 
 
-@pytest.mark.parametrize("links_per_task", [10, 1000])
-def test_components_are_the_same_in_one_task_and_across_many(spark, links_per_task):
+@pytest.mark.parametrize("partitions", [1, 12])
+def test_components_are_the_same_in_one_task_and_across_many(spark, partitions):
     nodes = Random(0).sample(range(-500, 500), 120)
     links = [*pairwise(nodes[:60]), *((nodes[60], it) for it in nodes[60:118]), tuple(nodes[118:])]
-    found = linked_components(frame(spark, links, "source long, target long"), links_per_task)
+    edges = frame(spark, links, "source long, target long").repartition(partitions)
+    found = graphs.connected_components(edges)
 
     members = found.groupBy("component").agg({"node": "collect_set"}).collect()
     assert {frozenset(nodes) for _, nodes in members} == brute_force.components(links)
 
 
+def test_even_a_single_link_is_contracted_across_the_cluster(spark):
+    docs = documents(spark, [(1, prose(1, 200)), (2, edited(prose(1, 200), {9: "x"}))])
+    with patch.object(graphs, "_group_leaders", wraps=graphs._group_leaders) as contraction:
+        classes = unordered(near_duplicate_classes(docs))
+
+    assert classes == [(1, 1, False), (2, 1, True)]
+    assert contraction.called
+
+
 def test_classes_equal_those_from_comparing_all_pairs(spark):
     random, texts = Random(0), []
     # Each text is an edit of an earlier one, which gives chains and pairs around the threshold.
