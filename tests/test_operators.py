@@ -195,3 +195,17 @@ def test_salting_changes_no_join_result(spark, how):
     rows = frame(spark, zip(keys, range(len(keys))), "key long, value long")
     table = frame(spark, [(1, "a"), (1, "b"), (3, "c"), (None, "d")], "key long, label string")
     assert_same_rows(salted_join(rows, table, "key", "value", how), rows.join(table, "key", how))
+
+
+def test_salting_spreads_a_busy_key_with_a_single_join(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(4000).selectExpr("int(IF(id < 3200, -1, id)) AS key", "id AS value")
+    table = session.range(-1, 0).toDF("key")
+    joined = salted_join(rows, table, "key", "value", hashed=True)
+
+    joined.explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 3200 and max(sizes) < 1600
