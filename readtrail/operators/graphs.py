@@ -125,7 +125,11 @@ def _rank_links(nodes: DataFrame, edges: DataFrame, links_per_lane: int) -> Data
         nodes.selectExpr("node", "node", "0", "true")
     )
     totalled = with_group_totals(
-        links, ["source"], hash_lane("target"), total=("sum", "weight"), degree=("sum", "1")
+        links.hint("merge"),
+        ["source"],
+        hash_lane("target"),
+        total=("sum", "weight"),
+        degree=("sum", "1"),
     )
     lanes = f"ceil(degree / {links_per_lane})"
     return totalled.selectExpr(
@@ -139,11 +143,17 @@ def _rank_links(nodes: DataFrame, edges: DataFrame, links_per_lane: int) -> Data
 
 
 def _pass_scores_on(scores: DataFrame, links: DataFrame, base: float, hubs: bool) -> DataFrame:
+    """One step, as a shuffled join.
+
+    A stored graph compresses so well that Spark would take it for small, and broadcast the links
+    or the scores through the driver again and again.
+    """
     senders, keys = scores.selectExpr("node AS source", "score", "lanes"), ["source"]
     if hubs:
         senders, keys = with_lane(senders, "explode(sequence(0, lanes - 1))"), ["source", LANE]
     return (
-        senders.join(links, keys)
+        senders.hint("shuffle_hash")
+        .join(links, keys)
         .groupBy(*named(node="target"))
         .agg(
             *named(

@@ -85,6 +85,15 @@ def test_ranks_are_within_tolerance_when_hubs_are_split(spark):
     assert not exact
 
 
+def test_ranking_broadcasts_neither_links_nor_scores(spark, monkeypatch, capsys):
+    monkeypatch.setattr(graphs, "materialise", lambda rows: rows.explain() or materialise(rows))
+    nodes = materialise(frame(spark, zip("ab"), "node string"))
+    edges = materialise(frame(spark, [("a", "b", 1), ("b", "a", 2)], f"{EDGES}, weight long"))
+    assert_same_rows(graphs.page_rank(nodes, edges), [("a", 0.5), ("b", 0.5)])
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "BroadcastExchange" not in plans
+
+
 def test_page_importance_is_the_fixed_point(spark, messy_site):
     exact = brute_force.ranks(*navigation_graph(messy_site))
     assert_same_rows(page_importance(spark, messy_site), exact.items())
