@@ -1,4 +1,4 @@
-"""Bringing the copies of an event together in one shuffle that also suits storing them by day."""
+"""Finding the events that may have copies, and bringing those together in one shuffle by day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ from readtrail.events.measures import MEASURES
 from readtrail.functions.expressions import named
 from readtrail.operators.lanes import LANE, shuffle_partitions, with_lane
 from readtrail.sources.schema import EVENT_SCHEMA, PAYLOAD_SCHEMA
+from readtrail.sources.stored import is_scattered
+from readtrail.sources.workspace import materialise, release
 
 # More rows than this with one user, time and name are a flood, as from a client stuck in a loop.
 FLOOD_ROWS = 1000
@@ -14,6 +16,63 @@ FLOOD_ROWS = 1000
 # A day is spread over this part of all tasks. More lanes would mean more and smaller files.
 _TASKS_PER_DAY_LANE = 4
 
+# Copies leave the same trace, and different events seldom do.
+_TRACE = "xxhash64(user_pseudo_id, event_timestamp, event_name)"
+
+# A sieve has at most this many words of 64 bits, however long the log.
+SIEVE_WORDS = 2**20
+
+
+def trace_events(events: DataFrame, day: str) -> DataFrame:
+    """A stored table of each event's ``trace``, its ``day`` and the ``task`` that read it."""
+    columns = named(trace=_TRACE, day=day, task="spark_partition_id()")
+    return materialise(events.select(*columns))
+
+
+def _word_and_bit(trace: str) -> tuple[str, str]:
+    return f"pmod(shiftright({trace}, 6), {SIEVE_WORDS})", f"shiftleft(1L, int({trace} & 63))"
+
+
+class CopySieve:
+    """Tells the events that have no copy from the few that may, so that only those need a shuffle.
+
+    Each trace that repeats, among ``traces`` and the ``known`` events, sets one bit. An event whose
+    bit is clear is certainly single, and the others are suspects to be compared in full. If the
+    events have to be regrouped by day anyway there is nothing to save, and all are suspects.
+    """
+
+    def __init__(self, traces: DataFrame, known: DataFrame | None = None) -> None:
+        self._words = None
+        if is_scattered(traces):
+            return
+        traces = traces.select("trace")
+        if known is not None:
+            traces = traces.union(known.selectExpr(_TRACE))
+        repeated = traces.groupBy("trace").count().where("count > 1")
+        word, bit = _word_and_bit("trace")
+        words = repeated.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+        self._words = materialise(words)
+
+    def suspects(self, events: DataFrame) -> DataFrame:
+        """The events that may have a copy."""
+        return events if self._words is None else self._sifted(events, "left_semi")
+
+    def split(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The single events, and the suspects in a form that is cheap to read several times."""
+        if self._words is None:
+            return events.limit(0), events.select("*")
+        return self._sifted(events, "left_anti"), materialise(self.suspects(events))
+
+    def release(self) -> None:
+        """Free the sieve's space, once all that it returned has been read."""
+        if self._words is not None:
+            release(self._words)
+
+    def _sifted(self, events: DataFrame, how: str) -> DataFrame:
+        word, bit = _word_and_bit(_TRACE)
+        is_set = F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
+        return events.join(F.broadcast(self._words), is_set, how)
+
 
 def day_lane(events: DataFrame, *identity: str) -> str:
     """SQL for an event's lane within its day, chosen by columns in which its copies agree."""
@@ -27,7 +86,7 @@ def with_floods_counted(events: DataFrame) -> DataFrame:
     Copies meet in one task, which a flood would swamp. A scan of three columns finds the largest
     floods, one per task at most; any other is no more than a task's fair share.
     """
-    trace = F.xxhash64("user_pseudo_id", "event_timestamp", "event_name")
+    trace = F.expr(_TRACE)
     sizes = events.groupBy(trace.alias("trace")).count().where(f"count > {FLOOD_ROWS}")
     floods = sizes.orderBy(F.desc("count")).take(shuffle_partitions(events))
     in_flood = trace.isin([flood.trace for flood in floods])

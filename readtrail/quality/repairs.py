@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readtrail.events.copies import with_copies_together
+from readtrail.events.copies import CopySieve, trace_events, with_copies_together
 from readtrail.events.fields import flatten
 from readtrail.events.measures import MEASURES
 from readtrail.functions.dates import MINUTE_US
 from readtrail.functions.expressions import named
 from readtrail.operators.lanes import LANE
 from readtrail.operators.sequences import match_nearest
-from readtrail.sources.schema import PAYLOAD_SCHEMA
+from readtrail.sources.schema import EVENT_SCHEMA, PAYLOAD_SCHEMA
 from readtrail.sources.shards import EventStore
 from readtrail.sources.tables import read_events
-from readtrail.sources.workspace import output_folder
+from readtrail.sources.workspace import output_folder, release
 
 _COPIES_PER_ROW = 10_000
 
@@ -22,12 +22,16 @@ def without_copies(events: DataFrame) -> DataFrame:
 
     A task ends up with few dates, so the result can be stored by day without another shuffle.
     """
-    return (
-        with_copies_together(events)
+    traces = trace_events(events, "shard_date")
+    singles, suspects = CopySieve(traces).split(events.select(*EVENT_SCHEMA.names))
+    release(traces)
+    merged = (
+        with_copies_together(suspects)
         .groupBy(*PAYLOAD_SCHEMA.names, LANE)
         .agg(*named(shard_date=MEASURES["first_shard"], copies="sum(copies)"))
         .drop(LANE)
     )
+    return merged.unionByName(singles.selectExpr("*", "1L AS copies"))
 
 
 def deduplicate_events(

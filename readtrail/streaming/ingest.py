@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readtrail.events.copies import day_lane, with_floods_counted
+from readtrail.events.copies import CopySieve, day_lane, trace_events, with_floods_counted
 from readtrail.events.fields import fingerprint, flatten
 from readtrail.events.measures import measures
 from readtrail.functions.dates import parse_day
@@ -12,7 +12,7 @@ from readtrail.operators.lanes import LANE, with_lane
 from readtrail.sources.export_lines import ACCEPTED, accepted_events, check_lines, rejected_lines
 from readtrail.sources.schema import EVENT_SCHEMA, QUARANTINE_SCHEMA, STORED_EVENT_SCHEMA
 from readtrail.sources.stored import BatchLog, distinct_values
-from readtrail.sources.workspace import cached, output_folder
+from readtrail.sources.workspace import cached, output_folder, reading_in_pieces, release
 from readtrail.streaming.base import DAY_FOLDERS, StreamJob, day_folder, read_in_batches
 
 
@@ -48,8 +48,9 @@ class Deduplication(StreamJob):
 
     A watermark would let a late copy through, and state without one would grow as large as the
     log. So the clean log is its own memory. It is divided by the day of the event's timestamp, or
-    else by its date, which copies share. A batch reads only the fingerprints of the days that it
-    touches, and these travel with its events through their one shuffle.
+    else by its date, which copies share. A batch reads only a few columns of the days that it
+    touches. Its events that cannot have a copy are written by the task that reads them; the others
+    meet the stored fingerprints in one shuffle.
     """
 
     def __init__(self, events: DataFrame, folder: str) -> None:
@@ -64,9 +65,13 @@ class Deduplication(StreamJob):
         return events.withColumn("fingerprint", fingerprint())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.events.read(distinct_values(batch, "day")).where(f"batch < {batch_id}")
-        arrived = self._with_fingerprint(with_floods_counted(batch).drop("copies"))
-        both = arrived.unionByName(seen.select("day", "fingerprint"), allowMissingColumns=True)
+        traces = trace_events(batch, "day")
+        seen = self.events.read(distinct_values(traces, "day")).where(f"batch < {batch_id}")
+        sieve = CopySieve(traces, seen)
+        singles, suspects = sieve.split(batch)
+        arrived = self._with_fingerprint(with_floods_counted(suspects).drop("copies"))
+        stored = sieve.suspects(seen).select("day", "fingerprint")
+        both = arrived.unionByName(stored, allowMissingColumns=True)
         # A stored fingerprint has no shard, and so comes before any copy that has just arrived.
         copies = Window.partitionBy("day", LANE, "fingerprint").orderBy("shard_date")
         unseen = (
@@ -75,7 +80,14 @@ class Deduplication(StreamJob):
             .withColumn("place", F.row_number().over(copies))
             .where("place = 1 AND shard_date IS NOT NULL")
         )
-        self.events.append(batch_id, unseen.select(*arrived.columns), regroup=False)
+        new = self._with_fingerprint(singles).unionByName(unseen.select(*arrived.columns))
+        self.events.append(batch_id, new, regroup=False)
+        sieve.release()
+        release(traces, suspects)
+
+    def catch_up(self) -> DataFrame:
+        with reading_in_pieces(self.spark):
+            return super().catch_up()
 
     def result(self) -> DataFrame:
         return (

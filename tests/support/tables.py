@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +16,8 @@ from readtrail.sources.schema import TABLE_SCHEMAS
 
 DAY = "20210115"
 
+BALLAST_BYTES = 4000
+
 
 def midnight_us(day: str) -> int:
     return int(datetime.strptime(day, "%Y%m%d").replace(tzinfo=UTC).timestamp()) * 1_000_000
@@ -26,6 +29,11 @@ def entry(key: str | None, value: object, slot: str | None = None) -> dict:
     return {"key": key, "value": {slot: value}}
 
 
+def ballast(seed: int) -> list[dict]:
+    """A parameter of made-up noise, so that a shuffle's size tells how many events were in it."""
+    return [entry("note", Random(seed).randbytes(BALLAST_BYTES // 2).hex())]
+
+
 def event(
     name: str | None = "page_view",
     user: str | None = "u",

@@ -1,7 +1,9 @@
-"""How many shuffled rows each task read, from Spark's event log."""
+"""How much tasks shuffled, from Spark's event log."""
 
 import json
+import re
 from collections import defaultdict
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -35,3 +37,15 @@ def task_sizes(spark: SparkSession, folder: Path, label: str) -> dict[str, list[
                 shuffled = entry.get("Task Metrics", {}).get("Shuffle Read Metrics", {})
                 tasks_of_stage[entry["Stage ID"]].append(shuffled.get("Total Records Read", 0))
     return stages
+
+
+def shuffled_bytes(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
+    """Do some work, and return how many bytes its tasks wrote to shuffles."""
+    listeners, path = spark.sparkContext._jsc.sc().listenerBus(), next(folder.glob("local-*"))
+    listeners.waitUntilEmpty()
+    start = path.stat().st_size
+    work()
+    listeners.waitUntilEmpty()
+    with path.open("rb") as log:
+        log.seek(start)
+        return sum(map(int, re.findall(rb'"Shuffle Bytes Written":(\d+)', log.read())))

@@ -10,16 +10,18 @@ import pytest
 from readtrail.catalog import jobs
 from readtrail.functions.dates import DAY_US, MINUTE_US
 from readtrail.plans.profiles import merge_user_profiles
+from readtrail.quality.repairs import deduplicate_events
 from readtrail.sources.stored import StoredTable
 from readtrail.sources.tables import read_taxonomy
 from readtrail.streaming.base import read_stream
-from readtrail.streaming.ingest import stream_ingest_lines
+from readtrail.streaming.ingest import stream_deduplicate_events, stream_ingest_lines
 from readtrail.streaming.learners import stream_funnel_progress, stream_module_outcomes
 from readtrail.streaming.sessions import stream_inactivity_sessions
 from readtrail.streaming.windows import HourlyContent, stream_active_users
 from tests.support.compare import assert_same_rows, defined_result, rows_of
 from tests.support.failures import stopped_after
-from tests.support.tables import event, write_rows
+from tests.support.tables import BALLAST_BYTES, DAY, ballast, event, write_rows
+from tests.support.task_sizes import shuffled_bytes
 
 WEDNESDAY, THURSDAY = "20210113", "20210114"
 
@@ -69,6 +71,32 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, messy
     assert_same_rows(stream_ingest_lines(spark, messy_site, str(tmp_path)), first)
 
 
+@pytest.mark.parametrize("job", [stream_deduplicate_events, deduplicate_events])
+def test_only_events_that_may_have_a_copy_are_shuffled(spark, event_log_dir, tmp_path, job):
+    inbox, results = Inbox(tmp_path), []
+    log = [event(at=n, params=ballast(n)) for n in range(600)]
+    resent = [{**row, "shard_date": "20210116"} for row in log[:5]]
+    lookalikes = [event(at=n, params=ballast(1000 + n)) for n in (1, 400)]
+
+    def run() -> None:
+        results.append(job(spark, inbox.data_dir, inbox.output_dir).collect())
+
+    for delivery in (log[:300] + log[:3], log[300:] + resent + lookalikes):
+        inbox.deliver(delivery)
+        assert 0 < shuffled_bytes(spark, event_log_dir, run) < 50 * BALLAST_BYTES
+    if job is deduplicate_events:
+        assert sorted(row.copies for row in results[-1]) == [1] * 597 + [2] * 2 + [3] * 3
+    else:
+        assert results == [[(DAY, "page_view", events, None)] for events in (300, 602)]
+
+
+@pytest.mark.parametrize("job", [stream_deduplicate_events, deduplicate_events])
+def test_a_crowded_sieve_loses_no_event(spark, messy_site, monkeypatch, job):
+    monkeypatch.setattr("readtrail.sources.stored.SMALL_FILE_ROWS", 0)
+    monkeypatch.setattr("readtrail.events.copies.SIEVE_WORDS", 8)
+    assert_same_rows(job(spark, messy_site), defined_result(messy_site, job.__name__))
+
+
 def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, tmp_path):
     inbox = Inbox(tmp_path)
     inbox.deliver([event(user="recent")])
