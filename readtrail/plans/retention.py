@@ -1,13 +1,15 @@
 """A retention period for ids: people who stopped visiting are forgotten, and their events stay."""
 
+from collections.abc import Mapping
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readtrail.events.measures import measures
 from readtrail.functions.expressions import named
-from readtrail.operators.skew import salted_join
+from readtrail.operators.lanes import LANE, with_lane
 from readtrail.plans.landing import LandingZone, landing_folder
 from readtrail.sources import files
 from readtrail.sources.shards import EventStore
@@ -17,6 +19,12 @@ from readtrail.sources.workspace import materialise, release
 
 RETENTION_DAYS = 60
 
+# A task clears and writes about this many events of one shard.
+EVENTS_PER_LANE = 250_000
+
+# So many neighbouring rows stay together, which keeps them compressible.
+_RUN_LENGTH = 1024
+
 _ID_COLUMNS = ("user_pseudo_id", "user_id")
 
 
@@ -32,18 +40,48 @@ def _expired(events: DataFrame, column: str, first_kept: str) -> DataFrame:
     )
 
 
+def _in_shard_lanes(events: DataFrame) -> tuple[DataFrame, int]:
+    """Stored events in lanes of bounded size that each hold one shard, and the number of lanes.
+
+    A lane follows from a row's place in its file, so no busy id or repeated row can crowd one.
+    """
+    shares, total = [], 0
+    for shard, size in sorted(events.groupBy("shard_date").count().collect()):
+        lanes = ceil(size / EVENTS_PER_LANE)
+        shares.append((shard, total, lanes))
+        total += lanes
+    plan = events.sparkSession.createDataFrame(shares, "shard_date string, _first int, _lanes int")
+    run = f"xxhash64(_metadata.file_name, _metadata.row_index DIV {_RUN_LENGTH}) AS _run"
+    placed = events.selectExpr("*", run).join(F.broadcast(plan), "shard_date")
+    laned = with_lane(placed, "int(_first + pmod(_run, _lanes))")
+    return laned.select(*events.columns, LANE), total
+
+
+def _without_ids(events: DataFrame, expired: Mapping[str, DataFrame]) -> DataFrame:
+    """Stored events with the ``expired`` ids of each column set to null, one shard to a task.
+
+    Whole events move only once, into their lanes. Each id is sent to the lanes that hold it.
+    """
+    laned, lanes = _in_shard_lanes(events)
+    # Spark does not count a single partition as divided by lane, and would shuffle for each join.
+    tasks = max(lanes, 2)
+    cleared = laned.repartitionById(tasks, LANE)
+    for column, ids in expired.items():
+        held = laned.select(LANE, column).dropna().distinct().join(ids.select(column), column)
+        marks = held.selectExpr("*", "true AS is_expired").repartitionById(tasks, LANE)
+        marked = cleared.join(marks.hint("shuffle_hash"), [LANE, column], "left")
+        cleared = marked.withColumn(column, F.expr(f"IF(is_expired, NULL, {column})"))
+        cleared = cleared.select(*laned.columns)
+    return cleared.drop(LANE)
+
+
 def _stage_cleared_shards(store: EventStore, staging: StoredTable, retention_days: int) -> None:
     period = ShardRange.ending(date.fromisoformat(store.shards()[-1]), retention_days)
     expired = {it: materialise(_expired(store.read(), it, period.first)) for it in _ID_COLUMNS}
     holders = (ids.selectExpr("explode(shards) AS shard") for ids in expired.values())
-    events = cleared = store.table.read(distinct_values(DataFrame.union(*holders), "shard"))
-    for column, ids in expired.items():
-        marks = ids.selectExpr(column, "true AS is_expired")
-        sizes = events.groupBy(column).count()
-        marked = salted_join(cleared, marks, column, "event_timestamp, event_params", "left", sizes)
-        cleared = marked.withColumn(column, F.expr(f"IF(is_expired, NULL, {column})"))
-        cleared = cleared.select(*events.columns)
-    staging.overwrite(cleared)
+    shards = distinct_values(DataFrame.union(*holders), "shard")
+    events = store.table.read(shards)
+    staging.overwrite(_without_ids(events, expired) if shards else events)
     release(*expired.values())
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from readtrail.sources import files
 from readtrail.sources.schema import EVENT_SCHEMA, STORED_EVENT_SCHEMA
-from readtrail.sources.stored import StoredTable
+from readtrail.sources.stored import StoredTable, is_scattered
 from readtrail.sources.tables import ShardRange, in_shards
+from readtrail.sources.workspace import reading_in_pieces
 
 # For each session, the store that its views read and how to define them anew.
 _followers: dict[SparkSession, tuple[str, Callable[[], object]]] = {}
@@ -27,12 +28,6 @@ def delivered_rows(reexports: DataFrame, deliveries: Mapping[str, int]) -> DataF
     return reexports.where(in_shards(deliveries) & chosen)
 
 
-def _mixes_days(events: DataFrame) -> bool:
-    """Whether the average task would see more than two days. Reads only the shard column."""
-    pieces = events.selectExpr("spark_partition_id() AS task", "shard_date").distinct()
-    return pieces.selectExpr("count(*) > 2 * count(DISTINCT task)").first()[0]
-
-
 class EventStore:
     """Events divided by ``shard_date``, where landing a day again replaces that day only.
 
@@ -50,7 +45,9 @@ class EventStore:
 
         Exports usually come in day order. They are then copied task by task, with no shuffle.
         """
-        self.table.replace_partitions(events, regroup=_mixes_days(events))
+        places = events.selectExpr("spark_partition_id() AS task", "shard_date AS day")
+        with reading_in_pieces(events.sparkSession):
+            self.table.replace_partitions(events, regroup=is_scattered(places))
         for session, (store, renew) in list(_followers.items()):
             if session.sparkContext is self.table.spark.sparkContext and store == self._name:
                 renew()

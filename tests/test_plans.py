@@ -21,7 +21,17 @@ from readtrail.sources.shards import EventStore
 from readtrail.sources.tables import read_events
 from tests.support.compare import assert_same_rows, defined_result, rows_of
 from tests.support.failures import stopped_after, stopped_before_marking
-from tests.support.tables import as_json, event, export_lines, frame, reexport, write_rows
+from tests.support.tables import (
+    BALLAST_BYTES,
+    as_json,
+    ballast,
+    event,
+    export_lines,
+    frame,
+    reexport,
+    write_rows,
+)
+from tests.support.task_sizes import shuffled_bytes
 
 
 def test_daily_run_resumes_after_a_stop_in_every_step(spark, messy_site, tmp_path):
@@ -282,3 +292,39 @@ def test_expiry_rewrites_only_shards_with_expired_ids_and_resumes(spark, site, t
     everything = stored_files("12345")
     expire_ids(store, retention_days=2)
     assert stored_files("12345") == everything
+
+
+def test_expiry_shuffles_whole_events_once(spark, site, event_log_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    old = [event(user=f"u{n}", user_id=f"m{n}", params=ballast(n)) for n in range(500)]
+    store = EventStore(session, str(tmp_path))
+    store.land(read_events(session, site([*old, event(user="u1", user_id="m2", day="20210601")])))
+
+    shuffled = shuffled_bytes(session, event_log_dir, lambda: expire_ids(store))
+    assert 0 < shuffled < 1.5 * len(old) * BALLAST_BYTES
+    expected = [("u1", "m2"), ("u1", None), (None, "m2"), *[(None, None)] * 498]
+    assert_same_rows(store.read().select("user_pseudo_id", "user_id"), expected)
+
+
+def test_expiry_clears_an_id_in_every_lane_of_a_large_shard(spark, site, monkeypatch, tmp_path):
+    monkeypatch.setattr("readtrail.plans.retention.EVENTS_PER_LANE", 2000)
+    old = [event(user="gone", user_id="kept"), event(user="kept", user_id="gone")] * 5000
+    recent = event(user="kept", user_id="kept", day="20210601")
+    store = EventStore(spark, str(tmp_path))
+    store.land(read_events(spark, site([*old, recent])))
+    expire_ids(store)
+
+    expected = [(None, "kept", 5000), ("kept", None, 5000), ("kept", "kept", 1)]
+    assert_same_rows(store.read().groupBy("user_pseudo_id", "user_id").count(), expected)
+
+
+def test_days_that_fill_a_file_each_are_landed_without_a_shuffle(spark, event_log_dir, tmp_path):
+    events = spark.range(80_000, numPartitions=2).selectExpr(
+        "'scroll' AS event_name",
+        "id AS event_timestamp",
+        "string(20210101 + id DIV 10000) AS shard_date",
+    )
+    store = EventStore(spark, str(tmp_path))
+    assert shuffled_bytes(spark, event_log_dir, lambda: store.land(events)) < 10_000
+    assert (store.read().count(), len(store.read().inputFiles())) == (80_000, 8)
