@@ -6,6 +6,8 @@ within that shelf in proportion to how many people read the page. A page's subje
 the folder that holds it; on a site with flat paths this comes down to recommending by popularity.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from readtrail.vocabulary import PAGE_VIEW
 # Pages of this catalogue category, such as the home page, are never worth recommending.
 NAVIGATION = "Navigation"
 
+# Users are dealt over enough tasks that each ranks no more than about this many pages.
+CANDIDATES_PER_TASK = 1_000_000
+
 # The shelf that holds every page; no folder has this name. It weighs as much as this many reads.
 _WHOLE_SITE = "'/'"
 _WHOLE_SITE_WEIGHT = 1
@@ -43,14 +48,26 @@ def _ranked_shelves(reads: DataFrame) -> DataFrame:
     )
 
 
+def _ranking_tasks(reads: DataFrame, list_length: int) -> int:
+    """How many tasks share the ranking. Spark would go by compressed bytes, and take far too few.
+
+    A read is one row itself, and adds at most itself and a list to each of its two shelves.
+    """
+    candidates = reads.count() * (1 + 2 * (1 + list_length))
+    cores = reads.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(candidates / CANDIDATES_PER_TASK), cores)
+
+
 def recommend(reads: DataFrame, list_length: int) -> DataFrame:
     """The likeliest unread pages for each user, from stored, distinct pairs of user and page.
 
     Users are not scored against every page. Someone who read n pages of a shelf finds its best
     unread ones among the first n + ``list_length``, so no other page could enter their list.
     """
+    tasks = _ranking_tasks(reads, list_length)
+    by_user = reads.repartition(tasks, "user_pseudo_id")
     places = (
-        reads.selectExpr("user_pseudo_id", _SHELVES)
+        by_user.selectExpr("user_pseudo_id", _SHELVES)
         .groupBy("user_pseudo_id", "shelf")
         .agg(*named(read="int(count(*))"))
         .selectExpr("*", f"explode(sequence(1, read + {list_length})) AS place")
@@ -61,8 +78,8 @@ def recommend(reads: DataFrame, list_length: int) -> DataFrame:
     ).selectExpr("user_pseudo_id", "page_path", f"{chance} AS chance")
     best_first = Window.partitionBy("user_pseudo_id").orderBy(F.desc("chance"), "page_path")
     return (
-        candidates.unionByName(reads, allowMissingColumns=True)
-        .repartition("user_pseudo_id")
+        candidates.unionByName(by_user, allowMissingColumns=True)
+        .repartition(tasks, "user_pseudo_id")
         .groupBy("user_pseudo_id", "page_path")
         .agg(*named(chance="max(chance)", already_read="any(chance IS NULL)"))
         .where("NOT already_read")

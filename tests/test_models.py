@@ -130,6 +130,23 @@ def test_recommendations_beat_popularity_on_later_views(spark, large_sample):
     assert hits > 1.5 * baseline_hits
 
 
+def test_more_readers_are_ranked_by_more_tasks_not_by_larger_ones(spark, monkeypatch):
+    limit = "readtrail.models.recommendations.CANDIDATES_PER_TASK"
+    monkeypatch.setattr(limit, 1000, raising=False)
+
+    def largest_task(readers: int) -> int:
+        reads = spark.range(readers).selectExpr(
+            "string(id) AS user_pseudo_id", "concat('/a/', id % 5) AS page_path"
+        )
+        tasks = recommend(reads, list_length=1).selectExpr("spark_partition_id()")
+        sizes = Counter(rows_of(tasks))
+        assert sizes.total() == readers
+        return max(sizes.values())
+
+    few = 200 * spark.sparkContext.defaultParallelism
+    assert largest_task(4 * few) < 1.5 * largest_task(few)
+
+
 def test_recommendations_equal_scoring_every_page(spark):
     random = Random(4)
     pages = [f"/{subject}/{number}" for subject in "abc" for number in range(6)]
