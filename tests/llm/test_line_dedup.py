@@ -5,9 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from readtrail.llm import line_dedup
 from readtrail.llm.hashing import hash_words
 from readtrail.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from readtrail.llm.neighbourhoods import deletion_variants, segment_keys, within_edits
+from readtrail.sources.workspace import materialise
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, unordered
 
 
@@ -79,6 +81,15 @@ def test_a_template_and_a_line_that_most_documents_have_stay_once(spark):
     assert unordered(result) == unordered(expected)
 
 
+def test_busy_keys_send_no_lines_through_an_outer_join(spark, monkeypatch, capsys):
+    monkeypatch.setattr(line_dedup, "materialise", lambda rows: rows.explain() or materialise(rows))
+    # The forum lines are made up for the test.
+    rows = [(n, f"Posted by user{n} in the general forum on Monday") for n in range(200)]
+    assert [row.doc_id for row in drop_repeated_lines(documents(spark, rows)).collect()] == [0]
+    plans = capsys.readouterr().out
+    assert "LeftSemi" in plans and "LeftOuter" not in plans
+
+
 def test_odd_rows_keep_their_columns(spark):
     long_line = prose(1, 60_000)
     same = [
