@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readtrail.events.measures import MEASURES
+from readtrail.functions.dates import HOUR_US
 from readtrail.functions.expressions import named
 from readtrail.operators.lanes import LANE, shuffle_partitions, with_lane
 from readtrail.sources.schema import EVENT_SCHEMA, PAYLOAD_SCHEMA
@@ -17,15 +18,19 @@ FLOOD_ROWS = 1000
 _TASKS_PER_DAY_LANE = 4
 
 # Copies leave the same trace, and different events seldom do.
-_TRACE = "xxhash64(user_pseudo_id, event_timestamp, event_name)"
+_TRACED = ("user_pseudo_id", "event_timestamp", "event_name")
+_TRACE = f"xxhash64({', '.join(_TRACED)})"
+
+# Copies also share their user and hour. Events come in visits, so there are far fewer of these.
+USER_HOUR = f"xxhash64(user_pseudo_id, event_timestamp DIV {HOUR_US})"
 
 # A sieve has at most this many words of 64 bits, however long the log.
 SIEVE_WORDS = 2**20
 
 
-def trace_events(events: DataFrame, day: str) -> DataFrame:
-    """A stored table of each event's ``trace``, its ``day`` and the ``task`` that read it."""
-    columns = named(trace=_TRACE, day=day, task="spark_partition_id()")
+def trace_events(events: DataFrame, day: str, **more: str) -> DataFrame:
+    """A stored table of each event's ``trace``, ``day``, reading ``task`` and any ``more``."""
+    columns = named(trace=_TRACE, day=day, task="spark_partition_id()", **more)
     return materialise(events.select(*columns))
 
 
@@ -33,6 +38,27 @@ def _word_and_bit(trace: str) -> tuple[str, str]:
     return f"pmod(shiftright({trace}, 6), {SIEVE_WORDS})", f"shiftleft(1L, int({trace} & 63))"
 
 
+def _sieve_words(rows: DataFrame, key: str) -> DataFrame:
+    word, bit = _word_and_bit(key)
+    return rows.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+
+
+def _sift(events: DataFrame, key: str, words: DataFrame, how: str) -> DataFrame:
+    word, bit = _word_and_bit(key)
+    is_set = F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
+    return events.join(F.broadcast(words), is_set, how)
+
+
+def in_user_hours(known: DataFrame, traces: DataFrame, *columns: str) -> DataFrame:
+    """A stored table of the ``known`` events that may share a ``user_hour`` with ``traces``.
+
+    No other can have a copy among them, so the rest are dropped where they are read, however many
+    have piled up. The table has ``columns``, and those that a ``CopySieve`` needs.
+    """
+    nearby = _sift(known, USER_HOUR, _sieve_words(traces, "user_hour"), "left_semi")
+    return materialise(nearby.select(*_TRACED, *columns))
+
+
 class CopySieve:
     """Tells the events that have no copy from the few that may, so that only those need a shuffle.
 
@@ -49,9 +75,7 @@ class CopySieve:
         if known is not None:
             traces = traces.union(known.selectExpr(_TRACE))
         repeated = traces.groupBy("trace").count().where("count > 1")
-        word, bit = _word_and_bit("trace")
-        words = repeated.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
-        self._words = materialise(words)
+        self._words = materialise(_sieve_words(repeated, "trace"))
 
     def suspects(self, events: DataFrame) -> DataFrame:
         """The events that may have a copy."""
@@ -69,9 +93,7 @@ class CopySieve:
             release(self._words)
 
     def _sifted(self, events: DataFrame, how: str) -> DataFrame:
-        word, bit = _word_and_bit(_TRACE)
-        is_set = F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
-        return events.join(F.broadcast(self._words), is_set, how)
+        return _sift(events, _TRACE, self._words, how)
 
 
 def day_lane(events: DataFrame, *identity: str) -> str:

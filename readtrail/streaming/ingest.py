@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readtrail.events.copies import CopySieve, day_lane, trace_events, with_floods_counted
+from readtrail.events.copies import (
+    USER_HOUR,
+    CopySieve,
+    day_lane,
+    in_user_hours,
+    trace_events,
+    with_floods_counted,
+)
 from readtrail.events.fields import fingerprint, flatten
 from readtrail.events.measures import measures
 from readtrail.functions.dates import parse_day
@@ -49,8 +56,9 @@ class Deduplication(StreamJob):
     A watermark would let a late copy through, and state without one would grow as large as the
     log. So the clean log is its own memory. It is divided by the day of the event's timestamp, or
     else by its date, which copies share. A batch reads only a few columns of the days that it
-    touches. Its events that cannot have a copy are written by the task that reads them; the others
-    meet the stored fingerprints in one shuffle.
+    touches, once, and goes on with the stored events of its own users and hours. Its events that
+    cannot have a copy are written by the task that reads them; the others meet the stored
+    fingerprints in one shuffle.
     """
 
     def __init__(self, events: DataFrame, folder: str) -> None:
@@ -64,9 +72,17 @@ class Deduplication(StreamJob):
     def _with_fingerprint(events: DataFrame) -> DataFrame:
         return events.withColumn("fingerprint", fingerprint())
 
+    def _seen_near(self, traces: DataFrame, batch_id: int) -> DataFrame:
+        """The events of earlier batches that this one may repeat."""
+        days = set(distinct_values(traces, "day")) & set(map(int, self.events.partitions()))
+        seen = self.events.read(days).where(f"batch < {batch_id}")
+        if not days:
+            return seen
+        return in_user_hours(seen, traces.where(F.col("day").isin(days)), "day", "fingerprint")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        traces = trace_events(batch, "day")
-        seen = self.events.read(distinct_values(traces, "day")).where(f"batch < {batch_id}")
+        traces = trace_events(batch, "day", user_hour=USER_HOUR)
+        seen = self._seen_near(traces, batch_id)
         sieve = CopySieve(traces, seen)
         singles, suspects = sieve.split(batch)
         arrived = self._with_fingerprint(with_floods_counted(suspects).drop("copies"))
@@ -83,7 +99,7 @@ class Deduplication(StreamJob):
         new = self._with_fingerprint(singles).unionByName(unseen.select(*arrived.columns))
         self.events.append(batch_id, new, regroup=False)
         sieve.release()
-        release(traces, suspects)
+        release(traces, seen, suspects)
 
     def catch_up(self) -> DataFrame:
         with reading_in_pieces(self.spark):

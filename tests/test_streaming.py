@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from readtrail.catalog import jobs
-from readtrail.functions.dates import DAY_US, MINUTE_US
+from readtrail.functions.dates import DAY_US, HOUR_US, MINUTE_US
 from readtrail.plans.profiles import merge_user_profiles
 from readtrail.quality.repairs import deduplicate_events
 from readtrail.sources.stored import StoredTable
@@ -97,6 +97,46 @@ def test_a_crowded_sieve_loses_no_event(spark, messy_site, monkeypatch, job):
     assert_same_rows(job(spark, messy_site), defined_result(messy_site, job.__name__))
 
 
+@pytest.mark.parametrize("days", [[DAY], [WEDNESDAY, THURSDAY, DAY]])
+def test_a_batch_does_not_shuffle_the_history_of_its_days(spark, event_log_dir, tmp_path, days):
+    inbox, results = Inbox(tmp_path), []
+    history = [
+        event(user=f"u{n // 20}" if n % 5 else "busy", day=day, at=n * DAY_US // 8000)
+        for day in days
+        for n in range(8000)
+    ]
+
+    def run() -> None:
+        results.append(stream_deduplicate_events(spark, inbox.data_dir, inbox.output_dir))
+
+    inbox.deliver(history)
+    run()
+    inbox.deliver([event(user="busy", day=day, at=at) for day in days for at in (0, 1)])
+    # Moving a stored event takes at least eight bytes.
+    assert shuffled_bytes(spark, event_log_dir, run) < len(history)
+    assert_same_rows(results[-1], [(day, "page_view", 8001, None) for day in days])
+
+
+@pytest.mark.parametrize("small_file_rows", [0, 10_000])
+def test_odd_events_are_recognised_in_a_later_batch(spark, tmp_path, monkeypatch, small_file_rows):
+    monkeypatch.setattr("readtrail.sources.stored.SMALL_FILE_ROWS", small_file_rows)
+    times = (None, -(2**62), -1, 0, HOUR_US - 1, HOUR_US, 2**62)
+    odd = [
+        *(event(user=user, event_timestamp=time) for user in ("u", "", None) for time in times),
+        *(event(None, None, event_timestamp=None, event_date=day) for day in (None, "", DAY)),
+        *(event(event_params=params) for params in (None, [], [None])),
+    ]
+    inbox = Inbox(tmp_path)
+
+    def events_after(delivery: list[dict]) -> int:
+        inbox.deliver(delivery)
+        summary = stream_deduplicate_events(spark, inbox.data_dir, inbox.output_dir)
+        return sum(row.events for row in summary.collect())
+
+    assert events_after(odd[::2]) == events_after([]) == len(odd[::2])
+    assert events_after([{**row, "shard_date": "20210116"} for row in odd] * 2) == len(odd)
+
+
 def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, tmp_path):
     inbox = Inbox(tmp_path)
     inbox.deliver([event(user="recent")])
