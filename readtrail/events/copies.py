Bound the events that one task holds in deduplicate_events

Symptom: Cleaning a long log spilled to disk, because each task's share of whole events grew with the log.
Evidence: The sort before the write takes 279 MB for one 8 MB file, and nothing kept a task from reading 128 MB. The shuffle that merges copies had a fixed number of tasks.
Fix: Size tasks by the data: read at most 8 MB each, and merge copies in at least one task per 100,000 events. Files stay sorted by event name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1140 -> 1093 s, shuffle 0.47 -> 0.47 GB, spill 5.88 -> 0.00 GB, read 2.65 -> 2.72 GB, longest task 48 -> 8 s, peak JVM execution memory of a task 922 -> 293 MB; at 6 GB of input CPU 5146 -> 4738 s, shuffle 3.93 -> 4.04 GB, spill 34.72 -> 0.00 GB, read 16.32 -> 16.62 GB, longest task 59 -> 13 s, peak JVM execution memory of a task 1210 -> 571 MB; with hot keys, at 1 GB of input CPU 1154 -> 1066 s, shuffle 0.44 -> 0.44 GB, spill 5.96 -> 0.00 GB, read 2.64 -> 2.71 GB, longest task 49 -> 8 s, peak JVM execution memory of a task 921 -> 292 MB.

@@ -1,5 +1,7 @@
 """Finding the events that may have copies, and bringing those together in one shuffle by day."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ FLOOD_ROWS = 1000
 # A day is spread over this part of all tasks. More lanes would mean more and smaller files.
 _TASKS_PER_DAY_LANE = 4
 
+# A task that merges copies holds its events whole. On average it gets no more than this many.
+EVENTS_PER_TASK = 100_000
+
 # Copies leave the same trace, and different events seldom do.
 _TRACED = ("user_pseudo_id", "event_timestamp", "event_name")
 _TRACE = f"xxhash64({', '.join(_TRACED)})"
@@ -96,9 +101,10 @@ class CopySieve:
         return _sift(events, _TRACE, self._words, how)
 
 
-def day_lane(events: DataFrame, *identity: str) -> str:
+def day_lane(events: DataFrame, *identity: str, min_tasks: int = 1) -> str:
     """SQL for an event's lane within its day, chosen by columns in which its copies agree."""
-    lanes = max(shuffle_partitions(events) // _TASKS_PER_DAY_LANE, 1)
+    tasks = max(shuffle_partitions(events), min_tasks)
+    lanes = max(tasks // _TASKS_PER_DAY_LANE, 1)
     return f"pmod(xxhash64({', '.join(identity)}), {lanes})"
 
 
@@ -123,5 +129,9 @@ def with_floods_counted(events: DataFrame) -> DataFrame:
 def with_copies_together(events: DataFrame) -> DataFrame:
     """The events with their ``copies``, partitioned by ``event_date`` and a lane within it."""
     counted = with_floods_counted(events.select(*EVENT_SCHEMA.names))
-    laned = with_lane(counted, day_lane(events, *PAYLOAD_SCHEMA.names))
+    tasks = ceil(events.count() / EVENTS_PER_TASK)
+    laned = with_lane(counted, day_lane(events, *PAYLOAD_SCHEMA.names, min_tasks=tasks))
+    if tasks > shuffle_partitions(events):
+        return laned.repartition(tasks, "event_date", LANE)
+    # Without a number, Spark may merge the partitions that turn out small.
     return laned.repartition("event_date", LANE)

@@ -12,10 +12,13 @@ from readtrail.operators.sequences import match_nearest
 from readtrail.sources.schema import EVENT_SCHEMA, PAYLOAD_SCHEMA
 from readtrail.sources.shards import EventStore
 from readtrail.sources.tables import read_events
-from readtrail.sources.workspace import output_folder, release
+from readtrail.sources.workspace import output_folder, reading_in_pieces, release
 
 _COPIES_PER_ROW = 10_000
 
+# Sorting this much Parquet takes under 300 MB, which two tasks can do at once in a 2 GB heap.
+_PIECE_BYTES = 8 * 1024**2
+
 
 def without_copies(events: DataFrame) -> DataFrame:
     """Each distinct event once, in the first shard that delivered it, with its ``copies``.
@@ -43,7 +46,8 @@ def deduplicate_events(
     log is the event store ``clean_events`` under ``output_dir``, and replaces any earlier one.
     """
     store = EventStore(spark, f"{output_folder(spark, output_dir, 'clean')}/clean_events")
-    store.table.overwrite(without_copies(read_events(spark, data_dir)), regroup=False)
+    with reading_in_pieces(spark, _PIECE_BYTES):
+        store.table.overwrite(without_copies(read_events(spark, data_dir)), regroup=False)
     fields = ("shard_date", "event_name", "event_timestamp", "user_pseudo_id", "session_id")
     return flatten(store.table.read(), *fields, "copies")
 

@@ -97,11 +97,13 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
-def reading_in_pieces(spark: SparkSession) -> AbstractContextManager[None]:
+def reading_in_pieces(
+    spark: SparkSession, piece_bytes: int = PIECE_BYTES
+) -> AbstractContextManager[None]:
     """Have each task read no more events than it can sort for writing without a spill."""
     units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
     allowed = units.byteStringAsBytes(spark.conf.get(_BYTES_PER_TASK))
-    return _setting(spark, _BYTES_PER_TASK, str(min(allowed, PIECE_BYTES)))
+    return _setting(spark, _BYTES_PER_TASK, str(min(allowed, piece_bytes)))
 
 
 @contextmanager

@@ -4,8 +4,10 @@ import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from readtrail.events.copies import with_copies_together
 from readtrail.plans.landing import LandingZone, ingest_export_lines
 from readtrail.quality.repairs import deduplicate_events, without_copies
 from readtrail.sources import files
@@ -15,9 +17,19 @@ from readtrail.sources.shards import EventStore
 from readtrail.sources.stored import BatchLog, StoredTable
 from readtrail.sources.tables import ShardRange, read_events, read_table
 from readtrail.sources.workspace import materialise, release, shared_root
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, defined_result, rows_of
 from tests.support.failures import stopped_before_marking
-from tests.support.tables import as_json, entry, event, export_lines, frame, reexport
+from tests.support.tables import (
+    BALLAST_BYTES,
+    as_json,
+    ballast,
+    entry,
+    event,
+    export_lines,
+    frame,
+    reexport,
+    write_rows,
+)
 
 COUNTS = "key string, n long, part long"
 
@@ -143,6 +155,42 @@ def test_a_flood_of_copies_counts_like_any_other(spark, site):
     assert_same_rows(kept.select("shard_date", "copies"), [("20210115", n) for n in (1501, 2, 3)])
 
 
+def test_a_long_log_is_cleaned_in_small_sorted_pieces(spark, tmp_path):
+    session = spark.newSession()
+    # Spark then fills each task, as it does once a log has more than enough for every core.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    task_bytes = session.conf.get("spark.sql.files.maxPartitionBytes")
+    kinds = ("scroll", "click", "page_view")
+    log = [event(kinds[n % 3], at=n, params=ballast(n)) for n in range(6000)]
+    for part in range(8):
+        write_rows(tmp_path / f"web_events.parquet/{part}.parquet", "web_events", log[part::8])
+
+    deduplicate_events(session, str(tmp_path), str(tmp_path))
+
+    written = data_files(tmp_path / "clean_events")
+    pieces = [pq.ParquetFile(file).read(["event_name"])[0].to_pylist() for file in written]
+    assert sum(map(len, pieces)) == len(log)
+    assert max(map(len, pieces)) * BALLAST_BYTES < 8 * 1024**2
+    assert all(names == sorted(names) for names in pieces)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == task_bytes
+
+
+def test_more_copies_of_one_day_are_merged_by_more_tasks(spark, site, monkeypatch):
+    monkeypatch.setattr("readtrail.events.copies.EVENTS_PER_TASK", 50, raising=False)
+    events = read_events(spark, site([event(at=n) for n in range(2000)] * 2))
+    tasks = with_copies_together(events).selectExpr("spark_partition_id() AS task")
+    assert max(size for _, size in tasks.groupBy("task").count().collect()) < 700
+
+
+@pytest.mark.parametrize("log", ["messy_site", "empty_site"])
+def test_small_tasks_clean_an_odd_log_alike(spark, request, monkeypatch, log):
+    monkeypatch.setattr("readtrail.events.copies.EVENTS_PER_TASK", 300)
+    session, data_dir = spark.newSession(), request.getfixturevalue(log)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    expected = defined_result(data_dir, "deduplicate_events")
+    assert_same_rows(deduplicate_events(session, data_dir), expected)
+
+
 def test_layers_stay_few_and_count_each_batch_once(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").sum("n").toDF("key", "n")
