@@ -18,6 +18,15 @@ from readtrail.sources.tables import (
 )
 from readtrail.sources.workspace import materialise, output_folder
 
+# These views end in a sort across tasks, which computes its input twice to choose their ranges.
+_RANGE_SORTED = ("sessions_daily", "traffic_source")
+
+
+def _view_rows(spark: SparkSession, name: str) -> DataFrame:
+    """A view's rows in any order. Spark drops a sort whose result is rebalanced."""
+    hint = f"/*+ REBALANCE({REPORTS[name].item_column}) */" if name in _RANGE_SORTED else ""
+    return spark.sql(f"SELECT {hint} * FROM v_{name}")
+
 
 def live_reporting_views(
     spark: SparkSession,
@@ -34,7 +43,7 @@ def live_reporting_views(
     events, is_early = read_events(spark, data_dir), F.col("shard_date") <= shard_name(first_until)
 
     def reading(moment: int) -> DataFrame:
-        figures = as_figures({name: spark.sql(f"SELECT * FROM v_{name}") for name in REPORTS})
+        figures = as_figures({name: _view_rows(spark, name) for name in REPORTS})
         return materialise(figures.selectExpr(f"{moment}L AS moment", "*"))
 
     store.land(events.where(is_early))

@@ -11,6 +11,7 @@ from readtrail.sources.shards import EventStore
 from readtrail.sources.stored import StoredTable
 from readtrail.sources.tables import read_events
 from readtrail.streaming.ingest import Deduplication
+from tests.support.compare import assert_same_rows, defined_result
 
 REPORTS = ("sessions_daily", "content_performance", "event_funnel", "traffic_source")
 
@@ -128,6 +129,24 @@ def test_jobs_with_stored_steps_also_scan_the_log_once(
     assert "double_value" not in plans[0]
 
 
+@pytest.mark.parametrize("log", ["messy_site", "empty_site"])
+def test_live_figures_do_not_pay_for_the_order_of_the_views(
+    spark, request, plan_of, monkeypatch, log
+):
+    data_dir, plans, write = request.getfixturevalue(log), [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    figures = jobs()["live_reporting_views"](spark, data_dir)
+    assert plans and "rangepartitioning" not in "".join(plans)
+    assert_same_rows(figures, defined_result(data_dir, "live_reporting_views"))
+    dates = [row.date for row in spark.table("v_sessions_daily").collect() if row.date]
+    assert dates == sorted(dates)
+
+
 def test_removing_copies_shuffles_whole_events_once(
     spark, messy_site, plan_of, monkeypatch, tmp_path
 ):
